@@ -18,8 +18,9 @@ from contrail.schemas import FLIGHT_FIELDS, FLIGHT_NUMERIC_FIELDS, FLIGHT_SCHEMA
 FLIGHTS_TYPE = T.ArrayType(FLIGHT_SCHEMA, True)
 
 
-def parsed_flights(value: Column = F.col("value"), schema: T.StructType = FLIGHT_SCHEMA) -> Column:
+def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SCHEMA) -> Column:
     """The array of flight structs in a message value; NULL when the value is not JSON of that shape."""
+    value = F.col("value") if value is None else value
     return F.from_json(value.cast("string"), T.ArrayType(schema, True), {"mode": "PERMISSIVE"})
 
 
