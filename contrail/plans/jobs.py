@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import crew, marts, propagation, quality, reconcile, rotations, star, upsert, yearly
+from contrail.operators import crew, marts, propagation, quality, reconcile, risk, rotations, star, upsert, yearly
 from contrail.plans import layers
 from contrail.plans.inputs import Inputs
 from contrail.sources.catalog import publish_table
@@ -470,3 +470,14 @@ def propagation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.carrier_cause_mix(yearly.yearly_typed(Inputs(spark, data_dir).yearly))
+
+
+# ---------------------------------------------------------------- risk models
+
+
+def arrival_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.arrival_delay_risk(Inputs(spark, data_dir).flights)
+
+
+def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.cancellation_risk(Inputs(spark, data_dir).flights)
