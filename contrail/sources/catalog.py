@@ -53,7 +53,7 @@ def publish_table(spark: SparkSession, df: DataFrame, wh: Warehouse, layer: str,
 def read_layer_table(spark: SparkSession, wh: Warehouse, layer: str, name: str) -> DataFrame:
     """Catalog scan of a layer table; registers the table from its folder if the session lacks it."""
     db = wh.database(layer)
-    if not spark.catalog.tableExists(name, db):
+    if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{db}`")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet "
