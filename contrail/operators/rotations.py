@@ -9,8 +9,9 @@ bounded by that airline's daily schedule, not by the size of the table.
 
 from __future__ import annotations
 
+import bisect
+import heapq
 import math
-
 import sys
 
 import numpy as np
@@ -103,56 +104,146 @@ def assign_fixed_blocks(sequenced: DataFrame, legs_per_aircraft: int = ROTATION_
     return sequenced.withColumn("AIRCRAFT_ID", resource_id(F.col("AIRLINE_CODE"), n, "AC"))
 
 
+class Fleet:
+    """Aircraft of one airline day during greedy assignment.
+
+    Legs arrive in non-decreasing departure order, so an aircraft that is
+    free by one departure stays free until it is chosen. Busy aircraft wait in
+    a heap keyed by the minute they become free; free ones sit in a structure
+    that answers the policy's question in logarithmic time: a min-tree over
+    creation order for first fit (leftmost aircraft with room), a sorted list
+    of (load, -number) for best fit (fullest aircraft with room, oldest on
+    ties). Memory is proportional to the fleet, not to the legs.
+
+    NaN stands for NULL: a leg with a NULL departure or load opens a new
+    aircraft, and an aircraft with a NULL load or free time never becomes
+    free again.
+    """
+
+    def __init__(self, policy: str, cap: float, turnaround: float):
+        self.best = policy == BEST_FIT
+        self.cap = cap
+        self.turnaround = turnaround
+        self.load: list[float] = []
+        self.legs: list[int] = []
+        self.busy: list[tuple[float, int]] = []
+        self.size = 1
+        self.tree = [math.inf, math.inf]
+        self.free_sorted: list[tuple[float, int]] = []
+
+    # -- free structures
+    def _tree_set(self, i: int, value: float) -> None:
+        if i >= self.size:
+            size = self.size
+            while size <= i:
+                size *= 2
+            leaves = self.tree[self.size:] + [math.inf] * (size - self.size)
+            self.tree = [math.inf] * size + leaves
+            self.size = size
+            for k in range(size - 1, 0, -1):
+                self.tree[k] = min(self.tree[2 * k], self.tree[2 * k + 1])
+        k = i + self.size
+        self.tree[k] = value
+        k //= 2
+        while k:
+            self.tree[k] = min(self.tree[2 * k], self.tree[2 * k + 1])
+            k //= 2
+
+    def _tree_first(self, start: int, limit: float) -> int:
+        """Leftmost free aircraft at or after ``start`` whose load is at most ``limit``; -1 if none."""
+        if start >= self.size:
+            return -1
+        tree, size = self.tree, self.size
+        # Climb from the leaf at ``start`` to the first subtree to its right holding a candidate.
+        k = start + size
+        if tree[k] <= limit:
+            return start
+        while True:
+            while k & 1:
+                k //= 2
+                if k == 0:
+                    return -1
+            k += 1
+            if tree[k] <= limit:
+                break
+        while k < size:
+            k = 2 * k if tree[2 * k] <= limit else 2 * k + 1
+        return k - size
+
+    def _free(self, i: int) -> None:
+        if self.best:
+            bisect.insort(self.free_sorted, (self.load[i], -i))
+        else:
+            self._tree_set(i, self.load[i])
+
+    def _take(self, i: int) -> None:
+        if self.best:
+            key = (self.load[i], -i)
+            j = bisect.bisect_left(self.free_sorted, key)
+            del self.free_sorted[j]
+        else:
+            self._tree_set(i, math.inf)
+
+    def _choose(self, load: float) -> int:
+        room = self.cap - load
+        slack = 1e-9 * max(1.0, abs(self.cap))
+        if self.best:
+            j = bisect.bisect_right(self.free_sorted, (room + slack, math.inf)) - 1
+            while j >= 0:
+                cand_load, neg = self.free_sorted[j]
+                if cand_load + load <= self.cap:
+                    return -neg
+                j -= 1
+            return -1
+        start = 0
+        while True:
+            i = self._tree_first(start, room + slack)
+            if i < 0 or self.load[i] + load <= self.cap:
+                return i
+            start = i + 1
+
+    # -- assignment
+    def assign(self, dep: float, arr: float, load: float) -> tuple[int, int, float]:
+        chosen = -1
+        if not (math.isnan(dep) or math.isnan(load)):
+            while self.busy and self.busy[0][0] <= dep:
+                _, i = heapq.heappop(self.busy)
+                self._free(i)
+            chosen = self._choose(load)
+        if chosen < 0:
+            chosen = len(self.load)
+            self.load.append(0.0)
+            self.legs.append(0)
+        else:
+            self._take(chosen)
+        self.load[chosen] += load
+        self.legs[chosen] += 1
+        free_at = arr + self.turnaround
+        if not (math.isnan(free_at) or math.isnan(self.load[chosen])):
+            heapq.heappush(self.busy, (free_at, chosen))
+        return chosen + 1, self.legs[chosen], self.load[chosen]
+
+
 def _assignment_kernel(dep: np.ndarray, arr: np.ndarray, load: np.ndarray, starts: np.ndarray, policy: str,
-                       cap: float, turnaround: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Greedy assignment of legs sorted by group, then in assignment order.
-
-    ``starts`` marks the first leg of each airline day; the fleet is reset
-    there. Returns aircraft number (from 1 within the group), leg number on
-    that aircraft and the aircraft's running load after the leg. NaN stands
-    for NULL: a comparison with NaN is false, so a NULL departure or load
-    opens a new aircraft and an aircraft with a NULL load or free time is
-    never chosen again.
+                       cap: float, turnaround: float, fleet: "Fleet | None" = None
+                       ) -> tuple[np.ndarray, np.ndarray, np.ndarray, "Fleet"]:
+    """Assign legs sorted by group, then in assignment order.
+
+    ``starts`` marks the first leg of each airline day, where a new fleet
+    begins; ``fleet`` continues a group cut by a batch boundary. Returns
+    aircraft number (from 1 within the group), leg number on that aircraft,
+    the aircraft's running load after the leg, and the fleet of the last group.
     """
     n = len(dep)
-    fleet_load = np.zeros(n, dtype=float)
-    fleet_free = np.zeros(n, dtype=float)
-    fleet_legs = np.zeros(n, dtype=np.int64)
     aircraft = np.zeros(n, dtype=np.int64)
     leg_no = np.zeros(n, dtype=np.int64)
     running = np.zeros(n, dtype=float)
-    best = policy == BEST_FIT
-    m = 0
+    dep_l, arr_l, load_l, starts_l = dep.tolist(), arr.tolist(), load.tolist(), starts.tolist()
     for i in range(n):
-        if starts[i]:
-            m = 0
-        d, ld = dep[i], load[i]
-        chosen = -1
-        if m and not (math.isnan(d) or math.isnan(ld)):
-            loads = fleet_load[:m]
-            with np.errstate(invalid="ignore"):
-                feasible = (loads + ld <= cap) & (fleet_free[:m] <= d)
-            if best:
-                scores = np.where(feasible, loads, -np.inf)
-                j = int(np.argmax(scores))
-                if feasible[j]:
-                    chosen = j
-            else:
-                hits = np.flatnonzero(feasible)
-                if hits.size:
-                    chosen = int(hits[0])
-        if chosen < 0:
-            chosen = m
-            fleet_load[m] = 0.0
-            fleet_legs[m] = 0
-            m += 1
-        fleet_load[chosen] += ld
-        fleet_free[chosen] = arr[i] + turnaround
-        fleet_legs[chosen] += 1
-        aircraft[i] = chosen + 1
-        leg_no[i] = fleet_legs[chosen]
-        running[i] = fleet_load[chosen]
-    return aircraft, leg_no, running
+        if starts_l[i] or fleet is None:
+            fleet = Fleet(policy, cap, turnaround)
+        aircraft[i], leg_no[i], running[i] = fleet.assign(dep_l[i], arr_l[i], load_l[i])
+    return aircraft, leg_no, running, fleet
 
 
 def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
@@ -183,17 +274,44 @@ def _numeric(pdf: pd.DataFrame, col: str) -> np.ndarray:
     return pd.to_numeric(pdf[col], errors="coerce").to_numpy(dtype=float, na_value=np.nan)
 
 
-def _assign_sorted(pdf: pd.DataFrame, policy: str, cap: float, turnaround: float) -> pd.DataFrame:
+def _assign_sorted(pdf: pd.DataFrame, policy: str, cap: float, turnaround: float,
+                   fleet: "Fleet | None" = None, continues: bool = False) -> tuple[pd.DataFrame, "Fleet"]:
     starts = _group_starts(pdf)
-    aircraft, leg_no, running = _assignment_kernel(
+    if continues and len(starts):
+        starts[0] = False
+    aircraft, leg_no, running, fleet = _assignment_kernel(
         _numeric(pdf, "CRS_DEP_MINUTES"), _numeric(pdf, "CRS_ARR_MINUTES"), _numeric(pdf, POLICY_LOAD[policy]),
-        starts, policy, cap, turnaround,
+        starts, policy, cap, turnaround, fleet,
     )
     out = pdf.copy()
     out["AIRCRAFT_NO"] = aircraft.astype("int32")
     out["FLIGHT_LEG_NUMBER"] = leg_no.astype("int32")
     out["AIRCRAFT_UTILIZATION_MIN"] = running
-    return out
+    return out, fleet
+
+
+def _continues(prev_tail: pd.DataFrame | None, pdf: pd.DataFrame) -> bool:
+    """Whether the first row of ``pdf`` belongs to the same group as the last row seen."""
+    if prev_tail is None or len(pdf) == 0:
+        return False
+    both = pd.concat([prev_tail, pdf.iloc[:1][list(GROUP_KEYS)]], ignore_index=True)
+    return not bool(_group_starts(both)[1])
+
+
+def _stream_assign(batches, policy: str, cap: float, turnaround: float):
+    """Assign every batch of a group-sorted partition as it comes.
+
+    A group cut by a batch boundary continues with its fleet, so memory holds
+    one batch and one fleet, however many legs a group has.
+    """
+    fleet, tail = None, None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        cont = _continues(tail, pdf)
+        out, fleet = _assign_sorted(pdf, policy, cap, turnaround, fleet if cont else None, cont)
+        tail = pdf.iloc[-1:][list(GROUP_KEYS)].reset_index(drop=True)
+        yield out
 
 
 def _whole_groups(batches, handle):
@@ -251,7 +369,7 @@ def assign_aircraft(legs: DataFrame, policy: str = BEST_FIT, rules: RotationRule
     )
 
     def run(batches):
-        yield from _whole_groups(batches, lambda pdf: _assign_sorted(pdf, policy, cap, turnaround))
+        yield from _stream_assign(batches, policy, cap, turnaround)
 
     assigned = _grouped_in_order(legs).mapInPandas(run, out_schema)
     return assigned.withColumns(
@@ -263,8 +381,8 @@ def assign_aircraft(legs: DataFrame, policy: str = BEST_FIT, rules: RotationRule
 
 
 def _fleet_summary(pdf: pd.DataFrame, cap: float, turnaround: float, block: int) -> pd.DataFrame:
-    first = _assign_sorted(pdf, FIRST_FIT, cap, turnaround)["AIRCRAFT_NO"].to_numpy()
-    best = _assign_sorted(pdf, BEST_FIT, cap, turnaround)["AIRCRAFT_NO"].to_numpy()
+    first = _assign_sorted(pdf, FIRST_FIT, cap, turnaround)[0]["AIRCRAFT_NO"].to_numpy()
+    best = _assign_sorted(pdf, BEST_FIT, cap, turnaround)[0]["AIRCRAFT_NO"].to_numpy()
     gid = np.cumsum(_group_starts(pdf)) - 1
     heads = pdf.loc[_group_starts(pdf), list(GROUP_KEYS)].reset_index(drop=True)
     groups = len(heads)

@@ -152,3 +152,43 @@ def test_fleet_sizes_match_assignments(spark, small_dir):
     for r in best.collect():
         s = sizes[(r["FL_DATE"], r["AIRLINE_CODE"])]
         assert s["best_fit_aircraft"] == r["n"] and s["flights"] == r["legs"]
+
+
+def _random_legs(seed, n_groups=6, size=60):
+    import random
+
+    import pandas as pd
+
+    rnd = random.Random(seed)
+    rows = []
+    for g in range(n_groups):
+        for _ in range(rnd.randint(1, size)):
+            dep = None if rnd.random() < 0.05 else rnd.randrange(0, 1440, 5)
+            arr = None if rnd.random() < 0.05 else (None if dep is None else dep + rnd.randrange(30, 400, 5))
+            rows.append({
+                "AIRLINE_CODE": None if g == 0 else f"A{g % 3}", "FL_DATE": g,
+                "CRS_DEP_MINUTES": dep, "CRS_ARR_MINUTES": arr, "FL_NUMBER": float(rnd.randrange(50)),
+                "ORIGIN_AIRPORT_CODE": "X", "DEST_AIRPORT_CODE": "Y", "TOTAL_DELAY": 0.0, "DISTANCE": 100.0,
+                "ESTIMATED_DUTY_TIME_MIN": None if rnd.random() < 0.03 else float(rnd.randrange(90, 700)),
+                "AIRCRAFT_OCCUPIED_MIN": None if rnd.random() < 0.03 else float(rnd.randrange(60, 500)),
+            })
+    df = pd.DataFrame(rows)
+    key = list(rotations.GROUP_KEYS) + list(rotations.ASSIGNMENT_ORDER)
+    return df.sort_values(key, na_position="last", kind="mergesort").reset_index(drop=True)
+
+
+@pytest.mark.parametrize("seed", range(8))
+@pytest.mark.parametrize("policy", [rotations.FIRST_FIT, rotations.BEST_FIT])
+def test_fleet_kernel_matches_brute_force_across_batches(seed, policy):
+    legs = _random_legs(seed)
+    records = legs.astype(object).where(legs.notna(), None).to_dict("records")
+    expected = brute_force(records, policy)
+    batches = [legs.iloc[i:i + 7] for i in range(0, len(legs), 7)]
+    out = __import__("pandas").concat(list(rotations._stream_assign(iter(batches), policy, 660.0, 45.0)))
+    got = Counter()
+    for r in out.astype(object).where(out.notna(), None).to_dict("records"):
+        k = tuple((r[c] is None, r[c] if r[c] is not None else 0) for c in rotations.ASSIGNMENT_ORDER)
+        u = r["AIRCRAFT_UTILIZATION_MIN"]
+        got[(r["AIRLINE_CODE"], r["FL_DATE"], k, r["AIRCRAFT_NO"], r["FLIGHT_LEG_NUMBER"],
+             round(u, 6) if u is not None and u == u else None)] += 1
+    assert got == expected
