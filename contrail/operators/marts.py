@@ -311,3 +311,27 @@ def airline_network_rollup(flights: DataFrame) -> DataFrame:
     )
     level = F.when(F.col("_g") == 0, "pair").when(F.col("_g") == 1, "airline").otherwise("total")
     return agg.select(level.alias("level"), "AIRLINE_CODE", "ORIGIN_AIRPORT_CODE", "flights", "avg_arr_delay")
+
+
+def taxi_time_by_airport(base: DataFrame) -> DataFrame:
+    """Mean taxi-out per departure airport and taxi-in per arrival airport, in one scan.
+
+    ``base`` is the deduplicated, NaN-free landed frame (``silver_base``), which
+    keeps the taxi columns. Means are over known values, rounded to two places.
+    """
+    ends = F.array(
+        F.struct(F.col("ORIGIN").alias("AIRPORT_CODE"), F.lit(True).alias("_dep"),
+                 F.col("TAXI_OUT").alias("_taxi")),
+        F.struct(F.col("DEST").alias("AIRPORT_CODE"), F.lit(False).alias("_dep"),
+                 F.col("TAXI_IN").alias("_taxi")),
+    )
+    both = base.select(F.inline(ends)).where(F.col("AIRPORT_CODE").isNotNull())
+    dep = F.col("_dep")
+    agg = both.groupBy("AIRPORT_CODE").agg(
+        F.count_if(dep).alias("departures"),
+        F.avg(F.when(dep, F.col("_taxi"))).alias("_out"),
+        F.count_if(~dep).alias("arrivals"),
+        F.avg(F.when(~dep, F.col("_taxi"))).alias("_in"),
+    )
+    return agg.select("AIRPORT_CODE", "departures", round2(F.col("_out")).alias("avg_taxi_out_min"),
+                      "arrivals", round2(F.col("_in")).alias("avg_taxi_in_min"))

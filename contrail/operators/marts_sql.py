@@ -136,3 +136,12 @@ AIRLINE_NETWORK_ROLLUP_SQL = (
     "WHEN 1 THEN 'airline' ELSE 'total' END AS level, AIRLINE_CODE, ORIGIN_AIRPORT_CODE, count(*) AS flights, "
     "avg(ARR_DELAY) AS avg_arr_delay FROM silver GROUP BY ROLLUP (AIRLINE_CODE, ORIGIN_AIRPORT_CODE)"
 )
+
+TAXI_TIME_BY_AIRPORT_SQL = (
+    f"WITH {SILVER_CTE}, ends AS (SELECT ORIGIN AS AIRPORT_CODE, TRUE AS dep, TAXI_OUT AS taxi FROM silver_clean "
+    "UNION ALL SELECT DEST, FALSE, TAXI_IN FROM silver_clean) "
+    "SELECT AIRPORT_CODE, count(*) FILTER (WHERE dep) AS departures, "
+    + r2("avg(taxi) FILTER (WHERE dep)") + " AS avg_taxi_out_min, count(*) FILTER (WHERE NOT dep) AS arrivals, "
+    + r2("avg(taxi) FILTER (WHERE NOT dep)") + " AS avg_taxi_in_min FROM ends WHERE AIRPORT_CODE IS NOT NULL "
+    "GROUP BY AIRPORT_CODE"
+)

@@ -51,8 +51,14 @@ def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: S
         df.repartition(files).write.mode("overwrite").parquet(star_path(wh, name))
     back = {name: spark.read.parquet(star_path(wh, name)) for name in STAR_NAMES}
     shapes = quality.table_shapes(back)
+    keys = {
+        "airline_dim": "AIRLINE_CODE", "airport_dim": "AIRPORT_CODE", "flight_fact": "flight_id",
+        "delay_fact": "flight_id",
+    }
     for row in shapes.collect():
-        log.info("star table %s: %s rows, %s columns", row["table_name"], row["rows"], row["columns"])
+        distinct = back[row["table_name"]].select(keys[row["table_name"]]).distinct().count()
+        print(f"star table {row['table_name']}: {row['rows']} rows, {row['columns']} columns, "
+              f"{distinct} distinct {keys[row['table_name']]}")
     return shapes
 
 
