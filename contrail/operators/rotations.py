@@ -91,6 +91,8 @@ def flight_sequence(flights: DataFrame) -> DataFrame:
         F.col("CRS_DEP_TIME").asc_nulls_first(), F.col("CRS_ARR_TIME").asc_nulls_first(),
         F.col("FL_NUMBER").asc_nulls_first(), F.col("ORIGIN_AIRPORT_CODE").asc_nulls_first(),
         F.col("DEST_AIRPORT_CODE").asc_nulls_first(),
+        # Rows still tied are alike in every output column; the key only makes retries repeatable.
+        *([F.col("flight_id").asc()] if "flight_id" in flights.columns else []),
     )
     return flights.select(
         "FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE",
@@ -339,6 +341,10 @@ def _grouped_in_order(legs: DataFrame) -> DataFrame:
     Python overhead and no per-group pandas sort.
     """
     order = [F.col(k).asc_nulls_last() for k in GROUP_KEYS] + [F.col(c).asc_nulls_last() for c in ASSIGNMENT_ORDER]
+    if "flight_id" in legs.columns:
+        # Legs tied in every ordering column are interchangeable; the key makes the
+        # order total, so a recomputed partition reproduces the same assignment.
+        order.append(F.col("flight_id").asc())
     return legs.repartition(*GROUP_KEYS).sortWithinPartitions(*order)
 
 

@@ -31,6 +31,13 @@ class Inputs:
         self.data_dir = data_dir
         self.warehouse = Warehouse.for_dataset(spark, data_dir)
 
+    @staticmethod
+    def over(spark: SparkSession, data_dir: str, landing: DataFrame) -> "Inputs":
+        """Inputs whose landed flights are ``landing`` (for example a filtered scan)."""
+        inp = Inputs(spark, data_dir)
+        inp.__dict__["landing"] = landing
+        return inp
+
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
 

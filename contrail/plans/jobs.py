@@ -304,13 +304,31 @@ def crew_history(spark: SparkSession, data_dir: str, crew_id: str | None = None)
 
 def crew_itinerary(spark: SparkSession, data_dir: str, crew_id: str | None = None,
                    date: str | None = None) -> DataFrame:
+    """One crew's legs on one date.
+
+    With an explicit crew label the landed rows are filtered to its airline
+    (and date) at the scan: assignment works per airline day, so the crew's
+    legs come out the same while the rest of the table is never read.
+    """
     inp = Inputs(spark, data_dir)
-    return crew.crew_itinerary(inp.best_fit, crew_id, date, inp.flights)
+    if crew_id is None or "_CR_" not in crew_id:
+        return crew.crew_itinerary(inp.best_fit, crew_id, date, inp.flights)
+    cond = F.col("AIRLINE_CODE") == crew_id.rsplit("_CR_", 1)[0]
+    if date is not None:
+        cond = cond & (F.col("FL_DATE") == date)
+    narrow = Inputs.over(spark, data_dir, inp.landing.where(cond))
+    return crew.crew_itinerary(narrow.best_fit, crew_id, date, narrow.flights)
 
 
 def flight_lookup(spark: SparkSession, data_dir: str, airline: str | None = None, number: float | None = None,
                   date: str | None = None) -> DataFrame:
-    return crew.flight_lookup(Inputs(spark, data_dir).flights_with_delays, airline, number, date)
+    """Delay detail for one flight; explicit parameters are pushed down to the Parquet scan."""
+    inp = Inputs(spark, data_dir)
+    if airline is None or number is None or date is None:
+        return crew.flight_lookup(inp.flights_with_delays, airline, number, date)
+    cond = (F.col("AIRLINE_CODE") == airline) & (F.col("FL_NUMBER") == float(number)) & (F.col("FL_DATE") == date)
+    narrow = Inputs.over(spark, data_dir, inp.landing.where(cond))
+    return crew.flight_lookup(narrow.flights_with_delays, airline, number, date)
 
 
 def duty_measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
