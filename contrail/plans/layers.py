@@ -43,23 +43,27 @@ def star_path(wh: Warehouse, name: str) -> str:
     return wh.path("star", name)
 
 
+STAR_KEYS = {"airline_dim": "AIRLINE_CODE", "airport_dim": "AIRPORT_CODE", "flight_fact": "flight_id",
+             "delay_fact": "flight_id"}
+
+
 def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: StarLayout = STAR_LAYOUT) -> DataFrame:
-    """Write the four star tables as Parquet and return their shapes read back."""
+    """Write the four star tables as Parquet; print and return their shapes read back.
+
+    Both facts project one keyed scan (see ``star.with_flight_id``). Each
+    written table is counted once, rows and distinct keys in one aggregation.
+    """
     tables = star.star_tables(landing)
     for name, df in tables.items():
         files = layout.fact_files if name in FACTS else layout.dim_files
         df.repartition(files).write.mode("overwrite").parquet(star_path(wh, name))
-    back = {name: spark.read.parquet(star_path(wh, name)) for name in STAR_NAMES}
-    shapes = quality.table_shapes(back)
-    keys = {
-        "airline_dim": "AIRLINE_CODE", "airport_dim": "AIRPORT_CODE", "flight_fact": "flight_id",
-        "delay_fact": "flight_id",
-    }
-    for row in shapes.collect():
-        distinct = back[row["table_name"]].select(keys[row["table_name"]]).distinct().count()
-        print(f"star table {row['table_name']}: {row['rows']} rows, {row['columns']} columns, "
-              f"{distinct} distinct {keys[row['table_name']]}")
-    return shapes
+    rows = []
+    for name, df in read_star(spark, wh).items():
+        key = STAR_KEYS[name]
+        got = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct(key)).alias("k")).collect()[0]
+        print(f"star table {name}: {got['n']} rows, {len(df.columns)} columns, {got['k']} distinct {key}")
+        rows.append((name, int(got["n"]), len(df.columns)))
+    return spark.createDataFrame(rows, "table_name string, rows long, columns long")
 
 
 def read_star(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
