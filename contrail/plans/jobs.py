@@ -8,6 +8,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,13 @@ from contrail.streaming import decode, flows, ingest, publish
 # ---------------------------------------------------------------- streaming ingest
 
 
+# Stream folders carry a layout version: a checkpoint only resumes a query of the same shape.
+STREAM_LAYOUT = "v1"
+
+
 def _stream_paths(inp: Inputs, name: str) -> tuple[str, str]:
-    return inp.warehouse.path("streams", name, "data"), inp.warehouse.path("streams", name, "checkpoint")
+    base = ("streams", STREAM_LAYOUT, name)
+    return inp.warehouse.path(*base, "data"), inp.warehouse.path(*base, "checkpoint")
 
 
 def _topic(inp: Inputs) -> ingest.TopicSource:
@@ -39,13 +46,15 @@ def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and seconds per micro-batch of a fresh ingest run, running totals included."""
-    inp = Inputs(spark, data_dir)
-    import uuid
+    """Rows and seconds per micro-batch of a fresh ingest run over the whole topic.
 
-    run = uuid.uuid4().hex[:12]
-    data, chk = _stream_paths(inp, f"metrics_run_{run}")
-    q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp))), data, chk)
+    The run decodes everything into the no-op sink, so it measures the ingest
+    path without landing a second copy; its checkpoint is its own.
+    """
+    inp = Inputs(spark, data_dir)
+    _, chk = _stream_paths(inp, f"metrics_run_{uuid.uuid4().hex[:12]}")
+    flights = ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp)))
+    q = flights.writeStream.format("noop").option("checkpointLocation", chk).trigger(availableNow=True).start()
     return ingest.ingest_metrics(spark, ingest.run_to_end(q))
 
 
