@@ -26,17 +26,13 @@ ASSIGNMENT_COLUMNS = (
 class Inputs:
     """Lazily built frames over the tables of one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, landing: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = Warehouse.for_dataset(spark, data_dir)
-
-    @staticmethod
-    def over(spark: SparkSession, data_dir: str, landing: DataFrame) -> "Inputs":
-        """Inputs whose landed flights are ``landing`` (for example a filtered scan)."""
-        inp = Inputs(spark, data_dir)
-        inp.__dict__["landing"] = landing
-        return inp
+        if landing is not None:
+            # A narrowed scan (for example filtered at the source) replaces the landed table.
+            self.__dict__["landing"] = landing
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)

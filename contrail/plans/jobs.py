@@ -325,7 +325,7 @@ def crew_itinerary(spark: SparkSession, data_dir: str, crew_id: str | None = Non
     cond = F.col("AIRLINE_CODE") == crew_id.rsplit("_CR_", 1)[0]
     if date is not None:
         cond = cond & (F.col("FL_DATE") == date)
-    narrow = Inputs.over(spark, data_dir, inp.landing.where(cond))
+    narrow = Inputs(spark, data_dir, inp.landing.where(cond))
     return crew.crew_itinerary(narrow.best_fit, crew_id, date, narrow.flights)
 
 
@@ -336,7 +336,7 @@ def flight_lookup(spark: SparkSession, data_dir: str, airline: str | None = None
     if airline is None or number is None or date is None:
         return crew.flight_lookup(inp.flights_with_delays, airline, number, date)
     cond = (F.col("AIRLINE_CODE") == airline) & (F.col("FL_NUMBER") == float(number)) & (F.col("FL_DATE") == date)
-    narrow = Inputs.over(spark, data_dir, inp.landing.where(cond))
+    narrow = Inputs(spark, data_dir, inp.landing.where(cond))
     return crew.flight_lookup(narrow.flights_with_delays, airline, number, date)
 
 

@@ -24,7 +24,6 @@ from contrail.operators import rotations
 from contrail.session import Warehouse, checkpoint_dir
 from contrail.settings import STAR_LAYOUT, StarLayout
 from contrail.sources.catalog import prepare_layer, publish_table, read_layer_table
-from contrail.sources.files import read_landing
 
 log = logging.getLogger(__name__)
 
@@ -204,7 +203,3 @@ def export_layers(spark: SparkSession, wh: Warehouse, root: str | None = None) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def landing_frame(spark: SparkSession, path: str) -> DataFrame:
-    return read_landing(spark, path)

@@ -7,13 +7,11 @@ extra pass over the data and column pruning reaches the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.schemas import (
     FLIGHT_SCHEMA,
     MESSAGE_SCHEMA,
     PRODUCER_SEND_SCHEMA,
-    YEARLY_FIELDS,
     YEARLY_SCHEMA,
 )
 
@@ -52,8 +50,7 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     The spreadsheet-style trailing column keeps whatever name the header gives
     it; ``drop_junk_columns`` removes it under either spelling.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return df
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
 
 
 def write_bounded(df: DataFrame, path: str, files: int, mode: str = "overwrite") -> None:
@@ -64,12 +61,3 @@ def write_bounded(df: DataFrame, path: str, files: int, mode: str = "overwrite")
     computation into ``files`` tasks.
     """
     df.repartition(files).write.mode(mode).parquet(path)
-
-
-def yearly_columns() -> list[str]:
-    return list(YEARLY_FIELDS)
-
-
-def with_text_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Cast the given columns to text (used when a CSV reader typed a column)."""
-    return df.select([F.col(c).cast("string").alias(c) if c in names else F.col(c) for c in df.columns])
