@@ -7,9 +7,10 @@ one job per column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import normalize_city
 from contrail.schemas import CAUSE_FIELDS
 
 
@@ -177,3 +178,34 @@ def quality_scorecard(health: DataFrame, rules: DataFrame) -> DataFrame:
     verdicts = ["technical_pass", "business_pass", "null_pass", "duplicate_pass"]
     score = sum((F.col(v).cast("double") for v in verdicts), F.lit(0.0)) * F.lit(25.0)
     return both.select(*verdicts, score.alias("quality_score"))
+
+
+def carrier_name_variants(landing: DataFrame) -> DataFrame:
+    """Carrier codes landed under more than one (AIRLINE, AIRLINE_DOT) spelling, with rows per spelling.
+
+    Such codes give several airline dimension rows; the marts use the smallest
+    name, and this report shows what was merged.
+    """
+    spellings = landing.where(F.col("AIRLINE_CODE").isNotNull()).groupBy(
+        "AIRLINE_CODE", "AIRLINE", "AIRLINE_DOT").agg(F.count(F.lit(1)).alias("rows"))
+    per_code = Window.partitionBy("AIRLINE_CODE")
+    counted = spellings.withColumn("spellings", F.count(F.lit(1)).over(per_code))
+    return counted.where(F.col("spellings") > 1).select("AIRLINE_CODE", "AIRLINE", "AIRLINE_DOT", "rows", "spellings")
+
+
+def airport_city_variants(landing: DataFrame) -> DataFrame:
+    """Airport codes whose raw city text varies, with rows per raw spelling and its normalised form.
+
+    Both ends of every flight count. Variants that differ only in case and
+    outer spaces collapse in the airport dimension; others stay separate rows.
+    """
+    ends = F.array(
+        F.struct(F.col("ORIGIN").alias("AIRPORT_CODE"), F.col("ORIGIN_CITY").alias("RAW_CITY")),
+        F.struct(F.col("DEST").alias("AIRPORT_CODE"), F.col("DEST_CITY").alias("RAW_CITY")),
+    )
+    raw = landing.select(F.inline(ends)).where(F.col("AIRPORT_CODE").isNotNull()).groupBy(
+        "AIRPORT_CODE", "RAW_CITY").agg(F.count(F.lit(1)).alias("rows"))
+    per_code = Window.partitionBy("AIRPORT_CODE")
+    counted = raw.withColumn("spellings", F.count(F.lit(1)).over(per_code))
+    return counted.where(F.col("spellings") > 1).select(
+        "AIRPORT_CODE", "RAW_CITY", normalize_city(F.col("RAW_CITY")).alias("CITY"), "rows", "spellings")

@@ -52,3 +52,17 @@ INPUT_TABLE_SHAPES_SQL = (
     "SELECT 'producer_sends', count(*), 6 FROM producer_sends UNION ALL "
     "SELECT 'yearly_flights', count(*), 28 FROM yearly_flights"
 )
+
+CARRIER_NAME_VARIANTS_SQL = (
+    "WITH s AS (SELECT AIRLINE_CODE, AIRLINE, AIRLINE_DOT, count(*) AS rows FROM flight_landing "
+    "WHERE AIRLINE_CODE IS NOT NULL GROUP BY ALL), c AS (SELECT *, count(*) OVER (PARTITION BY AIRLINE_CODE) "
+    "AS spellings FROM s) SELECT AIRLINE_CODE, AIRLINE, AIRLINE_DOT, rows, spellings FROM c WHERE spellings > 1"
+)
+
+AIRPORT_CITY_VARIANTS_SQL = (
+    "WITH e AS (SELECT ORIGIN AS AIRPORT_CODE, ORIGIN_CITY AS RAW_CITY FROM flight_landing UNION ALL "
+    "SELECT DEST, DEST_CITY FROM flight_landing), s AS (SELECT AIRPORT_CODE, RAW_CITY, count(*) AS rows FROM e "
+    "WHERE AIRPORT_CODE IS NOT NULL GROUP BY ALL), c AS (SELECT *, count(*) OVER (PARTITION BY AIRPORT_CODE) "
+    "AS spellings FROM s) SELECT AIRPORT_CODE, RAW_CITY, upper(trim(RAW_CITY)) AS CITY, rows, spellings FROM c "
+    "WHERE spellings > 1"
+)

@@ -461,6 +461,14 @@ def cause_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cause_coverage(star.star_tables(Inputs(spark, data_dir).landing)["delay_fact"])
 
 
+def carrier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.carrier_name_variants(Inputs(spark, data_dir).landing)
+
+
+def airport_city_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.airport_city_variants(Inputs(spark, data_dir).landing)
+
+
 def input_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return quality.table_shapes(

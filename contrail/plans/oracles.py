@@ -38,6 +38,8 @@ def oracle_queries() -> dict[str, str]:
         "landing_table_health": quality_sql.LANDING_TABLE_HEALTH_SQL,
         "cause_coverage": quality_sql.CAUSE_COVERAGE_SQL,
         "input_table_shapes": quality_sql.INPUT_TABLE_SHAPES_SQL,
+        "carrier_name_variants": quality_sql.CARRIER_NAME_VARIANTS_SQL,
+        "airport_city_variants": quality_sql.AIRPORT_CITY_VARIANTS_SQL,
         "flight_sequence": rotations_sql.FLIGHT_SEQUENCE_SQL,
         "fixed_block_aircraft": rotations_sql.FIXED_BLOCK_AIRCRAFT_SQL,
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
