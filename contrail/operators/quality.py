@@ -103,9 +103,12 @@ def star_integrity(tables: dict[str, DataFrame]) -> DataFrame:
         return df.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("v"))
 
     def orphans(left: DataFrame, lkey: str, right: DataFrame, rkey: str) -> DataFrame:
+        # Count references per key first (partial aggregation absorbs a hot key),
+        # then anti-join the per-key counts with the distinct referenced keys.
+        refs = left.groupBy(F.col(lkey).alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
         keys = right.select(F.col(rkey).alias("_k")).distinct()
-        missing = left.join(keys, left[lkey].eqNullSafe(keys["_k"]), "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("v"))
+        missing = refs.join(keys, refs["_r"].eqNullSafe(keys["_k"]), "left_anti")
+        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
 
     checks = [
         ("airline_dim_rows", air.agg(F.count(F.lit(1)).alias("v"))),

@@ -17,7 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,7 @@ from contrail.functions import (
     overnight_arrival,
     resource_id,
 )
+from contrail.operators.ordering import number_rows
 from contrail.settings import ROTATION_RULES, RotationRules
 
 # The grouped-map kernel ships to executors by value, so workers need numpy and
@@ -86,18 +87,22 @@ LEG_ESTIMATE_COLUMNS = (
 
 
 def flight_sequence(flights: DataFrame) -> DataFrame:
-    """Number each airline day's flights by scheduled departure (NULLs first)."""
-    w = Window.partitionBy(*GROUP_KEYS).orderBy(
+    """Number each airline day's flights by scheduled departure (NULLs first).
+
+    Ties are broken by arrival, flight number and airports, then by the
+    flight key (rows still tied are alike in every output column). Numbering
+    uses ``ordering.number_rows``, so a very large airline day is split
+    across tasks instead of landing in one window partition.
+    """
+    order = [
         F.col("CRS_DEP_TIME").asc_nulls_first(), F.col("CRS_ARR_TIME").asc_nulls_first(),
         F.col("FL_NUMBER").asc_nulls_first(), F.col("ORIGIN_AIRPORT_CODE").asc_nulls_first(),
-        F.col("DEST_AIRPORT_CODE").asc_nulls_first(),
-        # Rows still tied are alike in every output column; the key only makes retries repeatable.
-        *([F.col("flight_id").asc()] if "flight_id" in flights.columns else []),
-    )
-    return flights.select(
-        "FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE",
-        "CRS_DEP_TIME", "CRS_ARR_TIME", F.row_number().over(w).alias("FLIGHT_SEQUENCE"),
-    )
+        F.col("DEST_AIRPORT_CODE").asc_nulls_first(), F.col("flight_id").asc(),
+    ]
+    cols = ["FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE",
+            "CRS_DEP_TIME", "CRS_ARR_TIME"]
+    numbered = number_rows(flights.select("flight_id", *cols), order, GROUP_KEYS, "_seq", start=1)
+    return numbered.select(*cols, F.col("_seq").cast("int").alias("FLIGHT_SEQUENCE"))
 
 
 def assign_fixed_blocks(sequenced: DataFrame, legs_per_aircraft: int = ROTATION_RULES.fixed_block_legs) -> DataFrame:

@@ -1,48 +1,21 @@
 """Pack flights into JSON messages and publish them to a topic or a folder.
 
-Messages hold consecutive runs of rows in a global order. A global row index
-is built without a single-partition window: a range-partitioned sort, the row
-count of each sorted partition (one small row per partition), their running
-offsets, and each row's position inside its partition.
+Messages hold consecutive runs of rows in a global order; the global row
+index comes from ``contrail.operators.ordering.number_rows``, which needs no
+single-partition window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from contrail.functions import nan_to_null
 from contrail.schemas import FLIGHT_FIELDS, FLIGHT_NUMERIC_FIELDS
-from contrail.session import checkpoint_dir
+from contrail.operators.ordering import number_rows
 from contrail.settings import MESSAGE_SIZE
 
 PUBLISH_ORDER = ("FL_DATE", "CRS_DEP_TIME", "AIRLINE_CODE", "FL_NUMBER")
-_POSITION_BITS = 33
-
-
-def global_row_index(df: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """Add ``_row`` numbering rows 0.. in ``order`` (NULLs first), ties in any order.
-
-    The sorted frame is checkpointed so the counts and the rows come from one
-    materialisation: both passes see exactly the same partition contents.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    # Within a sorted partition the generated id is (partition << 33) + position.
-    placed = ordered.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    placed = placed.withColumns(
-        {
-            "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
-            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
-        }
-    )
-    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sorted partition: the window is over the partition list only.
-    upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(upto), F.lit(0)).alias("_offset"))
-    indexed = placed.join(F.broadcast(offsets), "_part")
-    return indexed.withColumn("_row", F.col("_offset") + F.col("_pos")).drop("_mid", "_part", "_pos", "_offset")
 
 
 def pack_messages(flights: DataFrame, order: tuple[str, ...] = PUBLISH_ORDER, size: int = MESSAGE_SIZE) -> DataFrame:
@@ -50,7 +23,10 @@ def pack_messages(flights: DataFrame, order: tuple[str, ...] = PUBLISH_ORDER, si
     clean = flights.select(
         *[(nan_to_null(F.col(c)) if c in FLIGHT_NUMERIC_FIELDS else F.col(c)).alias(c) for c in FLIGHT_FIELDS]
     )
-    indexed = global_row_index(clean, order)
+    # The scan position breaks remaining ties, so even a huge run of equal keys splits across partitions.
+    keyed = clean.withColumn("_scan", F.monotonically_increasing_id())
+    sort = [F.col(c).asc_nulls_first() for c in order] + [F.col("_scan").asc()]
+    indexed = number_rows(keyed, sort).drop("_scan")
     record = F.struct(*[F.col(c) for c in FLIGHT_FIELDS])
     grouped = indexed.groupBy(F.floor(F.col("_row") / F.lit(size)).alias("message_no")).agg(
         F.sort_array(F.collect_list(F.struct(F.col("_row"), record.alias("r")))).alias("_items")
