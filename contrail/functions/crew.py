@@ -20,7 +20,8 @@ def minutes_to_hours(m: Column) -> Column:
 
 
 def duty_breach_hours(hours: Column, rules: CrewRules = CREW_RULES) -> Column:
-    return round2(F.greatest(hours - F.lit(rules.duty_limit_hours), F.lit(0.0)))
+    """Hours beyond the duty limit, never negative; NULL hours stay NULL (``greatest`` skips NULL)."""
+    return F.when(hours.isNotNull(), round2(F.greatest(hours - F.lit(rules.duty_limit_hours), F.lit(0.0))))
 
 
 def duty_breach_flag(breach_hours: Column) -> Column:
@@ -37,9 +38,17 @@ def duty_status(hours: Column, rules: CrewRules = CREW_RULES) -> Column:
 
 
 def fatigue_term(value: Column, maximum: Column, weight: float) -> Column:
-    """Weighted share of the global maximum; a zero maximum contributes 0."""
+    """Weighted share of the global maximum; a zero maximum contributes 0; NULL stays NULL.
+
+    ``least`` skips NULL arguments, so the NULL case is handled first: an
+    unknown measure must not score as the maximum.
+    """
     share = F.least(value, maximum) / maximum * F.lit(float(weight))
-    return F.when(maximum == 0, F.when(value.isNotNull(), F.lit(0.0))).otherwise(share)
+    return (
+        F.when(value.isNull(), F.lit(None).cast("double"))
+        .when(maximum == 0, F.lit(0.0))
+        .otherwise(share)
+    )
 
 
 def fatigue_level(score: Column, rules: CrewRules = CREW_RULES) -> Column:

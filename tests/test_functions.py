@@ -57,14 +57,23 @@ def test_fatigue_levels(spark):
 
 
 def test_duty_status_and_breach(spark):
-    df = spark.createDataFrame([(7.99,), (8.0,), (11.0,), (11.01,), (13.0,)], "h double")
+    df = spark.createDataFrame([(7.99,), (8.0,), (11.0,), (11.01,), (13.0,), (None,)], "h double")
     b = duty_breach_hours(F.col("h"))
-    rows = df.select(duty_status(F.col("h")), duty_breach_flag(b)).collect()
+    rows = df.select(duty_status(F.col("h")), duty_breach_flag(b), b).collect()
     assert [tuple(r) for r in rows] == [
-        ("SAFE", "NO"), ("MODERATE", "NO"), ("HIGH", "NO"), ("HIGH", "YES"), ("CRITICAL", "YES")
+        ("SAFE", "NO", 0.0), ("MODERATE", "NO", 0.0), ("HIGH", "NO", 0.0), ("HIGH", "YES", 0.01),
+        ("CRITICAL", "YES", 2.0), (None, None, None),
     ]
 
 
+def test_fatigue_term_keeps_null(spark):
+    from contrail.functions import fatigue_term
+
+    df = spark.createDataFrame([(None, 10.0), (5.0, 10.0), (0.0, 0.0), (None, 0.0)], "v double, m double")
+    got = [r[0] for r in df.select(fatigue_term(F.col("v"), F.col("m"), 20.0)).collect()]
+    assert got == [None, 10.0, 0.0, None]
+
+
 def test_round_half_away_on_shortest_form(spark):
     assert values(spark, [(1.005,), (2.675,), (-1.005,)], "x double", round2(F.col("x"))) == [1.01, 2.68, -1.01]
 
