@@ -54,3 +54,18 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nreference-only {sum((b - a).values())}: {only_b}"
+
+
+def roc_auc(scored, score_col: str, label) -> float:
+    """Exact area under the ROC curve from score ranks (ties get their average rank); a test helper."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    per_score = scored.groupBy(score_col).agg(F.count_if(label).alias("_pos"), F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_score.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    avg_rank = F.col("_before") + (F.col("_n") + 1) / 2.0
+    row = ranked.agg(F.sum(F.col("_pos") * avg_rank).alias("s"), F.sum("_pos").alias("p"),
+                     F.sum("_n").alias("n")).collect()[0]
+    p, n = row["p"], row["n"]
+    return (row["s"] - p * (p + 1) / 2.0) / (p * (n - p))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from contrail.operators import marts, propagation, quality, risk, star, upsert
 from contrail.plans.inputs import Inputs
 from contrail.streaming import decode
+from tests.frames import roc_auc
 
 
 def _aircraft_days(rows):
@@ -115,7 +116,7 @@ def test_arrival_risk_held_out_auc(spark):
     rows = scored.agg(F.count(F.lit(1)).alias("n"), F.min("delay_probability").alias("lo"),
                       F.max("delay_probability").alias("hi")).collect()[0]
     assert rows["n"] >= 2000 and 0.0 <= rows["lo"] <= rows["hi"] <= 1.0
-    auc = risk.roc_auc(scored, "delay_probability", F.col("ARR_DELAY") >= 15).collect()[0]["auc"]
+    auc = roc_auc(scored, "delay_probability", F.col("ARR_DELAY") >= 15)
     assert auc >= 0.55
 
 
