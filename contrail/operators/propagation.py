@@ -18,22 +18,26 @@ AIRCRAFT_DAY = ("FL_DATE", "AIRLINE_CODE", "AIRCRAFT_ID")
 def rotation_delay_runs(assigned: DataFrame, late_from: float = DELAY_RULES.late_arrival_from) -> DataFrame:
     """Legs, late legs and the longest run of consecutive late legs per aircraft day.
 
-    ``assigned`` carries ARR_DELAY next to each leg. A run is a maximal set of
-    late legs with consecutive FLIGHT_LEG_NUMBER: within an aircraft day, late
-    legs sharing the count of on-time legs before them form one run.
+    ``assigned`` carries ARR_DELAY next to each leg. Late legs whose leg number
+    minus their rank among the day's late legs is equal form one run (gaps and
+    islands); the rank is a running count in leg order inside the aircraft
+    day, and both aggregations reuse that partitioning, so there is one shuffle.
     """
-    w = Window.partitionBy(*AIRCRAFT_DAY).orderBy("FLIGHT_LEG_NUMBER")
+    upto = Window.partitionBy(*AIRCRAFT_DAY).orderBy("FLIGHT_LEG_NUMBER").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     late = F.coalesce(F.col("ARR_DELAY") >= F.lit(late_from), F.lit(False))
     marked = assigned.select(*AIRCRAFT_DAY, "FLIGHT_LEG_NUMBER", late.alias("_late")).withColumn(
-        "_run", F.sum(F.when(F.col("_late"), 0).otherwise(1)).over(w)
+        "_island",
+        F.when(F.col("_late"), F.col("FLIGHT_LEG_NUMBER") - F.sum(F.col("_late").cast("int")).over(upto)),
     )
-    runs = marked.groupBy(*AIRCRAFT_DAY, "_run").agg(
+    runs = marked.groupBy(*AIRCRAFT_DAY, "_island").agg(
         F.count(F.lit(1)).alias("_legs"), F.count_if("_late").alias("_late_legs")
     )
     return runs.groupBy(*AIRCRAFT_DAY).agg(
         F.sum("_legs").alias("legs"),
         F.sum("_late_legs").alias("late_legs"),
-        F.max("_late_legs").cast("int").alias("longest_late_run"),
+        F.coalesce(F.max(F.when(F.col("_island").isNotNull(), F.col("_late_legs"))), F.lit(0))
+        .cast("int").alias("longest_late_run"),
     )
 
 

@@ -42,6 +42,17 @@ def oracle_queries() -> dict[str, str]:
         "airport_city_variants": quality_sql.AIRPORT_CITY_VARIANTS_SQL,
         "flight_sequence": rotations_sql.FLIGHT_SEQUENCE_SQL,
         "fixed_block_aircraft": rotations_sql.FIXED_BLOCK_AIRCRAFT_SQL,
+        "aircraft_rotation_first_fit": rotations_sql.AIRCRAFT_ROTATION_FIRST_FIT_SQL,
+        "aircraft_rotation_best_fit": rotations_sql.AIRCRAFT_ROTATION_BEST_FIT_SQL,
+        "fleet_policy_comparison": rotations_sql.FLEET_POLICY_COMPARISON_SQL,
+        "crew_day_summary": rotations_sql.CREW_DAY_SUMMARY_SQL,
+        "crew_duty_half_delay": rotations_sql.CREW_DUTY_HALF_DELAY_SQL,
+        "crew_intelligence": rotations_sql.CREW_INTELLIGENCE_SQL,
+        "fatigue_maxima": rotations_sql.FATIGUE_MAXIMA_SQL,
+        "top_fatigued_crews": rotations_sql.TOP_FATIGUED_CREWS_SQL,
+        "recommendation_counts": rotations_sql.RECOMMENDATION_COUNTS_SQL,
+        "duty_measure_ranges": rotations_sql.DUTY_MEASURE_RANGES_SQL,
+        "rotation_delay_runs": rotations_sql.ROTATION_DELAY_RUNS_SQL,
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
