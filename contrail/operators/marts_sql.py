@@ -145,3 +145,23 @@ TAXI_TIME_BY_AIRPORT_SQL = (
     + r2("avg(taxi) FILTER (WHERE NOT dep)") + " AS avg_taxi_in_min FROM ends WHERE AIRPORT_CODE IS NOT NULL "
     "GROUP BY AIRPORT_CODE"
 )
+
+_C = ["coalesce(DELAY_DUE_CARRIER, 0)", "coalesce(DELAY_DUE_WEATHER, 0)", "coalesce(DELAY_DUE_NAS, 0)",
+      "coalesce(DELAY_DUE_SECURITY, 0)", "coalesce(DELAY_DUE_LATE_AIRCRAFT, 0)"]
+_TOP = f"greatest({', '.join(_C)})"
+DOMINANT_SQL = (
+    f"CASE WHEN {' + '.join(_C)} = 0 THEN 'NONE' "
+    + " ".join(f"WHEN {c} = {_TOP} THEN '{n}'" for c, n in zip(_C, _CAUSES))
+    + " END"
+)
+
+FLIGHT_LOOKUP_SQL = (
+    f"WITH {SILVER_CTE}, p AS (SELECT AIRLINE_CODE AS a, FL_NUMBER AS n, FL_DATE AS d FROM silver "
+    "WHERE AIRLINE_CODE IS NOT NULL AND FL_NUMBER IS NOT NULL AND FL_DATE IS NOT NULL GROUP BY ALL "
+    "ORDER BY count(*) DESC, a, n, d LIMIT 1) "
+    "SELECT AIRLINE_CODE, FL_NUMBER, FL_DATE, ORIGIN_AIRPORT_CODE, DEST_AIRPORT_CODE, CRS_DEP_TIME, DEP_DELAY, "
+    "ARR_DELAY, CANCELLED, coalesce(DELAY_DUE_CARRIER, 0) + coalesce(DELAY_DUE_WEATHER, 0) + "
+    "coalesce(DELAY_DUE_NAS, 0) + coalesce(DELAY_DUE_SECURITY, 0) + coalesce(DELAY_DUE_LATE_AIRCRAFT, 0) "
+    "AS TOTAL_DELAY, " + DOMINANT_SQL + " AS DOMINANT_DELAY_REASON FROM silver JOIN p "
+    "ON AIRLINE_CODE = a AND FL_NUMBER = n AND FL_DATE = d"
+)

@@ -210,3 +210,21 @@ ROTATION_DELAY_RUNS_SQL = (
     "ON t.FL_DATE IS NOT DISTINCT FROM r.FL_DATE AND t.AIRLINE_CODE IS NOT DISTINCT FROM r.AIRLINE_CODE "
     "AND t.AIRCRAFT_ID IS NOT DISTINCT FROM r.AIRCRAFT_ID"
 )
+
+_DEFAULT_CREW = (
+    "crew_param AS (SELECT AIRLINE_CODE || '_CR_0001' AS crew FROM silver WHERE AIRLINE_CODE IS NOT NULL "
+    "GROUP BY AIRLINE_CODE ORDER BY count(*) DESC, AIRLINE_CODE LIMIT 1)"
+)
+
+CREW_HISTORY_SQL = (
+    f"{_CREW_BASE}, {INTEL_CTE}, {_DEFAULT_CREW} SELECT FL_DATE, CREW_ID, AIRCRAFT_ID, TOTAL_FLIGHTS, "
+    "TOTAL_DUTY_HOURS, DUTY_STATUS, FATIGUE_SCORE, FATIGUE_LEVEL FROM intel JOIN crew_param ON CREW_ID = crew"
+)
+
+CREW_ITINERARY_SQL = (
+    f"WITH RECURSIVE {SILVER_CTE}, {LEGS_CTE}, {BEST_FIT_CTE}, {_DEFAULT_CREW}, "
+    "day_param AS (SELECT min(FL_DATE) AS d FROM best_fit JOIN crew_param ON CREW_ID = crew) "
+    "SELECT FLIGHT_LEG_NUMBER, CREW_ID, AIRCRAFT_ID, FL_NUMBER, ORIGIN_AIRPORT_CODE, DEST_AIRPORT_CODE, "
+    "CRS_DEP_MINUTES, CRS_ARR_MINUTES, TOTAL_DELAY FROM best_fit JOIN crew_param ON CREW_ID = crew "
+    "JOIN day_param ON FL_DATE = d"
+)

@@ -53,6 +53,9 @@ def oracle_queries() -> dict[str, str]:
         "recommendation_counts": rotations_sql.RECOMMENDATION_COUNTS_SQL,
         "duty_measure_ranges": rotations_sql.DUTY_MEASURE_RANGES_SQL,
         "rotation_delay_runs": rotations_sql.ROTATION_DELAY_RUNS_SQL,
+        "crew_history": rotations_sql.CREW_HISTORY_SQL,
+        "crew_itinerary": rotations_sql.CREW_ITINERARY_SQL,
+        "flight_lookup": marts_sql.FLIGHT_LOOKUP_SQL,
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
