@@ -1,6 +1,7 @@
 """Reference SQL per job name, collected from the modules that hold it."""
 
 from contrail.operators import marts_sql, quality_sql, rotations_sql, yearly_sql
+from contrail.plans import layers_sql
 from contrail.streaming import stream_sql
 
 
@@ -56,6 +57,15 @@ def oracle_queries() -> dict[str, str]:
         "crew_history": rotations_sql.CREW_HISTORY_SQL,
         "crew_itinerary": rotations_sql.CREW_ITINERARY_SQL,
         "flight_lookup": marts_sql.FLIGHT_LOOKUP_SQL,
+        "star_schema_build": layers_sql.STAR_SCHEMA_BUILD_SQL,
+        "bronze_layer_load": layers_sql.BRONZE_LAYER_LOAD_SQL,
+        "star_integrity": layers_sql.STAR_INTEGRITY_SQL,
+        "gold_layer_build": layers_sql.GOLD_LAYER_BUILD_SQL,
+        "gold_validation": layers_sql.GOLD_VALIDATION_SQL,
+        "layer_export": layers_sql.LAYER_EXPORT_SQL,
+        "full_refresh_run": layers_sql.LAYER_EXPORT_SQL,
+        "run_reconciliation": layers_sql.RUN_RECONCILIATION_SQL,
+        "business_rule_checks": layers_sql.BUSINESS_RULE_CHECKS_SQL,
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
