@@ -69,4 +69,9 @@ def oracle_queries() -> dict[str, str]:
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
+        "stream_flight_ingest": stream_sql.STREAM_FLIGHT_INGEST_SQL,
+        "stream_origin_running_delay": stream_sql.STREAM_ORIGIN_RUNNING_DELAY_SQL,
+        "stream_late_flights": stream_sql.STREAM_LATE_FLIGHTS_SQL,
+        "stream_hourly_flow": stream_sql.STREAM_HOURLY_FLOW_SQL,
+        "stream_resent_dedup": stream_sql.STREAM_RESENT_DEDUP_SQL,
     }

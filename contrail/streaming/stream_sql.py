@@ -1,9 +1,11 @@
-"""Reference SQL (DuckDB) for message decoding totals and rejections.
+"""Reference SQL (DuckDB) for message decoding, rejections and the running stream views.
 
 JSON text is checked after writing bare ``NaN`` numbers as ``null``, which
 the Spark reader accepts as a number and the jobs turn into NULL anyway.
 """
 
+from contrail.schemas import FLIGHT_FIELDS
+
 _TEXT = "regexp_replace(decode(value), ':\\s*NaN', ': null', 'g')"
 _KIND = f"CASE WHEN value IS NULL THEN NULL WHEN json_valid({_TEXT}) THEN json_type({_TEXT}) END"
 _COUNT = (
@@ -32,3 +34,64 @@ SEND_RECONCILIATION_SQL = (
     "WHEN s.rows_sent = m.rows_decoded THEN 'MATCH' ELSE 'MISMATCH' END AS status "
     "FROM producer_sends s FULL OUTER JOIN m ON s.partition = m.partition AND s.\"offset\" = m.\"offset\""
 )
+
+# Decoded flights: one row per array element (a single object counts as a one-element array);
+# a field of the wrong JSON type is NULL.
+_TEXT_FIELDS = ("FL_DATE", "AIRLINE", "AIRLINE_DOT", "AIRLINE_CODE", "ORIGIN", "ORIGIN_CITY", "DEST", "DEST_CITY",
+                "CANCELLATION_CODE")
+
+
+def _field(name: str) -> str:
+    path = f"'$.\"{name}\"'"
+    if name in _TEXT_FIELDS:
+        return f"CASE WHEN json_type(e, {path}) = 'VARCHAR' THEN json_extract_string(e, {path}) END AS {name}"
+    return (f"CASE WHEN json_type(e, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+            f"THEN CAST(json_extract(e, {path}) AS DOUBLE) END AS {name}")
+
+
+def _fields() -> list[str]:
+    return list(FLIGHT_FIELDS)
+
+
+DECODED_CTE = (
+    f"msgs AS (SELECT partition, \"offset\", timestamp, value, {_TEXT} AS t FROM flight_messages), "
+    "elems AS (SELECT partition, \"offset\", timestamp, value, e FROM msgs, unnest(CASE "
+    "WHEN t IS NULL OR NOT json_valid(t) THEN CAST([] AS JSON[]) "
+    "WHEN json_type(t) = 'ARRAY' THEN json_extract(t, '$[*]') "
+    "WHEN json_type(t) = 'OBJECT' THEN [CAST(t AS JSON)] ELSE CAST([] AS JSON[]) END) AS u(e)), "
+    "flights AS (SELECT partition, \"offset\", timestamp, value, "
+    + ", ".join(_field(f) for f in _fields()) + " FROM elems)"
+)
+
+STREAM_FLIGHT_INGEST_SQL = f"WITH {DECODED_CTE} SELECT {', '.join(_fields())} FROM flights"
+
+STREAM_ORIGIN_RUNNING_DELAY_SQL = (
+    f"WITH {DECODED_CTE} SELECT ORIGIN, count(*) AS flights, count(*) FILTER (WHERE DEP_DELAY >= 15) "
+    "AS delayed_flights, avg(DEP_DELAY) AS avg_dep_delay FROM flights GROUP BY ORIGIN"
+)
+
+_FL_DATE = ("CASE WHEN regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+            "THEN CAST(try_strptime(FL_DATE, '%Y-%m-%d') AS DATE) END")
+STREAM_LATE_FLIGHTS_SQL = (
+    f"WITH {DECODED_CTE}, dated AS (SELECT partition, \"offset\", {_FL_DATE} AS FL_DATE, AIRLINE_CODE, FL_NUMBER, "
+    "ORIGIN, CAST(CAST(timezone('UTC', timestamp) AS DATE) - "
+    f"{_FL_DATE} AS INTEGER) AS lag_days FROM flights) SELECT * FROM dated WHERE lag_days > 2"
+)
+
+STREAM_HOURLY_FLOW_SQL = (
+    f"WITH {DECODED_CTE}, per AS (SELECT m.partition, m.\"offset\", any_value(m.timestamp) AS ts, count(f.\"offset\") "
+    "AS n, sum(f.DEP_DELAY) AS s, count(f.DEP_DELAY) AS k FROM msgs m LEFT JOIN flights f "
+    "ON f.partition = m.partition AND f.\"offset\" = m.\"offset\" GROUP BY m.partition, m.\"offset\") "
+    "SELECT date_trunc('hour', timezone('UTC', ts)) AS window_start, "
+    "date_trunc('hour', timezone('UTC', ts)) + INTERVAL 1 HOUR AS window_end, count(*) AS messages, "
+    "CAST(sum(n) AS BIGINT) AS flights, CASE WHEN sum(k) > 0 THEN sum(s) / sum(k) END AS avg_dep_delay "
+    "FROM per GROUP BY 1, 2"
+)
+
+_DEDUP_COLS = ("FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN", "DEST", "CRS_DEP_TIME", "DEP_DELAY", "ARR_DELAY",
+               "CANCELLED", "DIVERTED", "DISTANCE")
+STREAM_RESENT_DEDUP_SQL = (
+    f"WITH {DECODED_CTE}, firsts AS (SELECT partition, \"offset\" FROM flight_messages WHERE value IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, \"offset\") = 1) "
+    f"SELECT {', '.join('f.' + c for c in _DEDUP_COLS)} FROM flights f JOIN firsts USING (partition, \"offset\")"
+)
