@@ -130,3 +130,23 @@ BUSINESS_RULE_CHECKS_SQL = " UNION ALL ".join([
                 "OR TOTAL_DUTY_HOURS < 0"),
     _violations("crew_negative_window", rotations_sql.CREW_DAY_SUMMARY_SQL, "DUTY_WINDOW_MIN < 0"),
 ])
+
+
+def _health(name: str, sql: str) -> str:
+    return (
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_, "
+        f"(SELECT coalesce(list_sum(list_value(*COLUMNS(*))), 0) FROM (SELECT count(*) - count(COLUMNS(*)) "
+        f"FROM ({sql}))) AS null_cells, (SELECT count(*) FROM ({sql})) - "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM ({sql}))) AS duplicate_rows"
+    )
+
+
+QUALITY_SCORECARD_SQL = (
+    "WITH h AS (" + " UNION ALL ".join(_health(n, q) for n, (q, _) in GOLD_SQL.items()) + "), "
+    f"r AS ({BUSINESS_RULE_CHECKS_SQL}), "
+    "v AS (SELECT bool_and(rows_ > 0) AS technical_pass, (SELECT bool_and(violations = 0) FROM r) AS business_pass, "
+    "bool_and(null_cells = 0) AS null_pass, bool_and(duplicate_rows = 0) AS duplicate_pass FROM h) "
+    "SELECT technical_pass, business_pass, null_pass, duplicate_pass, 25.0 * (CAST(technical_pass AS INTEGER) + "
+    "CAST(business_pass AS INTEGER) + CAST(null_pass AS INTEGER) + CAST(duplicate_pass AS INTEGER)) "
+    "AS quality_score FROM v"
+)

@@ -66,6 +66,7 @@ def oracle_queries() -> dict[str, str]:
         "full_refresh_run": layers_sql.LAYER_EXPORT_SQL,
         "run_reconciliation": layers_sql.RUN_RECONCILIATION_SQL,
         "business_rule_checks": layers_sql.BUSINESS_RULE_CHECKS_SQL,
+        "quality_scorecard": layers_sql.QUALITY_SCORECARD_SQL,
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
