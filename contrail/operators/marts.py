@@ -335,3 +335,12 @@ def taxi_time_by_airport(base: DataFrame) -> DataFrame:
     )
     return agg.select("AIRPORT_CODE", "departures", round2(F.col("_out")).alias("avg_taxi_out_min"),
                       "arrivals", round2(F.col("_in")).alias("avg_taxi_in_min"))
+
+
+def departure_delay_by_hour(flights: DataFrame, rules: MartRules = MART_RULES) -> DataFrame:
+    """Common measures per airline and scheduled departure hour (0–23), to show when delay builds up.
+
+    The hour is ``floor(CRS_DEP_TIME / 100) mod 24``; a NULL schedule is its own hour (NULL).
+    """
+    hour = F.pmod(F.floor(F.col("CRS_DEP_TIME") / F.lit(100)), F.lit(24)).cast("int")
+    return measures_by(flights.withColumn("DEP_HOUR", hour), ["AIRLINE_CODE", "DEP_HOUR"], rules)

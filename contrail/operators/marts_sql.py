@@ -165,3 +165,8 @@ FLIGHT_LOOKUP_SQL = (
     "AS TOTAL_DELAY, " + DOMINANT_SQL + " AS DOMINANT_DELAY_REASON FROM silver JOIN p "
     "ON AIRLINE_CODE = a AND FL_NUMBER = n AND FL_DATE = d"
 )
+
+DEPARTURE_DELAY_BY_HOUR_SQL = (
+    f"WITH {SILVER_CTE} SELECT AIRLINE_CODE, CAST(((floor(CRS_DEP_TIME / 100)::BIGINT % 24) + 24) % 24 AS INTEGER) "
+    f"AS DEP_HOUR, {MEASURES_SQL} FROM silver GROUP BY 1, 2"
+)

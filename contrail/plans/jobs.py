@@ -437,6 +437,11 @@ def airline_network_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.airline_network_rollup(Inputs(spark, data_dir).flights)
 
 
+def departure_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common measures per airline and scheduled departure hour."""
+    return marts.departure_delay_by_hour(Inputs(spark, data_dir).flights)
+
+
 def taxi_time_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean taxi-out and taxi-in minutes per airport over distinct landed flights."""
     return marts.taxi_time_by_airport(Inputs(spark, data_dir).base)

@@ -23,6 +23,7 @@ def oracle_queries() -> dict[str, str]:
         "cancellation_breakdown": marts_sql.CANCELLATION_BREAKDOWN_SQL,
         "airline_network_rollup": marts_sql.AIRLINE_NETWORK_ROLLUP_SQL,
         "taxi_time_by_airport": marts_sql.TAXI_TIME_BY_AIRPORT_SQL,
+        "departure_delay_by_hour": marts_sql.DEPARTURE_DELAY_BY_HOUR_SQL,
         "yearly_typed": yearly_sql.YEARLY_TYPED_SQL,
         "yearly_delay_cleaning": yearly_sql.YEARLY_DELAY_CLEANING_SQL,
         "yearly_null_profile": yearly_sql.YEARLY_NULL_PROFILE_SQL,
