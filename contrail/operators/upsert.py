@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.session import checkpoint_dir
+
 NATURAL_KEY = ("FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN", "CRS_DEP_TIME")
 PAYLOAD = ("DEP_DELAY", "ARR_DELAY", "CANCELLED")
 
@@ -40,3 +43,51 @@ def merge_flights(history: DataFrame, updates: DataFrame, payload: tuple[str, ..
         F.when(F.col("_v.rank") == 1, "stream").otherwise("landing").alias("source"),
         *[F.col(f"_v.{c}").alias(c) for c in payload],
     )
+
+
+MERGED_COLUMNS = (*NATURAL_KEY, "source", *PAYLOAD)
+# The merged table read back with its own schema, so the FL_DATE folders stay text.
+MERGED_SCHEMA = (
+    "FL_DATE string, AIRLINE_CODE string, FL_NUMBER double, ORIGIN string, CRS_DEP_TIME double, source string, "
+    "DEP_DELAY double, ARR_DELAY double, CANCELLED double"
+)
+
+
+def _as_history(df: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
+    """A merged table read back as history: its versions compete as landed ones again."""
+    return df.select(*NATURAL_KEY, *payload)
+
+
+def merge_into(spark: SparkSession, target: str, history: DataFrame, updates: DataFrame, broadcast_dates: int = 100_000) -> DataFrame:
+    """Merge ``updates`` into the Parquet table at ``target``, partitioned by FL_DATE.
+
+    The first run writes the whole merged history. Later runs rewrite only the
+    FL_DATE partitions that the updates touch: the touched dates select those
+    partitions of the target (partition pruning), the merge runs over them,
+    and a dynamic partition overwrite replaces just those folders. A rerun
+    over the same updates leaves the table as it was. Rows the target already
+    holds as streamed versions compete with the updates again, so the latest
+    version still wins.
+    """
+    try:
+        existing = spark.read.schema(MERGED_SCHEMA).parquet(target)
+    except AnalysisException:
+        existing = None
+    checkpoint_dir(spark)
+    if existing is None:
+        merged = merge_flights(history, updates).select(*MERGED_COLUMNS)
+        merged.write.mode("overwrite").partitionBy("FL_DATE").parquet(target)
+        return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*MERGED_COLUMNS)
+    touched = updates.select("FL_DATE").distinct()
+    n_dates = touched.count()
+    touched = F.broadcast(touched) if n_dates <= broadcast_dates else touched
+    current = existing.join(touched, existing["FL_DATE"].eqNullSafe(touched["FL_DATE"]), "left_semi")
+    # Staged: the new partitions are materialised before their folders are replaced.
+    merged = merge_flights(_as_history(current), updates).select(*MERGED_COLUMNS).checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("FL_DATE")
+        .parquet(target)
+    )
+    return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*MERGED_COLUMNS)

@@ -128,13 +128,17 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge streamed flights into the landed history and overwrite the merged table."""
+    """Merge streamed flights into the landed history by natural key; returns the merged table.
+
+    The history table is partitioned by FL_DATE, so a merge rewrites only the
+    dates the streamed flights touch.
+    """
     inp = Inputs(spark, data_dir)
     updates = decode.flatten_messages(
         decode.decode_messages(inp.messages), keep=("timestamp", "partition", "offset"), with_position=True
     )
-    merged = upsert.merge_flights(inp.landing, updates)
-    return publish_table(spark, merged, inp.warehouse, "silver", "flight_history")
+    target = inp.warehouse.table_path("silver", "flight_history")
+    return upsert.merge_into(spark, target, inp.landing, updates)
 
 
 # ---------------------------------------------------------------- star and layers

@@ -172,3 +172,28 @@ def test_star_facts_share_keys(spark, odd_dir):
     d = tables["delay_fact"].select("flight_id")
     assert f.count() == d.count() == f.select("flight_id").distinct().count()
     assert f.join(d, "flight_id", "left_anti").count() == 0
+
+
+def test_merge_into_rewrites_only_touched_dates(spark, small_dir):
+    import glob
+    import os
+    import tempfile
+
+    inp = Inputs(spark, small_dir)
+    updates = decode.flatten_messages(decode.decode_messages(inp.messages),
+                                      keep=("timestamp", "partition", "offset"), with_position=True)
+    target = tempfile.mkdtemp(prefix="history-") + "/flight_history"
+    dates = sorted({r[0] for r in updates.select("FL_DATE").distinct().collect() if r[0]})
+    first_half = updates.where(F.col("FL_DATE").isin(dates[: len(dates) // 2]))
+    upsert.merge_into(spark, target, inp.landing, first_half)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_DATE=*/*.parquet")}
+    merged = upsert.merge_into(spark, target, inp.landing, updates)
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_DATE=*/*.parquet")}
+    touched = {f"FL_DATE={d}" for d in dates}
+    kept = {p for p in before if not any(f"/{t}/" in p for t in touched)}
+    assert kept and all(after.get(p) == before[p] for p in kept)
+    expected = upsert.merge_flights(inp.landing, updates).select(*upsert.MERGED_COLUMNS)
+    from tests.frames import diff
+
+    assert diff([tuple(r) for r in merged.collect()], [tuple(r) for r in expected.collect()]) == ""
+    assert dict(merged.dtypes)["FL_DATE"] == "string"
