@@ -46,10 +46,10 @@ def merge_flights(history: DataFrame, updates: DataFrame, payload: tuple[str, ..
 
 
 MERGED_COLUMNS = (*NATURAL_KEY, "source", *PAYLOAD)
-# The merged table read back with its own schema, so the FL_DATE folders stay text.
+# The merged table read back with its own schema, so the partition folders stay text.
 MERGED_SCHEMA = (
     "FL_DATE string, AIRLINE_CODE string, FL_NUMBER double, ORIGIN string, CRS_DEP_TIME double, source string, "
-    "DEP_DELAY double, ARR_DELAY double, CANCELLED double"
+    "DEP_DELAY double, ARR_DELAY double, CANCELLED double, FL_MONTH string"
 )
 
 
@@ -58,11 +58,23 @@ def _as_history(df: DataFrame, payload: tuple[str, ...] = PAYLOAD) -> DataFrame:
     return df.select(*NATURAL_KEY, *payload)
 
 
-def merge_into(spark: SparkSession, target: str, history: DataFrame, updates: DataFrame, broadcast_dates: int = 100_000) -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``target``, partitioned by FL_DATE.
+def flight_month(fl_date) -> F.Column:
+    """``yyyy-MM`` of a ``yyyy-MM-dd`` flight date; NULL for anything else (its own partition)."""
+    return F.when(fl_date.rlike(r"^[0-9]{4}-[0-9]{2}-"), F.substring(fl_date, 1, 7))
+
+
+def _by_month(df: DataFrame, files_per_month: int) -> DataFrame:
+    """Cluster rows by month, spread over ``files_per_month`` tasks by key hash: few files per folder."""
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in NATURAL_KEY]), F.lit(files_per_month))
+    return df.repartition(F.col("FL_MONTH"), spread)
+
+
+def merge_into(spark: SparkSession, target: str, history: DataFrame, updates: DataFrame,
+               broadcast_months: int = 100_000, files_per_month: int = 4) -> DataFrame:
+    """Merge ``updates`` into the Parquet table at ``target``, partitioned by flight month.
 
     The first run writes the whole merged history. Later runs rewrite only the
-    FL_DATE partitions that the updates touch: the touched dates select those
+    month partitions that the updates touch: the touched months select those
     partitions of the target (partition pruning), the merge runs over them,
     and a dynamic partition overwrite replaces just those folders. A rerun
     over the same updates leaves the table as it was. Rows the target already
@@ -74,20 +86,20 @@ def merge_into(spark: SparkSession, target: str, history: DataFrame, updates: Da
     except AnalysisException:
         existing = None
     checkpoint_dir(spark)
+    month = flight_month(F.col("FL_DATE")).alias("FL_MONTH")
     if existing is None:
-        merged = merge_flights(history, updates).select(*MERGED_COLUMNS)
-        merged.write.mode("overwrite").partitionBy("FL_DATE").parquet(target)
+        merged = merge_flights(history, updates).select(*MERGED_COLUMNS, month)
+        _by_month(merged, files_per_month).write.mode("overwrite").partitionBy("FL_MONTH").parquet(target)
         return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*MERGED_COLUMNS)
-    touched = updates.select("FL_DATE").distinct()
-    n_dates = touched.count()
-    touched = F.broadcast(touched) if n_dates <= broadcast_dates else touched
-    current = existing.join(touched, existing["FL_DATE"].eqNullSafe(touched["FL_DATE"]), "left_semi")
+    touched = updates.select(month).distinct()
+    touched = F.broadcast(touched) if touched.count() <= broadcast_months else touched
+    current = existing.join(touched, existing["FL_MONTH"].eqNullSafe(touched["FL_MONTH"]), "left_semi")
     # Staged: the new partitions are materialised before their folders are replaced.
-    merged = merge_flights(_as_history(current), updates).select(*MERGED_COLUMNS).checkpoint(eager=True)
+    merged = merge_flights(_as_history(current), updates).select(*MERGED_COLUMNS, month).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        _by_month(merged, files_per_month).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("FL_DATE")
+        .partitionBy("FL_MONTH")
         .parquet(target)
     )
     return spark.read.schema(MERGED_SCHEMA).parquet(target).select(*MERGED_COLUMNS)

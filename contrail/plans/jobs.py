@@ -130,8 +130,8 @@ def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge streamed flights into the landed history by natural key; returns the merged table.
 
-    The history table is partitioned by FL_DATE, so a merge rewrites only the
-    dates the streamed flights touch.
+    The history table is partitioned by flight month, so a merge rewrites only
+    the months the streamed flights touch.
     """
     inp = Inputs(spark, data_dir)
     updates = decode.flatten_messages(

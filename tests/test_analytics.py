@@ -174,7 +174,7 @@ def test_star_facts_share_keys(spark, odd_dir):
     assert f.join(d, "flight_id", "left_anti").count() == 0
 
 
-def test_merge_into_rewrites_only_touched_dates(spark, small_dir):
+def test_merge_into_rewrites_only_touched_months(spark, small_dir):
     import glob
     import os
     import tempfile
@@ -183,13 +183,13 @@ def test_merge_into_rewrites_only_touched_dates(spark, small_dir):
     updates = decode.flatten_messages(decode.decode_messages(inp.messages),
                                       keep=("timestamp", "partition", "offset"), with_position=True)
     target = tempfile.mkdtemp(prefix="history-") + "/flight_history"
-    dates = sorted({r[0] for r in updates.select("FL_DATE").distinct().collect() if r[0]})
-    first_half = updates.where(F.col("FL_DATE").isin(dates[: len(dates) // 2]))
-    upsert.merge_into(spark, target, inp.landing, first_half)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_DATE=*/*.parquet")}
+    month = upsert.flight_month(F.col("FL_DATE"))
+    months = sorted({r[0] for r in updates.select(month).distinct().collect() if r[0]})
+    upsert.merge_into(spark, target, inp.landing, updates.where(month == months[0]))
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_MONTH=*/*.parquet")}
     merged = upsert.merge_into(spark, target, inp.landing, updates)
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_DATE=*/*.parquet")}
-    touched = {f"FL_DATE={d}" for d in dates}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{target}/FL_MONTH=*/*.parquet")}
+    touched = {f"FL_MONTH={m}" for m in months} | {"FL_MONTH=__HIVE_DEFAULT_PARTITION__"}
     kept = {p for p in before if not any(f"/{t}/" in p for t in touched)}
     assert kept and all(after.get(p) == before[p] for p in kept)
     expected = upsert.merge_flights(inp.landing, updates).select(*upsert.MERGED_COLUMNS)
