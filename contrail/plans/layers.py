@@ -54,8 +54,13 @@ def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: S
     """
     tables = star.star_tables(landing)
     for name, df in tables.items():
-        files = layout.fact_files if name in FACTS else layout.dim_files
-        df.repartition(files).write.mode("overwrite").parquet(star_path(wh, name))
+        if name in FACTS:
+            # Facts come straight from the scan: repartition keeps the scan parallel.
+            out = df.repartition(layout.fact_files)
+        else:
+            # Dimensions come out of a distinct: coalescing only narrows its small final stage.
+            out = df.coalesce(layout.dim_files)
+        out.write.mode("overwrite").parquet(star_path(wh, name))
     rows = []
     for name, df in read_star(spark, wh).items():
         key = STAR_KEYS[name]
