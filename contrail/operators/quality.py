@@ -95,40 +95,57 @@ def _distinct_count(df: DataFrame, col: str) -> Column:
 
 
 def star_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Key cardinalities across the star tables and orphan references (NULL = NULL)."""
+    """Key cardinalities across the star tables and orphan references (NULL = NULL).
+
+    The flight fact is read once for all three references: its airline,
+    origin and destination codes are counted per (reference, code) with a
+    partial aggregation (a hot code costs one row per task), and those few
+    rows are anti-joined with the dimension codes.
+    """
     air, port = tables["airline_dim"], tables["airport_dim"]
     flights, delays = tables["flight_fact"], tables["delay_fact"]
 
+    def one(df: DataFrame, value: Column) -> DataFrame:
+        return df.agg(value.alias("v"))
+
     def repeated(df: DataFrame, key: str) -> DataFrame:
         return df.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("v"))
 
-    def orphans(left: DataFrame, lkey: str, right: DataFrame, rkey: str) -> DataFrame:
-        # Count references per key first (partial aggregation absorbs a hot key),
-        # then anti-join the per-key counts with the distinct referenced keys.
-        refs = left.groupBy(F.col(lkey).alias("_r")).agg(F.count(F.lit(1)).alias("_n"))
-        keys = right.select(F.col(rkey).alias("_k")).distinct()
-        missing = refs.join(keys, refs["_r"].eqNullSafe(keys["_k"]), "left_anti")
-        return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("v"))
+    refs = flights.select(F.inline(F.array(
+        F.struct(F.lit("flights_without_airline").alias("_check"), F.col("AIRLINE_CODE").alias("_code")),
+        F.struct(F.lit("flights_without_origin").alias("_check"), F.col("ORIGIN_AIRPORT_CODE").alias("_code")),
+        F.struct(F.lit("flights_without_dest").alias("_check"), F.col("DEST_AIRPORT_CODE").alias("_code")),
+    ))).groupBy("_check", "_code").agg(F.count(F.lit(1)).alias("_n"))
+    airline_codes = air.select(F.col("AIRLINE_CODE").alias("_k")).distinct()
+    airport_codes = port.select(F.col("AIRPORT_CODE").alias("_k")).distinct()
+    known = airline_codes.select(F.lit("flights_without_airline").alias("_kc"), "_k").unionByName(
+        airport_codes.select(F.lit("flights_without_origin").alias("_kc"), "_k")).unionByName(
+        airport_codes.select(F.lit("flights_without_dest").alias("_kc"), "_k"))
+    missing = refs.join(known, (refs["_check"] == known["_kc"]) & refs["_code"].eqNullSafe(known["_k"]), "left_anti")
+    kinds = refs.sparkSession.createDataFrame(
+        [("flights_without_airline",), ("flights_without_origin",), ("flights_without_dest",)], "check string")
+    orphan_counts = kinds.join(missing.groupBy("_check").agg(F.sum("_n").alias("v")),
+                               kinds["check"] == F.col("_check"), "left").select(
+        "check", F.coalesce(F.col("v"), F.lit(0)).alias("v"))
+    fact_counts = flights.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("flight_id").alias("ids"))
+    delay_ids = delays.select("flight_id")
+    lost = delay_ids.join(flights.select("flight_id"), "flight_id", "left_anti")
 
     checks = [
-        ("airline_dim_rows", air.agg(F.count(F.lit(1)).alias("v"))),
-        ("airline_codes", air.agg(_distinct_count(air, "AIRLINE_CODE").alias("v"))),
+        ("airline_dim_rows", one(air, F.count(F.lit(1)))),
+        ("airline_codes", one(air, _distinct_count(air, "AIRLINE_CODE"))),
         ("repeated_airline_codes", repeated(air, "AIRLINE_CODE")),
-        ("airport_dim_rows", port.agg(F.count(F.lit(1)).alias("v"))),
-        ("airport_codes", port.agg(_distinct_count(port, "AIRPORT_CODE").alias("v"))),
+        ("airport_dim_rows", one(port, F.count(F.lit(1)))),
+        ("airport_codes", one(port, _distinct_count(port, "AIRPORT_CODE"))),
         ("repeated_airport_codes", repeated(port, "AIRPORT_CODE")),
-        ("flight_rows", flights.agg(F.count(F.lit(1)).alias("v"))),
-        ("distinct_flight_ids", flights.agg(F.count_distinct("flight_id").alias("v"))),
-        ("delay_rows", delays.agg(F.count(F.lit(1)).alias("v"))),
-        ("flights_without_airline", orphans(flights, "AIRLINE_CODE", air, "AIRLINE_CODE")),
-        ("flights_without_origin", orphans(flights, "ORIGIN_AIRPORT_CODE", port, "AIRPORT_CODE")),
-        ("flights_without_dest", orphans(flights, "DEST_AIRPORT_CODE", port, "AIRPORT_CODE")),
-        ("delays_without_flight", orphans(delays, "flight_id", flights, "flight_id")),
+        ("flight_rows", fact_counts.select(F.col("rows").alias("v"))),
+        ("distinct_flight_ids", fact_counts.select(F.col("ids").alias("v"))),
+        ("delay_rows", one(delays, F.count(F.lit(1)))),
+        ("delays_without_flight", one(lost, F.count(F.lit(1)))),
     ]
-    out = None
+    out = orphan_counts.select("check", F.col("v").cast("long").alias("value"))
     for name, df in checks:
-        row = df.select(F.lit(name).alias("check"), F.col("v").cast("long").alias("value"))
-        out = row if out is None else out.unionByName(row)
+        out = out.unionByName(df.select(F.lit(name).alias("check"), F.col("v").cast("long").alias("value")))
     return out
 
 
