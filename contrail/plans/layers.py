@@ -9,6 +9,7 @@ repair, and then from a checkpoint, never from the table being replaced.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,19 @@ from contrail.sources.catalog import prepare_layer, publish_table, read_layer_ta
 
 log = logging.getLogger(__name__)
 
+# Independent table writes run as concurrent Spark jobs: each mart or dimension
+# is small next to the cluster, so one at a time would leave most cores idle.
+WRITE_THREADS = 4
+
+
+def in_parallel(fn, items, threads: int = WRITE_THREADS) -> list:
+    """``[fn(x) for x in items]`` with the Spark jobs of different items running concurrently."""
+    items = list(items)
+    if threads <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(threads, len(items))) as pool:
+        return list(pool.map(fn, items))
+
 STAR_NAMES = ("airline_dim", "airport_dim", "flight_fact", "delay_fact")
 FACTS = ("flight_fact", "delay_fact")
 GOLD_MARTS = (
@@ -53,7 +67,9 @@ def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: S
     written table is counted once, rows and distinct keys in one aggregation.
     """
     tables = star.star_tables(landing)
-    for name, df in tables.items():
+
+    def write(name: str) -> None:
+        df = tables[name]
         if name in FACTS:
             # Facts come straight from the scan: repartition keeps the scan parallel.
             out = df.repartition(layout.fact_files)
@@ -61,6 +77,8 @@ def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: S
             # Dimensions come out of a distinct: coalescing only narrows its small final stage.
             out = df.coalesce(layout.dim_files)
         out.write.mode("overwrite").parquet(star_path(wh, name))
+
+    in_parallel(write, tables)
     rows = []
     for name, df in read_star(spark, wh).items():
         key = STAR_KEYS[name]
@@ -77,14 +95,16 @@ def read_star(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
 def load_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Copy the four star tables unchanged into ``<name>_raw`` bronze tables; counts before and after."""
     prepare_layer(spark, wh, "bronze", drop=tuple(f"{n}_raw" for n in STAR_NAMES))
-    rows = []
-    for name, df in read_star(spark, wh).items():
+    sources = read_star(spark, wh)
+
+    def load(name: str) -> DataFrame:
+        df = sources[name]
         back = publish_table(spark, df, wh, "bronze", f"{name}_raw")
-        rows.append(
-            df.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
-                back.agg(F.count(F.lit(1)).alias("bronze_rows"))
-            ).select(F.lit(f"{name}_raw").alias("table_name"), "source_rows", "bronze_rows")
-        )
+        return df.agg(F.count(F.lit(1)).alias("source_rows")).crossJoin(
+            back.agg(F.count(F.lit(1)).alias("bronze_rows"))
+        ).select(F.lit(f"{name}_raw").alias("table_name"), "source_rows", "bronze_rows")
+
+    rows = in_parallel(load, sources)
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -102,13 +122,14 @@ def build_silver(spark: SparkSession, landing: DataFrame, wh: Warehouse) -> dict
     prepare_layer(spark, wh, "silver")
     checkpoint_dir(spark)
     base = silver_base(landing).checkpoint(eager=True)
-    out = {
-        "airline_dim": publish_table(spark, star.airline_dim(landing), wh, "silver", "airline_dim"),
-        "airport_dim": publish_table(spark, star.airport_dim(landing), wh, "silver", "airport_dim"),
-        "flight_fact": publish_table(spark, silver_flights(base), wh, "silver", "flight_fact"),
-        "delay_fact": publish_table(spark, silver_delays(base), wh, "silver", "delay_fact"),
+    frames = {
+        "airline_dim": star.airline_dim(landing),
+        "airport_dim": star.airport_dim(landing),
+        "flight_fact": silver_flights(base),
+        "delay_fact": silver_delays(base),
     }
-    return out
+    written = in_parallel(lambda n: publish_table(spark, frames[n], wh, "silver", n), frames)
+    return dict(zip(frames, written))
 
 
 def gold_frames(spark: SparkSession, wh: Warehouse, landing: DataFrame) -> dict[str, DataFrame]:
@@ -134,7 +155,7 @@ def gold_frames(spark: SparkSession, wh: Warehouse, landing: DataFrame) -> dict[
         "delay_cause_performance": marts.delay_cause_performance(delays),
         "monthly_performance": marts.monthly_performance(flights),
         "crew_intelligence": crew.crew_intelligence(days),
-        "_crew_days": days,
+        "crew_day_summary": days,
     }
 
 
@@ -142,8 +163,9 @@ def build_gold(spark: SparkSession, wh: Warehouse, landing: DataFrame) -> DataFr
     """Publish the nine gold tables once each; return their shapes read back."""
     prepare_layer(spark, wh, "gold")
     frames = gold_frames(spark, wh, landing)
-    back = {name: publish_table(spark, frames[name], wh, "gold", name) for name in GOLD_TABLES}
-    publish_table(spark, frames["_crew_days"], wh, "gold", "crew_day_summary")
+    names = (*GOLD_TABLES, "crew_day_summary")
+    written = in_parallel(lambda n: publish_table(spark, frames[n], wh, "gold", n), names)
+    back = {n: df for n, df in zip(names, written) if n in GOLD_TABLES}
     shapes = quality.table_shapes(back)
     return shapes.select(F.col("table_name").alias("TABLE_NAME"), F.col("rows").alias("RECORDS"),
                          F.col("columns").alias("COLUMNS"))
@@ -195,15 +217,16 @@ EXPORT_TABLES = (
 def export_layers(spark: SparkSession, wh: Warehouse, root: str | None = None) -> DataFrame:
     """Write every bronze, silver and gold table to its own Parquet folder; rows read back."""
     root = root or wh.path("export")
-    parts = []
-    for layer, name in EXPORT_TABLES:
+
+    def export(item: tuple[str, str]) -> DataFrame:
+        layer, name = item
         target = f"{root.rstrip('/')}/{layer}/{name}"
         read_layer_table(spark, wh, layer, name).write.mode("overwrite").parquet(target)
-        parts.append(
-            spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"
-            )
+        return spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows"
         )
+
+    parts = in_parallel(export, EXPORT_TABLES)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
