@@ -7,8 +7,8 @@ crew duty and fatigue, and validates and exports every layer.
 
 Every operator is a function from DataFrames to a DataFrame (or from Columns to
 a Column) so that Catalyst plans the whole chain; the only Python on the data
-path is the sequential aircraft-assignment kernel, run per airline day through
-``applyInPandas``.
+path is the sequential aircraft-assignment kernel, one pass per partition of
+airline days through ``mapInPandas``.
 """
 
 __version__ = "0.1.0"
