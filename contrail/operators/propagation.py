@@ -60,7 +60,8 @@ def knock_on_delay(assigned: DataFrame, turnaround: float = ROTATION_RULES.turna
     prev_arr = F.lag("CRS_ARR_MINUTES").over(w)
     slack = F.greatest(F.col("CRS_DEP_MINUTES") - prev_arr - F.lit(float(turnaround)), F.lit(0.0))
     own = F.greatest(F.coalesce(F.col("ARR_DELAY"), F.lit(0.0)), F.lit(0.0))
-    legs = assigned.select(
+    # Legs without an aircraft (no airline code) form no rotation, so they carry no knock-on delay.
+    legs = assigned.where(F.col("AIRCRAFT_ID").isNotNull()).select(
         *AIRCRAFT_DAY, "CREW_ID", "FLIGHT_LEG_NUMBER", "FL_NUMBER", "ORIGIN_AIRPORT_CODE",
         "DEST_AIRPORT_CODE", "CRS_DEP_MINUTES", "CRS_ARR_MINUTES", "ARR_DELAY",
     ).withColumns({"slack_min": F.coalesce(slack, F.lit(0.0)), "_own": own})

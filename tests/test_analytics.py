@@ -40,12 +40,16 @@ def test_delay_runs_brute_force(spark, odd_dir):
     assert got == expected
 
 
-def test_knock_on_brute_force(spark, small_dir):
-    inp = Inputs(spark, small_dir)
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_knock_on_brute_force(spark, request, folder):
+    inp = Inputs(spark, request.getfixturevalue(folder))
     rows = inp.best_fit.collect()
     got = {(r["FL_DATE"], r["AIRLINE_CODE"], r["AIRCRAFT_ID"], r["FLIGHT_LEG_NUMBER"]): r["knock_on_delay_min"]
            for r in propagation.knock_on_delay(inp.best_fit).collect()}
     for key, legs in _aircraft_days(rows).items():
+        if key[2] is None:
+            assert all(key + (leg["FLIGHT_LEG_NUMBER"],) not in got for leg in legs)
+            continue
         for k, leg in enumerate(legs):
             pushed = 0.0
             for j in range(k):
