@@ -37,11 +37,18 @@ def _topic(inp: Inputs) -> ingest.TopicSource:
 
 
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the topic's flights as Parquet (available messages, then stop); the landed rows."""
+    """Land the topic's flights as Parquet (available messages, then stop); the landed rows.
+
+    Rows and seconds of every batch this run processed are appended to a
+    metrics table next to the landing folder.
+    """
     inp = Inputs(spark, data_dir)
     data, chk = _stream_paths(inp, "landing")
     q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp))), data, chk)
-    ingest.run_to_end(q)
+    progress = [p for p in ingest.run_to_end(q) if p.get("numInputRows", 0)]
+    if progress:
+        metrics = ingest.ingest_metrics(spark, progress).withColumn("run_id", F.lit(q.runId).cast("string"))
+        metrics.write.mode("append").parquet(inp.warehouse.path("streams", STREAM_LAYOUT, "landing", "metrics"))
     return spark.read.parquet(data)
 
 

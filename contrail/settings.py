@@ -79,5 +79,5 @@ CREW_RULES = CrewRules()
 MART_RULES = MartRules()
 STAR_LAYOUT = StarLayout()
 
+# Flights per published message.
 MESSAGE_SIZE = 1000
-TOPIC = "flight_records"
