@@ -88,9 +88,6 @@ class Warehouse:
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
 
-    def table(self, layer: str, name: str) -> str:
-        return f"{self.database(layer)}.{name}"
-
     def path(self, *parts: str) -> str:
         return _join(self.root, *parts)
 

@@ -5,13 +5,12 @@ from contrail.sources.files import (
     read_landing,
     read_messages,
     read_producer_sends,
-    read_table,
     read_yearly,
-    write_bounded,
+    table_path,
 )
 from contrail.sources.catalog import prepare_layer, publish_table, read_layer_table
 
 __all__ = [
     "prepare_layer", "publish_table", "read_flight_csv", "read_landing", "read_layer_table",
-    "read_messages", "read_producer_sends", "read_table", "read_yearly", "write_bounded",
+    "read_messages", "read_producer_sends", "read_yearly", "table_path",
 ]

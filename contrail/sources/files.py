@@ -21,10 +21,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The landed flight Parquet with the fixed 32-column schema."""
     return spark.read.schema(FLIGHT_SCHEMA).parquet(path)
@@ -51,13 +47,3 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     it; ``drop_junk_columns`` removes it under either spelling.
     """
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
-
-
-def write_bounded(df: DataFrame, path: str, files: int, mode: str = "overwrite") -> None:
-    """Write Parquet with a bounded file count.
-
-    ``repartition`` keeps the upstream stages fully parallel and only the final
-    exchange is narrowed, unlike ``coalesce`` which would pull the whole
-    computation into ``files`` tasks.
-    """
-    df.repartition(files).write.mode(mode).parquet(path)
