@@ -1,4 +1,4 @@
-"""File sources and sinks.
+"""File sources: landed flights, the recorded topic, the producer log and the yearly extract.
 
 Readers declare their schema instead of inferring it, so a scan never needs an
 extra pass over the data and column pruning reaches the Parquet reader.
