@@ -113,3 +113,16 @@ def test_publish_writes_and_reports(spark, small_dir):
     report = publish.publish_messages(publish.pack_messages(landing), target).collect()[0]
     assert report["rows_sent"] == landing.count()
     assert report["messages_sent"] == spark.read.parquet(target).count()
+
+
+def test_ingest_job_records_batch_metrics_once(spark, small_dir):
+    from contrail.plans import jobs
+    from contrail.plans.inputs import Inputs
+
+    landed = jobs.stream_flight_ingest(spark, small_dir).count()
+    again = jobs.stream_flight_ingest(spark, small_dir).count()
+    assert landed == again
+    wh = Inputs(spark, small_dir).warehouse
+    metrics = spark.read.parquet(wh.path("streams", jobs.STREAM_LAYOUT, "landing", "metrics")).collect()
+    assert sum(r["flights"] for r in metrics) == landed
+    assert all(r["messages"] > 0 for r in metrics)
