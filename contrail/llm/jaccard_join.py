@@ -5,8 +5,10 @@ threshold. Each set is ordered from rare to frequent shingles; two linked sets
 must then share a shingle within a short prefix of each, so only documents that
 meet on a prefix shingle are compared. Pairs of very unlike size (length
 filter), with too few shingles left after the one they share (positional
-filter) or with too unlike counts of shingles by hash range (suffix filter)
-can't reach the threshold and are dropped; the rest is verified once a pair.
+filter) or with too unlike sketches of the rest of their sets (suffix filter)
+can't reach the threshold and are dropped; the rest is verified once a pair. A
+sketch has a bit for each range of hashes, set if an odd number of shingles falls there; two sets differ in at least
+as many shingles as their sketches do in bits.
 
 Documents with the same set form one class, of which one takes part. A large
 group of near copies would still meet in all of its pairs. So the documents of
@@ -23,19 +25,23 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
-RANGES = 24
+SKETCH_BITS = 2048
+#: A coarser sketch, small enough to travel with every shingle: the parity of every 256th range together.
+BRIEF = ("b0", "b1", "b2", "b3")
 _BUCKET_BITS = 20
-#: Up to so many keys, 8 bytes each, are sent to all executors to pick texts; more are joined by shuffling.
+#: Up to so many keys, a few numbers each, are sent to all executors to pick rows; more are joined by shuffling.
 BROADCAST_KEYS = 500_000
 
 
@@ -84,11 +90,11 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
     return out
 
 
-_SIGNATURE = "key long, n int, prefix array<long>, ranges array<int>"
+_SIGNATURE = "key long, n int, prefix array<long>, sketch array<long>, b0 long, b1 long, b2 long, b3 long"
 
 
 def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
-    """For each text: key of its set, size, rarest shingles, and shingles by hash range."""
+    """For each text: key of its set, size, rarest shingles and sketch."""
     sent = docs.sparkSession.sparkContext.broadcast(_frequencies(docs.select("text"), like.words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,20 +112,28 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
                 size = np.where(n >= like.least_size, n - -(-like.percent * n // 100) + 1, 0)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 pick = order[np.repeat(bounds[:-1] - ends[:-1], size) + np.arange(ends[-1])]
-                ranges = np.bincount(owner * RANGES + ((hashes >> np.uint64(32)) % np.uint64(RANGES)).astype(np.int64), minlength=rows * RANGES)
+                odd = np.bincount(owner * SKETCH_BITS + ((hashes >> np.uint64(32)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=rows * SKETCH_BITS) & 1
+                odd = odd.astype(np.uint8).reshape(rows, SKETCH_BITS)
+                brief = np.packbits(np.bitwise_xor.reduce(odd.reshape(rows, -1, 64 * len(BRIEF)), axis=1), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, rows), batch.column(2).slice(at, rows), pa.array(key.view(np.int64), mask=n == 0), pa.array(n.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[pick].view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * RANGES, pa.int32()), pa.array(ranges, pa.int32()))],
-                    ["id", "text_key", "key", "n", "prefix", "ranges"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(np.packbits(odd).view(np.int64))), *[pa.array(np.ascontiguousarray(x)) for x in brief.T]],
+                    ["id", "text_key", "key", "n", "prefix", "sketch", *BRIEF])
                 at += rows
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text", "text_key").mapInArrow(sign, f"id {kind}, text_key long, {_SIGNATURE}")
 
 
+def _few(keys: DataFrame) -> DataFrame:
+    """``keys``, written once, and marked to be sent to all executors if they are few."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """``key`` and ``shingles`` of the sets in ``keys`` (key, text_key), from one text each."""
+    """``key`` and ``shingles`` of the sets in ``keys`` (key, id, text_key), each from one document."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,33 +143,42 @@ def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
                     pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))], ["key", "shingles"])
                 at += len(bounds) - 1
 
-    keys = keys.checkpoint()
-    small = keys.count() <= BROADCAST_KEYS
-    texts = docs.join(F.broadcast(keys) if small else keys, "text_key").select("key", "text")
-    return texts.mapInArrow(collect, "key long, shingles array<long>").dropDuplicates(["key"])
+    keys = _few(keys.withColumnsRenamed({"id": "id_", "text_key": "text_key_"}))
+    texts = docs.join(keys, (F.col("text_key") == F.col("text_key_")) & F.col("id").eqNullSafe(F.col("id_"))).select("key", "text")
+    return texts.mapInArrow(collect, "key long, shingles array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """The ``pairs`` (a, b) of set keys whose similarity reaches the threshold; each is compared once."""
-    of = lambda side: sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("ranges").alias(f"r_{side}"))
-    apart = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda acc, x: acc + x)
+def _candidates(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The distinct ``pairs`` (a, b) of set keys that pass the suffix filter."""
+    of = lambda side: sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, x: acc + x)
     near = (100 + like.percent) * apart <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
-    left = pairs.distinct().join(of("a"), "a").join(of("b"), "b").filter(near).select("a", "b").checkpoint()
-    ends = left.select(F.col("a").alias("key")).union(left.select("b")).distinct()
-    full = _shingle_sets(docs, ends.join(sets, "key").select("key", "text_key"), like.words).checkpoint()
+    return pairs.join(of("a"), "a").join(of("b"), "b").filter(near).select("a", "b").checkpoint()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """The ``pairs`` whose similarity reaches the threshold."""
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    full = _shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words).checkpoint()
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
     same = F.size(F.array_intersect("s_a", "s_b"))
-    return left.join(side("a"), "a").join(side("b"), "b").filter(
-        100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(
+        100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b").distinct().checkpoint()
 
 
-def _possible(like: Similarity, a: str, b: str):
+def _possible(like: Similarity, a: str, b: str) -> Column:
     """Length and positional filters for rows that meet on a shingle, at ``pos`` of sets of ``n``."""
     n_a, n_b, p_a, p_b = (F.col(f"{x}.{c}") for c in ("n", "pos") for x in (a, b))
     length = (100 * F.least(n_a, n_b) >= like.percent * F.greatest(n_a, n_b))
     return length & ((100 + like.percent) * F.least(n_a - p_a, n_b - p_b) >= like.percent * (n_a + n_b))
 
 
+def _alike(like: Similarity, a: str, b: str) -> Column:
+    """The suffix filter on the coarser sketches."""
+    apart = reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BRIEF))
+    return (100 + like.percent) * apart <= (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``id``, ``n_shingles``, ``component_id`` and ``n_same``.
 
@@ -166,25 +189,26 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     signed = _signatures(docs, like).checkpoint()
-    sets = signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("text_key", "n", "prefix", "ranges"), "text_key").alias("s")).select("key", "s.*").checkpoint()
+    sets = signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*").checkpoint()
 
     met = sets.select("key", "n", F.posexplode("prefix").alias("pos", "token"))
     shared = met.join(met.groupBy("token").count().filter("count > 1").select("token"), "token").checkpoint()
     first = shared.groupBy("token").agg(F.min(F.struct(F.col("key").bitwiseXOR(F.col("token")).alias("order"), "key", "n", "pos")).alias("p")).select("token", "p.*")
     stars = shared.alias("m").join(first.alias("p"), "token").filter((F.col("m.key") != F.col("p.key")) & _possible(like, "m", "p"))
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    near = _verified(stars.select(*pair("m.key", "p.key")), sets, docs, like).checkpoint()
+    compared = _candidates(stars.select(*pair("m.key", "p.key")).distinct(), sets, like)
+    near = _verified(compared, sets, docs, like)
     joined = connected_components(near)
 
-    rows = shared.join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
+    named = sets.select("key", *BRIEF).join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    rows = shared.join(named, "key")
     main = rows.groupBy("token", "component").count().groupBy("token").agg(
         F.count(F.lit(1)).alias("components"), F.max(F.struct("count", "component")).alias("main")).filter("components > 1").select("token", F.col("main.component").alias("main"))
     rows = rows.join(main, "token").checkpoint()
     across = rows.filter("component <> main").alias("x").join(rows.alias("y"), "token").filter(
-        (F.col("x.component") != F.col("y.component")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.component") == F.col("y.main"))) & _possible(like, "x", "y"))
-    rest = _verified(across.select(*pair("x.key", "y.key")), sets, docs, like)
-    components = connected_components(near.union(rest))
+        (F.col("x.component") != F.col("y.component")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.component") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
+    left = _candidates(across.select(*pair("x.key", "y.key")).distinct().join(compared, ["a", "b"], "left_anti"), sets, like)
+    components = connected_components(near.union(_verified(left, sets, docs, like)))
 
     classes = signed.select("id", "key", "n").join(
         components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()

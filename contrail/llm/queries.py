@@ -81,7 +81,7 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that documents contain, with the place and the similarity of the best window."""
     docs = read(spark, sf_dir, "documents").select("doc_id", "text")
     found = find_passages(docs, read(spark, sf_dir, "benchmark"))
-    return found.select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*")
+    return found.select("doc_id", F.explode_outer("passages").alias("p")).filter("p is not null").select("doc_id", "p.*")
 
 
 def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
