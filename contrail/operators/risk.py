@@ -9,11 +9,10 @@ Only schedule attributes are used, never actual times or delays.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CATEGORICAL = ("AIRLINE_CODE", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE")
@@ -59,11 +58,30 @@ def last_month_split(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
+def _score_column(model: PipelineModel) -> Column:
+    """The fitted probability as a plain expression: the intercept plus a coefficient for each attribute.
+
+    A row's score then needs none of MLlib's own functions, only lookups in small constant tables.
+    """
+    indexer, encoder, _, fitted = model.stages
+    coefficients, at, score = fitted.coefficients.toArray().tolist(), 0, F.lit(fitted.intercept)
+    for column, labels, size in zip(indexer.getInputCols(), indexer.labelsArray, encoder.categorySizes):
+        own = coefficients[at : at + size]
+        at += size
+        other = own[len(labels)] if size > len(labels) else 0.0
+        table = F.create_map(*[F.lit(x) for pair in zip(labels, own) for x in pair]) if labels else None
+        score = score + (F.coalesce(F.try_element_at(table, F.col(column)), F.lit(other)) if labels else F.lit(other))
+    return 1 / (1 + F.exp(-(score + coefficients[at] * F.col("_distance"))))
+
+
 def _fit_and_score(train: DataFrame, score: DataFrame, label_expr, out_col: str, keep: list[str]) -> DataFrame:
-    labelled = schedule_features(train).withColumn("_label", label_expr.cast("double"))
-    model = _pipeline("_label").fit(labelled)
-    scored = model.transform(schedule_features(score))
-    return scored.select(*keep, vector_to_array("_prob")[1].alias(out_col))
+    """Learn from ``train``, or from ``score`` itself if there is no earlier month, and score every row of ``score``."""
+    rows = schedule_features(score)
+    known = train if not train.isEmpty() else score
+    if known.isEmpty():
+        return rows.select(*keep, F.lit(None).cast("double").alias(out_col))
+    labelled = schedule_features(known).withColumn("_label", label_expr.cast("double"))
+    return rows.select(*keep, _score_column(_pipeline("_label").fit(labelled)).alias(out_col))
 
 
 IDENTITY = ["FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE", "CRS_DEP_TIME"]

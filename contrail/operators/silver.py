@@ -22,14 +22,6 @@ from contrail.functions import (
 from contrail.operators.star import with_flight_id
 from contrail.schemas import CAUSE_FIELDS, FLIGHT_FIELDS, FLIGHT_NUMERIC_FIELDS
 
-SILVER_FLIGHT_COLUMNS = (
-    "flight_id", "FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE",
-    "DEST_AIRPORT_CODE", "CRS_DEP_TIME", "DEP_TIME", "CRS_ARR_TIME", "ARR_TIME",
-    "DEP_DELAY", "ARR_DELAY", "DISTANCE", "CANCELLED", "DIVERTED",
-    "DISTANCE_BAND", "DEPARTURE_TIME_BUCKET",
-)
-SILVER_DELAY_COLUMNS = ("flight_id", *CAUSE_FIELDS, "TOTAL_DELAY", "DOMINANT_DELAY_REASON")
-
 
 def silver_base(landing: DataFrame) -> DataFrame:
     """Distinct landed rows (NULL = NULL, NaN = NaN), keyed, then NaN turned into NULL.

@@ -1,7 +1,7 @@
 """Star schema: airline and airport dimensions, flight and delay facts.
 
-``with_flight_id`` keys the landed rows once, at the scan, and both facts are
-projections of that keyed scan, so they always agree on the key.
+``with_flight_id`` keys the landed rows. Keys depend on how a scan is split, so
+tables that must agree on them are derived from keyed rows written once.
 """
 
 from __future__ import annotations
@@ -13,20 +13,14 @@ from contrail.functions import normalize_city
 from contrail.schemas import CAUSE_FIELDS
 
 AIRLINE_DIM_COLUMNS = ("AIRLINE", "AIRLINE_DOT", "AIRLINE_CODE", "DOT_CODE")
-FLIGHT_FACT_COLUMNS = (
-    "flight_id", "FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN_AIRPORT_CODE",
-    "DEST_AIRPORT_CODE", "CRS_DEP_TIME", "DEP_TIME", "CRS_ARR_TIME", "ARR_TIME",
-    "DEP_DELAY", "ARR_DELAY", "DISTANCE", "CANCELLED", "DIVERTED",
-)
 
 
 def with_flight_id(landing: DataFrame, name: str = "flight_id") -> DataFrame:
     """Add a unique long key to every landed row, duplicates included.
 
-    The key is taken directly over the file scan, before any exchange: its
-    value is the scan partition and the row's position inside it, which
-    depend only on the file listing and split size. A retried task therefore
-    reproduces the same keys, and every projection of this frame agrees.
+    The key is the scan partition and the row's position inside it, so a
+    retried task reproduces it. Another number of cores or another split size
+    gives other keys: write the keyed rows before deriving several tables.
     """
     return landing.withColumn(name, F.monotonically_increasing_id())
 
@@ -67,8 +61,8 @@ def delay_fact(keyed: DataFrame) -> DataFrame:
 
 
 def star_tables(landing: DataFrame) -> dict[str, DataFrame]:
-    """The four star tables of a landed flight frame, both facts from one keyed scan."""
-    keyed = with_flight_id(landing)
+    """The four star tables of a landed flight frame, which may carry its ``flight_id`` already."""
+    keyed = landing if "flight_id" in landing.columns else with_flight_id(landing)
     return {
         "airline_dim": airline_dim(landing),
         "airport_dim": airport_dim(landing),

@@ -9,6 +9,7 @@ repair, and then from a checkpoint, never from the table being replaced.
 from __future__ import annotations
 
 import logging
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +64,14 @@ STAR_KEYS = {"airline_dim": "AIRLINE_CODE", "airport_dim": "AIRPORT_CODE", "flig
 def build_star(spark: SparkSession, landing: DataFrame, wh: Warehouse, layout: StarLayout = STAR_LAYOUT) -> DataFrame:
     """Write the four star tables as Parquet; print and return their shapes read back.
 
-    Both facts project one keyed scan (see ``star.with_flight_id``). Each
-    written table is counted once, rows and distinct keys in one aggregation.
+    The landed rows are keyed and written once, and all four tables are
+    derived from what was written, so both facts have the same keys whatever
+    the number of cores. Each written table is counted once, rows and distinct
+    keys in one aggregation.
     """
-    tables = star.star_tables(landing)
+    keyed_path = wh.path("star", f"keyed-{uuid.uuid4().hex}")
+    star.with_flight_id(landing).write.parquet(keyed_path)
+    tables = star.star_tables(spark.read.parquet(keyed_path))
 
     def write(name: str) -> None:
         df = tables[name]

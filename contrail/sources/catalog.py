@@ -1,15 +1,18 @@
 """Layer tables in the catalog: bronze, silver and gold.
 
-Tables are external Parquet tables at known paths under a ``Warehouse`` root,
-so they can be re-registered by any later session and overwritten without the
-managed-table location checks getting in the way.
+Tables are external Parquet tables below known folders of a ``Warehouse`` root,
+so any later session can register them again. Each write makes a new version
+and leaves the files of older ones to those who still read them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.session import Warehouse, checkpoint_dir
+from contrail.session import Warehouse
 
 
 def prepare_layer(spark: SparkSession, wh: Warehouse, layer: str, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -21,42 +24,47 @@ def prepare_layer(spark: SparkSession, wh: Warehouse, layer: str, drop: tuple[st
     return spark.sql(f"SHOW TABLES IN `{db}`")
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/") + "/"
-    bare = target.split("://", 1)[-1].lstrip("/").removeprefix("file:").lstrip("/")
-    for f in df.inputFiles():
-        if f.startswith(target) or bare in f:
-            return True
-    return False
+def _register(spark: SparkSession, table: str, df: DataFrame, path: str) -> None:
+    """Point the catalog table at ``path``; it is made anew only if it has other columns."""
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes != df.dtypes:
+        spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, wh: Warehouse, layer: str, name: str,
                   files: int | None = None) -> DataFrame:
-    """Overwrite a layer table with ``df`` and return the table as read back.
+    """Replace a layer table by ``df`` and return what was written.
 
-    A DataFrame that reads the table it replaces is first checkpointed to the
-    shared checkpoint folder, so the overwrite never deletes its own input.
+    Every version is written to a folder of its own, and the catalog table
+    then moves there. Whoever still reads an older version, ``df`` itself
+    included, keeps its files; old versions can go when no job reads them.
     """
-    path = wh.table_path(layer, name)
+    path = f"{wh.table_path(layer, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     db = wh.database(layer)
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{db}`")
-    if _reads_from(df, path):
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
-    out = df.repartition(files) if files else df
-    out.write.mode("overwrite").parquet(path)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{db}`.`{name}`")
-    return spark.table(f"`{db}`.`{name}`")
+    (df.repartition(files) if files else df).write.parquet(path)
+    written = spark.read.parquet(path)
+    _register(spark, f"`{db}`.`{name}`", written, path)
+    return written
+
+
+def _newest_version(spark: SparkSession, folder: str) -> str:
+    """The latest complete version below a table's folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no complete version of a table in {folder}")
+    return max(f.getPath().getParent().toString() for f in found)
 
 
 def read_layer_table(spark: SparkSession, wh: Warehouse, layer: str, name: str) -> DataFrame:
-    """Catalog scan of a layer table; registers the table from its folder if the session lacks it."""
+    """Catalog scan of a layer table; registers its newest version if the session lacks it."""
     db = wh.database(layer)
-    if not spark.catalog.tableExists(f"`{db}`.`{name}`"):
+    table = f"`{db}`.`{name}`"
+    if not spark.catalog.tableExists(table):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{db}`")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` USING parquet "
-            f"LOCATION '{wh.table_path(layer, name)}'"
-        )
-    return spark.table(f"`{db}`.`{name}`")
+        path = _newest_version(spark, wh.table_path(layer, name))
+        _register(spark, table, spark.read.parquet(path), path)
+    return spark.table(table)
