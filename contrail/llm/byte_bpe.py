@@ -35,11 +35,11 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(other)) for b in range(256)]
 
 
-BYTE_CHARACTERS = byte_characters()
+_TO_CHARACTERS = str.maketrans(dict(enumerate(byte_characters())))
 
 
 def as_characters(data: bytes) -> str:
-    return data.decode("latin-1").translate(dict(enumerate(BYTE_CHARACTERS)))
+    return data.decode("latin-1").translate(_TO_CHARACTERS)
 
 
 def read_ranks(lines: list[bytes]) -> dict[bytes, int]:

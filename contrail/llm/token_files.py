@@ -33,7 +33,7 @@ BLOCK = 1 << 14
 _TRAILER = struct.Struct("<QQQI8s")
 
 #: Letters that have one lower-case form and don't combine, and punctuation without the apostrophe.
-_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!-&(-/:-@\[-`{-~]+"
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -134,7 +134,7 @@ def word_encoder(tokenizer: Tokenizer) -> WordEncoder:
     Words of plain letters and marks, nearly all, go straight to its BPE model in the form that its
     normaliser and splitter give them; all others take the full way.
     """
-    plain, parts = re.compile(f"(?:{_LETTERS}|{_MARKS})+"), re.compile(f"{_LETTERS}|{_MARKS}")
+    plain, parts = re.compile(f"[{_LETTERS}{_MARKS}]+"), re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
     model, known = tokenizer.model, {}
 
     def part(p: str) -> list[int]:
