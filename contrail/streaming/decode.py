@@ -2,8 +2,9 @@
 
 A message value is UTF-8 JSON holding an array of flight objects (a single
 object counts as a one-element array). ``from_json`` with a fixed schema
-matches keys exactly and case-sensitively; a malformed value gives NULL, and a
-field of the wrong JSON type gives NULL for that field only.
+matches keys exactly and case-sensitively. A value that is not one complete
+JSON array or object gives NULL, a field of the wrong JSON type gives NULL for
+that field only, and an element that is no object gives a flight without values.
 """
 
 from __future__ import annotations
@@ -18,10 +19,36 @@ from contrail.schemas import FLIGHT_FIELDS, FLIGHT_NUMERIC_FIELDS, FLIGHT_SCHEMA
 FLIGHTS_TYPE = T.ArrayType(FLIGHT_SCHEMA, True)
 
 
+_BLANKS = " \t\r\n"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
+def _without_misfits(value: Column, schema: T.StructType) -> Column:
+    """Rename keys whose value has the wrong JSON type, which the parser would convert, so that they match no field."""
+    text = "|".join(f.name for f in schema if f.dataType == T.StringType())
+    other = "|".join(f.name for f in schema if f.dataType != T.StringType())
+    return F.regexp_replace(value, rf'"(?:{text})"(?=\s*+:\s*+[^"\s])|"(?:{other})"(?=\s*+:\s*+")', '"-"')
+
+
 def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SCHEMA) -> Column:
-    """The array of flight structs in a message value; NULL when the value is not JSON of that shape."""
-    value = F.col("value") if value is None else value
-    return F.from_json(value.cast("string"), T.ArrayType(schema, True), {"mode": "PERMISSIVE"})
+    """The array of flight structs in a message value; NULL when the value is not JSON of that shape.
+
+    The parser ignores what follows a complete value. So the value is parsed as the first of two elements
+    of an outer array, which fails, or has other elements, if anything follows it.
+    """
+    text = F.btrim((F.col("value") if value is None else value).cast("string"), F.lit(_BLANKS))
+    single = text.startswith("{")
+    framed = F.concat(F.when(single, "[[").otherwise("["), _without_misfits(text, schema), F.when(single, "],[]]").otherwise(",[]]"))
+
+    def only(outer: Column) -> Column:
+        whole = (F.size(outer) == 2) & (F.size(F.get(outer, F.lit(1))) == 0) & (~single | (F.size(F.get(outer, F.lit(0))) == 1))
+        return F.when(whole, F.get(outer, F.lit(0)))
+
+    flights = only(F.from_json(framed, T.ArrayType(T.ArrayType(schema, True), True), _STRICT))
+    # An element that is no object fails the whole array; only then is each element parsed by itself.
+    elements = only(F.from_json(framed, "array<array<string>>", _STRICT))
+    each = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, schema, _STRICT)))
+    return F.when(single | text.startswith("["), F.coalesce(flights, each))
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:

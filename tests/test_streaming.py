@@ -37,6 +37,33 @@ def test_decoding_rules(spark):
     assert reasons == {2: "EMPTY", 3: "MALFORMED", 4: "MALFORMED", 5: "NULL_VALUE"}
 
 
+def test_only_complete_json_of_the_right_types_counts(spark):
+    # Made-up message values, each with one fault or oddity, and the (FL_DATE, DEP_DELAY) of the flights it holds.
+    cases = {
+        '[{"FL_DATE":"a"}] junk': [],
+        '[{"FL_DATE":"a"}][{"FL_DATE":"b"}]': [],
+        '[{"FL_DATE":"a"}],[{"FL_DATE":"b"}]': [],
+        '{"FL_DATE":"a"},{"FL_DATE":"b"}': [],
+        '{"FL_DATE":"a"} {"FL_DATE":"b"}': [],
+        "[{'FL_DATE':'a'}]": [],
+        '"text"': [],
+        "5": [],
+        "  ": [],
+        ' \n[ {"FL_DATE" : "a" , "DEP_DELAY" : 1} ]\n': [("a", 1.0)],
+        '[{"FL_DATE":5,"DEP_DELAY":2}]': [(None, 2.0)],
+        '[{"FL_DATE":{"x":[1]},"DEP_DELAY":2}]': [(None, 2.0)],
+        '[{"FL_DATE":true,"DEP_DELAY":false}]': [(None, None)],
+        '[{"FL_DATE":"Infinity","DEP_DELAY":"Infinity"}]': [("Infinity", None)],
+        '[{"FL_DATE":"a","DEP_DELAY":1},5,"x",[2],null]': [("a", 1.0)] + 4 * [(None, None)],
+        r'[{"FL_DATE":"say \"DEP_DELAY\":\"1\"","DEP_DELAY":3}]': [('say "DEP_DELAY":"1"', 3.0)],
+    }
+    flights = decode.flatten_messages(decode.decode_messages(messages_of(spark, list(cases))), keep=("offset",), with_position=True)
+    got = {i: [] for i in range(len(cases))}
+    for r in flights.orderBy("offset", "position").collect():
+        got[r["offset"]].append((r["FL_DATE"], r["DEP_DELAY"]))
+    assert dict(zip(cases, got.values())) == cases
+
+
 def _stream_ingest(spark, data_dir, root):
     source = ingest.TopicSource(data_dir, "parquet", {"pathGlobFilter": "flight_messages.parquet"})
     q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, source)), f"{root}/d", f"{root}/c")
