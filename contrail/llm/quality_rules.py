@@ -118,8 +118,9 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), text
     failed = (m("n_words") < min_words) | (m("n_repeat_words") > max_repeated * m("n_words"))
     gone = F.coalesce(F.aggregate("_removed", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]), F.lit(0).cast("bigint"))
     keys = F.coalesce(F.col("_removed.line"), F.array().cast("array<bigint>"))
-    verdict = F.struct(f"{name}.*", failed.alias("base_failed"), keys.alias("removed"), gone.alias("n_removed_words"),
-                       (~failed & (gone <= limits.depleted * m("n_words"))).alias("kept"))
+    # One comparison over both sides of the join: a filter on it stays above the join, so texts are measured once.
+    spare = F.when(failed, F.lit(-1.0)).otherwise(limits.depleted * m("n_words"))
+    verdict = F.struct(f"{name}.*", failed.alias("base_failed"), keys.alias("removed"), gone.alias("n_removed_words"), (gone <= spare).alias("kept"))
     return joined.withColumn(name, verdict).drop("_key", "_text_key", "_host", "_removed")
 
 
