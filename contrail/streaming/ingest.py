@@ -76,14 +76,17 @@ def resume_stream(flights: DataFrame, path: str, checkpoint: str, trigger: str =
 
 
 def run_to_end(query: StreamingQuery) -> list[dict]:
-    """Wait for an available-now query and return its progress reports as dicts."""
-    query.awaitTermination()
-    reports = []
-    for p in query.recentProgress:
-        if not p:
-            continue
-        reports.append(json.loads(p.json) if hasattr(p, "json") else dict(p))
-    return reports
+    """Wait for an available-now query and return the progress report of every batch as a dict.
+
+    A query keeps only its latest reports, so they are gathered every second while it runs.
+    """
+    reports, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for p in query.recentProgress:
+            report = json.loads(p.json) if hasattr(p, "json") else dict(p)
+            reports[report["batchId"]] = report
+    return [reports[k] for k in sorted(reports)]
 
 
 def ingest_metrics(spark: SparkSession, progress: list[dict]) -> DataFrame:

@@ -87,6 +87,22 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, small_dir):
     assert metrics[-1]["running_flights"] == sum(batch.values())
 
 
+def test_every_batch_is_reported(spark):
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    root = tempfile.mkdtemp(prefix="batches-")
+    messages_of(spark, ['{"DEP_DELAY":1}'] * 18).repartition(18, "offset").write.option("maxRecordsPerFile", 1).parquet(f"{root}/topic")
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, "12")
+    try:
+        source = ingest.TopicSource(f"{root}/topic", options={"maxFilesPerTrigger": "1"})
+        q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, source)), f"{root}/d", f"{root}/c")
+        last = ingest.ingest_metrics(spark, ingest.run_to_end(q)).orderBy(F.desc("batch_id")).first()
+        assert len(q.recentProgress) <= 12
+    finally:
+        spark.conf.set(kept, before)
+    assert (last["running_flights"], last["nonempty_batches"]) == (18, 18)
+
+
 def test_dedup_law(spark, odd_dir):
     msgs = read_messages(spark, table_path(odd_dir, "flight_messages"))
     root = tempfile.mkdtemp(prefix="dedup-")
