@@ -20,17 +20,19 @@ def rotation_delay_runs(assigned: DataFrame, late_from: float = DELAY_RULES.late
 
     ``assigned`` carries ARR_DELAY next to each leg. Late legs whose leg number
     minus their rank among the day's late legs is equal form one run (gaps and
-    islands); the rank is a running count in leg order inside the aircraft
-    day, and both aggregations reuse that partitioning, so there is one shuffle.
+    islands); the rank is a running count in leg order. Legs without an airline
+    code have no aircraft id, so runs follow the aircraft's number within its airline
+    day: no run passes from one of them to another.
     """
-    upto = Window.partitionBy(*AIRCRAFT_DAY).orderBy("FLIGHT_LEG_NUMBER").rowsBetween(
+    aircraft = ("FL_DATE", "AIRLINE_CODE", "AIRCRAFT_NO")
+    upto = Window.partitionBy(*aircraft).orderBy("FLIGHT_LEG_NUMBER").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     late = F.coalesce(F.col("ARR_DELAY") >= F.lit(late_from), F.lit(False))
-    marked = assigned.select(*AIRCRAFT_DAY, "FLIGHT_LEG_NUMBER", late.alias("_late")).withColumn(
+    marked = assigned.select(*AIRCRAFT_DAY, "AIRCRAFT_NO", "FLIGHT_LEG_NUMBER", late.alias("_late")).withColumn(
         "_island",
         F.when(F.col("_late"), F.col("FLIGHT_LEG_NUMBER") - F.sum(F.col("_late").cast("int")).over(upto)),
     )
-    runs = marked.groupBy(*AIRCRAFT_DAY, "_island").agg(
+    runs = marked.groupBy(*aircraft, "AIRCRAFT_ID", "_island").agg(
         F.count(F.lit(1)).alias("_legs"), F.count_if("_late").alias("_late_legs")
     )
     return runs.groupBy(*AIRCRAFT_DAY).agg(

@@ -197,12 +197,12 @@ DUTY_MEASURE_RANGES_SQL = (
 
 ROTATION_DELAY_RUNS_SQL = (
     f"WITH RECURSIVE {SILVER_CTE}, {LEGS_CTE}, {BEST_FIT_CTE}, "
-    "m AS (SELECT FL_DATE, AIRLINE_CODE, AIRCRAFT_ID, FLIGHT_LEG_NUMBER, coalesce(ARR_DELAY >= 15, FALSE) AS late "
+    "m AS (SELECT FL_DATE, AIRLINE_CODE, AIRCRAFT_ID, AIRCRAFT_NO, FLIGHT_LEG_NUMBER, coalesce(ARR_DELAY >= 15, FALSE) AS late "
     "FROM best_fit), "
-    "isl AS (SELECT *, FLIGHT_LEG_NUMBER - row_number() OVER (PARTITION BY FL_DATE, AIRLINE_CODE, AIRCRAFT_ID "
+    "isl AS (SELECT *, FLIGHT_LEG_NUMBER - row_number() OVER (PARTITION BY FL_DATE, AIRLINE_CODE, AIRCRAFT_NO "
     "ORDER BY FLIGHT_LEG_NUMBER) AS island FROM m WHERE late), "
     "runs AS (SELECT FL_DATE, AIRLINE_CODE, AIRCRAFT_ID, max(n) AS longest FROM (SELECT FL_DATE, AIRLINE_CODE, "
-    "AIRCRAFT_ID, island, count(*) AS n FROM isl GROUP BY ALL) GROUP BY ALL), "
+    "AIRCRAFT_ID, AIRCRAFT_NO, island, count(*) AS n FROM isl GROUP BY ALL) GROUP BY ALL), "
     "tot AS (SELECT FL_DATE, AIRLINE_CODE, AIRCRAFT_ID, count(*) AS legs, count(*) FILTER (WHERE late) AS late_legs "
     "FROM m GROUP BY ALL) "
     "SELECT t.FL_DATE, t.AIRLINE_CODE, t.AIRCRAFT_ID, t.legs, t.late_legs, "

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir
+from contrail.sources.files import is_written
 
 NATURAL_KEY = ("FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN", "CRS_DEP_TIME")
 PAYLOAD = ("DEP_DELAY", "ARR_DELAY", "CANCELLED")
@@ -60,12 +61,6 @@ def flight_month(fl_date: Column) -> Column:
     return F.when(fl_date.rlike(r"^[0-9]{4}-[0-9]{2}-"), F.substring(fl_date, 1, 7))
 
 
-def _is_complete(spark: SparkSession, target: str) -> bool:
-    """Whether a write to ``target`` has ever finished."""
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/_SUCCESS")
-    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
-
-
 def _write(merged: DataFrame, target: str) -> None:
     """Replace the months that ``merged`` holds. Rows are dealt out by month, and large months are split by size."""
     (
@@ -88,7 +83,7 @@ def merge_into(spark: SparkSession, target: str, history: DataFrame, updates: Da
     checkpoint_dir(spark)
     month = flight_month(F.col("FL_DATE"))
     landed = history.select(*NATURAL_KEY, *PAYLOAD)
-    if not _is_complete(spark, target):
+    if not is_written(spark, target):
         first = merge_flights(landed, updates).select(*STORED_COLUMNS, month.alias("FL_MONTH"))
         first.hint("rebalance", "FL_MONTH").write.mode("overwrite").partitionBy("FL_MONTH").parquet(target)
     else:

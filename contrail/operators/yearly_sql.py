@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the yearly extract jobs; see ``sql_common``."""
 
-from contrail.operators.sql_common import pct
+from contrail.operators.sql_common import MEASURES_SQL, SILVER_CTE, pct, r2
 from contrail.schemas import YEARLY_FIELDS, YEARLY_MEASURES
 
 _NUM = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -57,3 +57,18 @@ CARRIER_CAUSE_MIX_SQL = (
     "sum(coalesce(SECURITY_DELAY, 0)) AS security_minutes, "
     "sum(coalesce(LATE_AIRCRAFT_DELAY, 0)) AS late_aircraft_minutes FROM typed GROUP BY OP_CARRIER"
 )
+
+_MEASURE_TEXT = ("DEP_DELAY", "ARR_DELAY", "CANCELLED", "DIVERTED")
+ROUTE_YEAR_CHANGE_SQL = (
+    f"WITH {SILVER_CTE}, lines AS (SELECT DISTINCT * FROM yearly_flights), "
+    "old AS (SELECT ORIGIN, DEST, " + ", ".join(
+        f"CASE WHEN regexp_matches({c}, '{_NUM}') THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}" for c in _MEASURE_TEXT)
+    + f" FROM lines), b AS (SELECT ORIGIN, DEST, {MEASURES_SQL} FROM old WHERE ORIGIN IS NOT NULL AND DEST IS NOT NULL "
+    f"GROUP BY ALL), a AS (SELECT ORIGIN_AIRPORT_CODE AS ORIGIN, DEST_AIRPORT_CODE AS DEST, {MEASURES_SQL} FROM silver "
+    "WHERE ORIGIN_AIRPORT_CODE IS NOT NULL AND DEST_AIRPORT_CODE IS NOT NULL GROUP BY 1, 2), "
+    "c AS (SELECT ORIGIN, DEST, coalesce(b.TOTAL_FLIGHTS, 0) AS flights_before, coalesce(a.TOTAL_FLIGHTS, 0) AS flights_after, "
+    "b.DELAY_PERCENTAGE AS delay_pct_before, a.DELAY_PERCENTAGE AS delay_pct_after, "
+    + r2("a.DELAY_PERCENTAGE - b.DELAY_PERCENTAGE") + " AS delay_pct_change FROM b FULL JOIN a USING (ORIGIN, DEST)) "
+    "SELECT *, CASE WHEN flights_before = 0 THEN 'OPENED' WHEN flights_after = 0 THEN 'CLOSED' "
+    "WHEN delay_pct_change > 0 THEN 'WORSE' WHEN delay_pct_change < 0 THEN 'BETTER' ELSE 'SAME' END AS status FROM c"
+)

@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import crew, marts, propagation, quality, reconcile, risk, rotations, star, upsert, yearly
+from contrail.operators import (
+    crew, marts, propagation, quality, reconcile, risk, rotations, route_change, star, upsert, yearly,
+)
 from contrail.plans import layers
 from contrail.plans.inputs import Inputs
 from contrail.sources.catalog import publish_table
-from contrail.streaming import decode, flows, ingest, publish
+from contrail.sources.compaction import compact_landing
+from contrail.sources.files import files_version
+from contrail.streaming import audit, daily, decode, flows, ingest, publish
 
 # ---------------------------------------------------------------- streaming ingest
 
@@ -27,7 +31,8 @@ STREAM_LAYOUT = "v1"
 
 
 def _stream_paths(inp: Inputs, name: str) -> tuple[str, str]:
-    base = ("streams", STREAM_LAYOUT, name)
+    """Folders of a stream over the recorded topic. A topic file that was replaced starts new ones."""
+    base = ("streams", STREAM_LAYOUT, files_version(inp.spark, inp.path("flight_messages")), name)
     return inp.warehouse.path(*base, "data"), inp.warehouse.path(*base, "checkpoint")
 
 
@@ -44,11 +49,12 @@ def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     data, chk = _stream_paths(inp, "landing")
+    metrics_path = f"{data.removesuffix('/data')}/metrics"
     q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp))), data, chk)
     progress = [p for p in ingest.run_to_end(q) if p.get("numInputRows", 0)]
     if progress:
         metrics = ingest.ingest_metrics(spark, progress).withColumn("run_id", F.lit(q.runId).cast("string"))
-        metrics.write.mode("append").parquet(inp.warehouse.path("streams", STREAM_LAYOUT, "landing", "metrics"))
+        metrics.write.mode("append").parquet(metrics_path)
     return spark.read.parquet(data)
 
 
@@ -105,6 +111,27 @@ def stream_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(data)
 
 
+def ingest_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how often streamed flights lack it, hold null or hold the wrong type."""
+    return audit.field_audit(Inputs(spark, data_dir).messages)
+
+
+def daily_refresh_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily airline figures of the landed history, renewed for the days that the topic's flights touch."""
+    inp = Inputs(spark, data_dir)
+    version = files_version(spark, inp.path("flight_landing"), inp.path("flight_messages"))
+    folder = inp.warehouse.path("daily_figures", version)
+    flights = decode.decoded_flights(ingest.read_message_stream(spark, _topic(inp)))
+    ingest.run_to_end(daily.refresh_daily_figures(inp.landing, flights, folder))
+    return daily.read_daily_figures(spark, folder)
+
+
+def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the landed flights into few files per month; rows and files of each."""
+    inp = Inputs(spark, data_dir)
+    return compact_landing(spark, inp.path("flight_landing"), inp.warehouse.path("compacted_landing"))
+
+
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed flights into messages, write them to the outbox folder, return them."""
     inp = Inputs(spark, data_dir)
@@ -528,6 +555,12 @@ def carrier_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.carrier_cause_mix(yearly.yearly_typed(Inputs(spark, data_dir).yearly))
 
 
+def route_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of the yearly extract against those of the landed year."""
+    inp = Inputs(spark, data_dir)
+    return route_change.route_year_change(inp.yearly, inp.flights)
+
+
 # ---------------------------------------------------------------- risk models
 
 

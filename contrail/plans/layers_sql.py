@@ -150,3 +150,10 @@ QUALITY_SCORECARD_SQL = (
     "CAST(business_pass AS INTEGER) + CAST(null_pass AS INTEGER) + CAST(duplicate_pass AS INTEGER)) "
     "AS quality_score FROM v"
 )
+
+# Months of up to a million rows keep one file.
+LANDING_COMPACTION_SQL = (
+    "SELECT CASE WHEN regexp_full_match(FL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN strftime(try_strptime(FL_DATE, '%Y-%m-%d'), '%Y-%m') END AS month, count(*) AS rows, 1 AS files "
+    "FROM flight_landing GROUP BY 1"
+)

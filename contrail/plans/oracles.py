@@ -75,5 +75,9 @@ def oracle_queries() -> dict[str, str]:
         "stream_origin_running_delay": stream_sql.STREAM_ORIGIN_RUNNING_DELAY_SQL,
         "stream_late_flights": stream_sql.STREAM_LATE_FLIGHTS_SQL,
         "stream_hourly_flow": stream_sql.STREAM_HOURLY_FLOW_SQL,
+        "ingest_field_audit": stream_sql.INGEST_FIELD_AUDIT_SQL,
+        "daily_refresh_from_stream": stream_sql.DAILY_REFRESH_FROM_STREAM_SQL,
+        "landing_compaction": layers_sql.LANDING_COMPACTION_SQL,
+        "route_year_change": yearly_sql.ROUTE_YEAR_CHANGE_SQL,
         "stream_resent_dedup": stream_sql.STREAM_RESENT_DEDUP_SQL,
     }

@@ -7,6 +7,7 @@ extra pass over the data and column pruning reaches the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.schemas import (
     FLIGHT_SCHEMA,
@@ -47,3 +48,16 @@ def read_flight_csv(spark: SparkSession, path: str) -> DataFrame:
     it; ``drop_junk_columns`` removes it under either spelling.
     """
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def files_version(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file below ``paths`` is added, removed or replaced; reads no contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    seen = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.lower(F.hex(F.coalesce(seen, F.lit(0))))).first()[0]
+
+
+def is_written(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` has ever finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)

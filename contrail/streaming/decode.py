@@ -30,25 +30,32 @@ def _without_misfits(value: Column, schema: T.StructType) -> Column:
     return F.regexp_replace(value, rf'"(?:{text})"(?=\s*+:\s*+[^"\s])|"(?:{other})"(?=\s*+:\s*+")', '"-"')
 
 
-def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SCHEMA) -> Column:
-    """The array of flight structs in a message value; NULL when the value is not JSON of that shape.
+def parsed_elements(value: Column, kind: str) -> Column:
+    """The elements of a JSON array, or a single JSON object, each read as ``kind``; NULL for any other text.
 
-    The parser ignores what follows a complete value. So the value is parsed as the first of two elements
-    of an outer array, which fails, or has other elements, if anything follows it.
+    An element that is no object is NULL. The parser ignores what follows a
+    complete value. So the value is parsed as the first of two elements of an
+    outer array, which fails, or has other elements, if anything follows it.
     """
-    text = F.btrim((F.col("value") if value is None else value).cast("string"), F.lit(_BLANKS))
+    text = F.btrim(value, F.lit(_BLANKS))
     single = text.startswith("{")
-    framed = F.concat(F.when(single, "[[").otherwise("["), _without_misfits(text, schema), F.when(single, "],[]]").otherwise(",[]]"))
+    framed = F.concat(F.when(single, "[[").otherwise("["), text, F.when(single, "],[]]").otherwise(",[]]"))
 
     def only(outer: Column) -> Column:
         whole = (F.size(outer) == 2) & (F.size(F.get(outer, F.lit(1))) == 0) & (~single | (F.size(F.get(outer, F.lit(0))) == 1))
         return F.when(whole, F.get(outer, F.lit(0)))
 
-    flights = only(F.from_json(framed, T.ArrayType(T.ArrayType(schema, True), True), _STRICT))
+    objects = only(F.from_json(framed, f"array<array<{kind}>>", _STRICT))
     # An element that is no object fails the whole array; only then is each element parsed by itself.
     elements = only(F.from_json(framed, "array<array<string>>", _STRICT))
-    each = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, schema, _STRICT)))
-    return F.when(single | text.startswith("["), F.coalesce(flights, each))
+    each = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, kind, _STRICT)))
+    return F.when(single | text.startswith("["), F.coalesce(objects, each))
+
+
+def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SCHEMA) -> Column:
+    """The array of flight structs in a message value; NULL when the value is not JSON of that shape."""
+    text = (F.col("value") if value is None else value).cast("string")
+    return parsed_elements(_without_misfits(text, schema), schema.simpleString())
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:

@@ -4,6 +4,7 @@ JSON text is checked after writing bare ``NaN`` numbers as ``null``, which
 the Spark reader accepts as a number and the jobs turn into NULL anyway.
 """
 
+from contrail.operators.sql_common import MEASURES_SQL, SILVER_CTE
 from contrail.schemas import FLIGHT_FIELDS
 
 _TEXT = "regexp_replace(decode(value), ':\\s*NaN', ': null', 'g')"
@@ -95,3 +96,25 @@ STREAM_RESENT_DEDUP_SQL = (
     "QUALIFY row_number() OVER (PARTITION BY value ORDER BY timestamp, partition, \"offset\") = 1) "
     f"SELECT {', '.join('f.' + c for c in _DEDUP_COLS)} FROM flights f JOIN firsts USING (partition, \"offset\")"
 )
+
+_KINDS = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_LANDING_FIELDS = "(SELECT unnest([" + ", ".join(f"'{f}'" for f in FLIGHT_FIELDS) + "]) AS field)"
+_IS_TEXT = "field IN (" + ", ".join(f"'{f}'" for f in _TEXT_FIELDS) + ")"
+
+INGEST_FIELD_AUDIT_SQL = (
+    f"WITH {DECODED_CTE}, objects AS (SELECT row_number() OVER () AS id, e FROM elems WHERE json_type(e) = 'OBJECT'), "
+    "held AS (SELECT DISTINCT id, field, json_type(e, '$.\"' || field || '\"') AS kind "
+    "FROM (SELECT id, e, unnest(json_keys(e)) AS field FROM objects)), "
+    f"fields AS (SELECT field, TRUE AS expected FROM {_LANDING_FIELDS} UNION SELECT field, "
+    f"field IN (SELECT field FROM {_LANDING_FIELDS}) FROM held) "
+    "SELECT field, expected, count(id) AS present, (SELECT count(*) FROM objects) - count(id) AS missing, "
+    "count(*) FILTER (WHERE kind = 'NULL') AS null_values, count(*) FILTER (WHERE expected AND kind <> 'NULL' AND "
+    f"CASE WHEN {_IS_TEXT} THEN kind <> 'VARCHAR' ELSE kind NOT IN {_KINDS} END) AS wrong_type "
+    "FROM fields LEFT JOIN held USING (field) GROUP BY ALL"
+)
+
+DAILY_REFRESH_FROM_STREAM_SQL = (
+    f"WITH {DECODED_CTE}, all_flights AS (SELECT * FROM flight_landing UNION ALL BY NAME SELECT "
+    f"{', '.join(FLIGHT_FIELDS)} FROM flights), {SILVER_CTE.replace('FROM flight_landing', 'FROM all_flights')} "
+    f"SELECT FL_DATE, AIRLINE_CODE, {MEASURES_SQL} FROM silver GROUP BY FL_DATE, AIRLINE_CODE"
+)
