@@ -321,23 +321,6 @@ def _stream_assign(batches, policy: str, cap: float, turnaround: float):
         yield out
 
 
-def _whole_groups(batches, handle):
-    """Feed ``handle`` batches that end on group boundaries, carrying a split group forward."""
-    carry = None
-    for pdf in batches:
-        if carry is not None and len(carry):
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if len(pdf) == 0:
-            continue
-        starts = np.flatnonzero(_group_starts(pdf))
-        last = int(starts[-1])
-        done, carry = pdf.iloc[:last], pdf.iloc[last:].reset_index(drop=True)
-        if len(done):
-            yield handle(done.reset_index(drop=True))
-    if carry is not None and len(carry):
-        yield handle(carry)
-
-
 def _grouped_in_order(legs: DataFrame) -> DataFrame:
     """Legs hash-partitioned by airline day and sorted by group, then assignment order.
 
@@ -391,27 +374,42 @@ def assign_aircraft(legs: DataFrame, policy: str = BEST_FIT, rules: RotationRule
     )
 
 
-def _fleet_summary(pdf: pd.DataFrame, cap: float, turnaround: float, block: int) -> pd.DataFrame:
-    first = _assign_sorted(pdf, FIRST_FIT, cap, turnaround)[0]["AIRCRAFT_NO"].to_numpy()
-    best = _assign_sorted(pdf, BEST_FIT, cap, turnaround)[0]["AIRCRAFT_NO"].to_numpy()
-    gid = np.cumsum(_group_starts(pdf)) - 1
-    heads = pdf.loc[_group_starts(pdf), list(GROUP_KEYS)].reset_index(drop=True)
-    groups = len(heads)
-    flights = np.bincount(gid, minlength=groups)
-    first_n = np.zeros(groups, dtype=np.int64)
-    best_n = np.zeros(groups, dtype=np.int64)
-    np.maximum.at(first_n, gid, first)
-    np.maximum.at(best_n, gid, best)
-    known = heads["AIRLINE_CODE"].notna().to_numpy()
-    return pd.DataFrame(
-        {
-            "FL_DATE": heads["FL_DATE"], "AIRLINE_CODE": heads["AIRLINE_CODE"],
-            "flights": flights.astype("int64"),
-            "fixed_block_aircraft": np.where(known, -(-flights // block), 0).astype("int64"),
-            "first_fit_aircraft": np.where(known, first_n, 0).astype("int64"),
-            "best_fit_aircraft": np.where(known, best_n, 0).astype("int64"),
-        }
-    )
+def _count_fleets(batches, cap: float, turnaround: float, block: int):
+    """One row per airline day of a group-sorted partition: flights, and aircraft under each policy.
+
+    A day cut by a batch boundary continues with its two fleets, so memory holds
+    one batch and these fleets, however many legs the day has.
+    """
+    columns = [*GROUP_KEYS, "flights", "fixed_block_aircraft", "first_fit_aircraft", "best_fit_aircraft"]
+    tail, day, flights, fleets = None, None, 0, {}
+
+    def row() -> tuple:
+        # Legs without an airline code have no aircraft ids to count.
+        known = not pd.isna(day[GROUP_KEYS.index("AIRLINE_CODE")])
+        return (*day, flights, *(n * known for n in (-(-flights // block), *(len(fleets[p].load) for p in (FIRST_FIT, BEST_FIT)))))
+
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        starts = _group_starts(pdf)
+        starts[0] = not _continues(tail, pdf)
+        dep, arr = _numeric(pdf, "CRS_DEP_MINUTES"), _numeric(pdf, "CRS_ARR_MINUTES")
+        loads = {policy: _numeric(pdf, POLICY_LOAD[policy]) for policy in (FIRST_FIT, BEST_FIT)}
+        bounds, done, same = [0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(pdf)], [], np.zeros(len(pdf), dtype=bool)
+        for i, j in zip(bounds, bounds[1:]):
+            if starts[i]:
+                if day is not None:
+                    done.append(row())
+                day, flights, fleets = tuple(pdf[k].iloc[i] for k in GROUP_KEYS), 0, {}
+            flights += j - i
+            for policy, load in loads.items():
+                fleets[policy] = _assignment_kernel(
+                    dep[i:j], arr[i:j], load[i:j], same[i:j], policy, cap, turnaround, fleets.get(policy))[-1]
+        tail = pdf.iloc[-1:][list(GROUP_KEYS)].reset_index(drop=True)
+        if done:
+            yield pd.DataFrame(done, columns=columns)
+    if day is not None:
+        yield pd.DataFrame([row()], columns=columns)
 
 
 def fleet_sizes(legs: DataFrame, rules: RotationRules = ROTATION_RULES) -> DataFrame:
@@ -436,6 +434,6 @@ def fleet_sizes(legs: DataFrame, rules: RotationRules = ROTATION_RULES) -> DataF
     )
 
     def run(batches):
-        yield from _whole_groups(batches, lambda pdf: _fleet_summary(pdf, cap, turnaround, block))
+        yield from _count_fleets(batches, cap, turnaround, block)
 
     return _grouped_in_order(narrow).mapInPandas(run, out_schema)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import crew, rotations, silver
 from contrail.session import Warehouse, checkpoint_dir
+from contrail.sources.catalog import store_once
 from contrail.sources.files import (
+    files_version,
     read_landing,
     read_messages,
     read_producer_sends,
@@ -32,7 +34,7 @@ class Inputs:
         self.warehouse = Warehouse.for_dataset(spark, data_dir)
         if landing is not None:
             # A narrowed scan (for example filtered at the source) replaces the landed table.
-            self.__dict__["landing"] = landing
+            self.__dict__.update(landing=landing, base=silver.silver_base(landing))
 
     def path(self, name: str) -> str:
         return table_path(self.data_dir, name)
@@ -55,7 +57,12 @@ class Inputs:
 
     @cached_property
     def base(self) -> DataFrame:
-        return silver.silver_base(self.landing)
+        """Distinct landed rows with their keys, stored once for each state of the landed files.
+
+        Reports then read only the columns they need and agree on the keys.
+        """
+        version = files_version(self.spark, self.path("flight_landing"))
+        return store_once(silver.silver_base(self.landing), self.warehouse.path("silver_base", version))
 
     @cached_property
     def flights(self) -> DataFrame:

@@ -229,20 +229,20 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    layers.build_silver(spark, inp.landing, inp.warehouse)
+    layers.build_silver(spark, inp.landing, inp.warehouse, inp.base)
     return layers.build_gold(spark, inp.warehouse, inp.landing)
 
 
 def gold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    layers.build_silver(spark, inp.landing, inp.warehouse)
+    layers.build_silver(spark, inp.landing, inp.warehouse, inp.base)
     layers.build_gold(spark, inp.warehouse, inp.landing)
     return layers.validate_gold(spark, inp.warehouse)
 
 
 def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    layers.build_silver(spark, inp.landing, inp.warehouse)
+    layers.build_silver(spark, inp.landing, inp.warehouse, inp.base)
     layers.build_gold(spark, inp.warehouse, inp.landing)
     wh = inp.warehouse
     health = layers.gold_health(spark, wh)
@@ -269,7 +269,7 @@ def layer_export(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = inp.warehouse
     layers.build_star(spark, inp.landing, wh)
     layers.load_bronze(spark, wh)
-    layers.build_silver(spark, inp.landing, wh)
+    layers.build_silver(spark, inp.landing, wh, inp.base)
     layers.build_gold(spark, wh, inp.landing)
     return layers.export_layers(spark, wh)
 
@@ -281,7 +281,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     stream_flight_ingest(spark, data_dir)
     layers.build_star(spark, inp.landing, wh)
     layers.load_bronze(spark, wh)
-    layers.build_silver(spark, inp.landing, wh)
+    layers.build_silver(spark, inp.landing, wh, inp.base)
     layers.build_gold(spark, wh, inp.landing)
     layers.validate_gold(spark, wh)
     return layers.export_layers(spark, wh)

@@ -118,15 +118,15 @@ def load_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return out
 
 
-def build_silver(spark: SparkSession, landing: DataFrame, wh: Warehouse) -> dict[str, DataFrame]:
-    """Write the silver dimensions, flights and delays; the facts share one deduplicated base.
+def build_silver(spark: SparkSession, landing: DataFrame, wh: Warehouse, base: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the silver dimensions, flights and delays; both facts are projections of one ``base``.
 
-    The base is checkpointed so the flight and delay tables are projections of
-    one materialisation.
+    Pass the stored distinct rows of ``landing`` as ``base``; without it they are computed and checkpointed.
     """
     prepare_layer(spark, wh, "silver")
     checkpoint_dir(spark)
-    base = silver_base(landing).checkpoint(eager=True)
+    if base is None:
+        base = silver_base(landing).checkpoint(eager=True)
     frames = {
         "airline_dim": star.airline_dim(landing),
         "airport_dim": star.airport_dim(landing),

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.session import Warehouse
+from contrail.sources.files import marked_folders
 
 
 def prepare_layer(spark: SparkSession, wh: Warehouse, layer: str, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -52,11 +53,22 @@ def publish_table(spark: SparkSession, df: DataFrame, wh: Warehouse, layer: str,
 
 def _newest_version(spark: SparkSession, folder: str) -> str:
     """The latest complete version below a table's folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    found = marked_folders(spark, f"{folder}/*/_SUCCESS")
     if not found:
         raise FileNotFoundError(f"no complete version of a table in {folder}")
-    return max(f.getPath().getParent().toString() for f in found)
+    return max(found)
+
+
+def store_once(df: DataFrame, folder: str) -> DataFrame:
+    """Read the table stored below ``folder``; ``df`` is written there first if no write has finished yet.
+
+    Jobs that come at the same time write to folders of their own, and all
+    read the one that was finished first.
+    """
+    spark, mark = df.sparkSession, f"{folder}/*/_SUCCESS"
+    if not marked_folders(spark, mark):
+        df.write.parquet(f"{folder}/{uuid.uuid4().hex}")
+    return spark.read.parquet(marked_folders(spark, mark)[0])
 
 
 def read_layer_table(spark: SparkSession, wh: Warehouse, layer: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.functions import parse_flight_date
 from contrail.schemas import FLIGHT_SCHEMA
-from contrail.sources.files import files_version, read_landing
+from contrail.sources.files import files_version, marked_folders, read_landing
 
 ROWS_PER_FILE = 1_000_000
 # An empty file, written last, that marks a folder whose rows were compared with their source.
@@ -19,10 +19,7 @@ VERIFIED = "_VERIFIED"
 
 def _verified(spark: SparkSession, folder: str, version: str = "*") -> str | None:
     """The folder that was verified last, or None."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{version}/{VERIFIED}")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    newest = max(found or [], key=lambda f: f.getModificationTime(), default=None)
-    return newest and newest.getPath().getParent().toString()
+    return next(reversed(marked_folders(spark, f"{folder}/{version}/{VERIFIED}")), None)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

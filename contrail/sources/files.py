@@ -61,3 +61,10 @@ def is_written(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` has ever finished."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/_SUCCESS")
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
+def marked_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders whose mark file matches ``pattern``, in the order in which they were marked."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return [path for _, path in sorted((f.getModificationTime(), f.getPath().getParent().toString()) for f in found)]
