@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
+from contrail.llm.stored import stored
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
@@ -188,11 +189,11 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    signed = _signatures(docs, like).checkpoint()
-    sets = signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*").checkpoint()
+    signed = stored(_signatures(docs, like))
+    sets = stored(signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*"))
 
     met = sets.select("key", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = met.join(met.groupBy("token").count().filter("count > 1").select("token"), "token").checkpoint()
+    shared = stored(met.join(met.groupBy("token").count().filter("count > 1").select("token"), "token"))
     first = shared.groupBy("token").agg(F.min(F.struct(F.col("key").bitwiseXOR(F.col("token")).alias("order"), "key", "n", "pos")).alias("p")).select("token", "p.*")
     stars = shared.alias("m").join(first.alias("p"), "token").filter((F.col("m.key") != F.col("p.key")) & _possible(like, "m", "p"))
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
@@ -204,7 +205,7 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     rows = shared.join(named, "key")
     main = rows.groupBy("token", "component").count().groupBy("token").agg(
         F.count(F.lit(1)).alias("components"), F.max(F.struct("count", "component")).alias("main")).filter("components > 1").select("token", F.col("main.component").alias("main"))
-    rows = rows.join(main, "token").checkpoint()
+    rows = stored(rows.join(main, "token"))
     across = rows.filter("component <> main").alias("x").join(rows.alias("y"), "token").filter(
         (F.col("x.component") != F.col("y.component")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.component") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
     left = _candidates(across.select(*pair("x.key", "y.key")).distinct().join(compared, ["a", "b"], "left_anti"), sets, like)
