@@ -60,7 +60,8 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(letters)) - np.repeat(first, lengths)
     times = _PLACE[place & (len(_PLACE) - 1)]
     if lengths.max() > len(_PLACE):
-        times = mix(times + (place >> 12).astype(np.uint64)) | np.uint64(1)
+        far = np.flatnonzero(place >= len(_PLACE))
+        times[far] = mix(times[far] + (place[far] >> 12).astype(np.uint64)) | np.uint64(1)
     sums = np.add.reduceat(_BYTE[data[letters]] * times, first)
     return mix(sums + lengths.astype(np.uint64)), np.searchsorted(starts, bounds)
 

@@ -100,6 +100,12 @@ def test_hashes_tell_words_and_texts_apart():
     assert (again[0] == hashes).all() and (again[1] == bounds).all()
 
 
+def test_a_long_word_leaves_the_hashes_of_others_alone():
+    texts = ["some plain words", "y" * 4096]
+    alone, beside = word_hashes(pa.array(texts))[0], word_hashes(pa.array([*texts, "x" * 5000]))[0]
+    assert beside[:-1].tolist() == alone.tolist()
+
+
 def test_block_index_finds_all_within_radius():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**64, 500, np.uint64)
