@@ -77,15 +77,18 @@ def text_measures(text: Column) -> Column:
         lines.cast("bigint").alias("n_dup_lines"), c["repeated"].cast("bigint").alias("n_repeat_words")))
 
 
-def _line_key(line: Column, host: Column) -> Column:
-    return F.xxhash64(F.coalesce(host, F.lit("")), host.isNull(), F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACES))), _GAP, " "))
+def _normal(line: Column) -> Column:
+    return F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACES))), _GAP, " ")
+
+
+def _line_key(normal: Column, host: Column) -> Column:
+    return F.xxhash64(F.coalesce(host, F.lit("")), host.isNull(), normal)
 
 
 def _line_rows(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """A row for each distinct line with a word of each document: document key, line key, words and signature."""
-    lines = F.array_distinct(F.transform(
-        F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(_WORD)),
-        lambda x: F.struct(_line_key(x, F.col(host)).alias("line"), (F.length(F.regexp_replace(F.btrim(x, F.lit(SPACES)), r"[^\x20\x09-\x0D]+", "")) + 1).alias("n"))))
+    """A row for each distinct normalised line with a word of each document: document key, line key, words and signature."""
+    normal = F.array_distinct(F.transform(F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(_WORD)), _normal))
+    lines = F.transform(normal, lambda x: F.struct(_line_key(x, F.col(host)).alias("line"), (F.length(x) - F.length(_without(x, " ")) + 1).alias("n")))
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(host).alias("host"), lines.alias("lines"))
     return keyed.select("text_key", "host", F.array_min("lines.line").alias("signature"), F.explode("lines").alias("l")).select("text_key", "host", "signature", "l.line", "l.n")
 
@@ -126,5 +129,5 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), text
 
 def cleaned(text: Column, removed: Column, host: Column) -> Column:
     """``text`` without the lines whose keys are in ``removed``."""
-    kept = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains(removed, _line_key(x, host)))
+    kept = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains(removed, _line_key(_normal(x), host)))
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(text)
