@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.stored import stored
+from contrail.llm.stored import few, stored
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
@@ -42,8 +42,6 @@ SKETCH_BITS = 2048
 #: A coarser sketch, small enough to travel with every shingle: the parity of every 256th range together.
 BRIEF = ("b0", "b1", "b2", "b3")
 _BUCKET_BITS = 20
-#: Up to so many keys, a few numbers each, are sent to all executors to pick rows; more are joined by shuffling.
-BROADCAST_KEYS = 500_000
 
 
 @dataclass(frozen=True)
@@ -127,12 +125,6 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("id", "text", "text_key").mapInArrow(sign, f"id {kind}, text_key long, {_SIGNATURE}")
 
 
-def _few(keys: DataFrame) -> DataFrame:
-    """``keys``, written once, and marked to be sent to all executors if they are few."""
-    keys = keys.checkpoint()
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-
-
 def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     """``key`` and ``shingles`` of the sets in ``keys`` (key, id, text_key), each from one document."""
 
@@ -144,7 +136,7 @@ def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
                     pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))], ["key", "shingles"])
                 at += len(bounds) - 1
 
-    keys = _few(keys.withColumnsRenamed({"id": "id_", "text_key": "text_key_"}))
+    keys = few(keys.withColumnsRenamed({"id": "id_", "text_key": "text_key_"}))
     texts = docs.join(keys, (F.col("text_key") == F.col("text_key_")) & F.col("id").eqNullSafe(F.col("id_"))).select("key", "text")
     return texts.mapInArrow(collect, "key long, shingles array<long>")
 

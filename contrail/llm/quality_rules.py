@@ -6,9 +6,11 @@ hold a line are counted. A line above the limit is boilerplate and is removed;
 a document that loses most of its words that way is depleted and is rejected.
 
 Copies of one document repeat all of its lines without any of them being
-boilerplate. So documents also count by a signature, the smallest of their line
-hashes, which copies share: a line is boilerplate only when most of the
-documents that hold it differ in signature.
+boilerplate. So the documents that hold a line count once for each group of
+near copies. Pages that share little but a long notice are no copies, so texts
+are compared without the longest of their frequent lines. The comparison uses
+the smallest hashes of three-word windows, and only texts with a frequent line
+take part.
 
 All row work is done with DataFrame functions. Lines are counted before they
 are shuffled by key, so a line that every document holds is one row a task.
@@ -23,12 +25,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.components import connected_components
 from contrail.llm.spans import let
+from contrail.llm.stored import few
 from contrail.session import checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
 _GAP = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]"
+#: Hashes kept of each text, those of them by which texts meet, and the least share that near copies have in common.
+SKETCH, MEETINGS, COPY = 64, 8, 0.7
 
 
 @dataclass(frozen=True)
@@ -86,11 +92,35 @@ def _line_key(normal: Column, host: Column) -> Column:
 
 
 def _line_rows(docs: DataFrame, text: str, host: str) -> DataFrame:
-    """A row for each distinct normalised line with a word of each document: document key, line key, words and signature."""
+    """A row for each distinct normalised line with a word of each document: document key, host, line key and words."""
     normal = F.array_distinct(F.transform(F.filter(F.split(F.col(text), "\n", -1), lambda x: x.rlike(_WORD)), _normal))
     lines = F.transform(normal, lambda x: F.struct(_line_key(x, F.col(host)).alias("line"), (F.length(x) - F.length(_without(x, " ")) + 1).alias("n")))
     keyed = docs.select(F.xxhash64(text).alias("text_key"), F.col(host).alias("host"), lines.alias("lines"))
-    return keyed.select("text_key", "host", F.array_min("lines.line").alias("signature"), F.explode("lines").alias("l")).select("text_key", "host", "signature", "l.line", "l.n")
+    return keyed.select("text_key", "host", F.explode("lines").alias("l")).select("text_key", "host", "l.line", "l.n")
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the three-word windows of a text; a shorter text is one window."""
+    windows = lambda w: F.when(F.size(w) < 3, F.array(F.xxhash64(F.array_join(w, " ")))).otherwise(
+        F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))))
+    return F.slice(F.array_sort(F.array_distinct(let(words(F.lower(text)), windows))), 1, SKETCH)
+
+
+def _copies(docs: DataFrame, held: DataFrame, text: str, host: str) -> DataFrame:
+    """``node`` and ``component`` for the documents in ``held`` that have near copies there.
+
+    Documents that share one of their smallest hashes are compared with one of them.
+    """
+    longest = held.groupBy("doc", "text_key", "host").agg(F.max(F.struct("n", "line"))["line"].alias("longest"))
+    texts = docs.select(F.col(text).alias("text"), F.col(host).alias("host_"), F.xxhash64(text).alias("key"))
+    joined = texts.join(few(longest), (F.col("key") == F.col("text_key")) & F.col("host_").eqNullSafe(F.col("host")))
+    rest = cleaned(F.col("text"), F.array("longest"), F.col("host"))
+    sketches = joined.groupBy("doc").agg(F.first(_sketch(rest)).alias("sketch")).checkpoint()
+    brief = F.transform("sketch", lambda x: x.bitwiseAND(F.lit(0x7FFF)).cast("smallint"))
+    met = sketches.select("doc", brief.alias("brief"), F.explode(F.slice("sketch", 1, MEETINGS)).alias("token"))
+    first = met.groupBy("token").agg(F.min(F.struct(F.col("doc").bitwiseXOR(F.col("token")).alias("order"), "doc", "brief")).alias("p"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("token", "p")
+    alike = let(F.size(F.array_intersect("brief", "p.brief")), lambda n: n >= COPY * (F.size("brief") + F.size("p.brief") - n))
+    return connected_components(met.join(first, "token").filter(F.col("doc") != F.col("p.doc")).filter(alike).select(F.col("doc").alias("a"), F.col("p.doc").alias("b")))
 
 
 def boilerplate(docs: DataFrame, limits: LineLimits = LineLimits(), text: str = "text", host: str = "source") -> DataFrame:
@@ -100,10 +130,11 @@ def boilerplate(docs: DataFrame, limits: LineLimits = LineLimits(), text: str =
     limit = F.greatest(F.lit(limits.documents), F.ceil(F.col("host_docs") * limits.share))
     hosts = docs.groupBy(F.col(host).alias("host_")).agg(F.count(F.lit(1)).alias("host_docs")).select("host_", limit.alias("limit"))
     counted = rows.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.first("host").alias("host")).filter(F.col("n_docs") > limits.documents)
-    frequent = counted.join(hosts, F.col("host").eqNullSafe(F.col("host_"))).filter("n_docs > limit").select("line", "n_docs", "limit")
-    held = rows.join(frequent, "line").checkpoint()
-    distinct = held.groupBy("line", "signature", "n_docs", "limit").agg(F.lit(1).alias("one")).groupBy("line", "n_docs", "limit").agg(F.count("one").alias("n_signatures"))
-    common = distinct.filter("n_signatures > limit and 2 * n_signatures > n_docs").select("line")
+    frequent = counted.join(hosts, F.col("host").eqNullSafe(F.col("host_"))).filter("n_docs > limit").select("line", "limit")
+    held = rows.join(frequent, "line").distinct().withColumn("doc", F.xxhash64("text_key", F.coalesce("host", F.lit("")), F.col("host").isNull())).checkpoint()
+    copies = _copies(docs, held, text, host)
+    distinct = held.join(copies, F.col("doc") == F.col("node"), "left").select("line", "limit", F.coalesce("component", "doc").alias("group")).distinct()
+    common = distinct.groupBy("line", "limit").agg(F.count(F.lit(1)).alias("n_groups")).filter("n_groups > limit").select("line")
     return held.join(common, "line").groupBy("text_key", "host").agg(F.collect_set(F.struct("line", "n")).alias("removed"))
 
 

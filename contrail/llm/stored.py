@@ -3,9 +3,13 @@
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir
 
+#: Up to so many keys, a few numbers each, are sent to all executors to pick rows; more are joined by shuffling.
+BROADCAST_KEYS = 500_000
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` once and read it back: like a checkpoint, but compressed, and later steps read only their columns."""
@@ -13,3 +17,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def few(keys: DataFrame) -> DataFrame:
+    """``keys``, written once, and marked to be sent to all executors if they are few."""
+    keys = keys.checkpoint()
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
