@@ -5,7 +5,8 @@ items get a 64-bit SimHash of their words. Fingerprints are cut into blocks,
 one more than the bits that may differ, so two fingerprints within that radius
 agree in at least one block; an index for each block finds them all. What the
 index finds is verified by the similarity of five-word shingles, in which a
-shingle weighs less the more items hold it.
+shingle weighs less the more different items of the whole benchmark hold it. A
+shingle that the item lacks weighs as much as the item's own do on average.
 
 A window that shares no shingle with any item has similarity 0, so windows are
 only made where a shingle of an item occurs. The benchmark is read in blocks of
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.stored import stored
 from contrail.llm.text_hashes import shingles, slices, word_hashes
 
 PASSAGES = "array<struct<item_id:bigint,similarity:double,first_word:bigint,last_word:bigint>>"
@@ -67,9 +69,9 @@ class BlockIndex:
 
 
 class Benchmark:
-    """A block of items with their fingerprints, shingles and shingle weights."""
+    """A block of items with their fingerprints and shingles; ``holders`` has the number of items for shingles of several."""
 
-    def __init__(self, ids: list[int], texts: list[str], match: Matching) -> None:
+    def __init__(self, ids: list[int], texts: list[str], holders: dict[int, int], match: Matching) -> None:
         words, bounds = word_hashes(pa.array(texts, pa.string()))
         grams, ends = shingles(words, bounds, match.words)
         self.match, self.ids, self.sizes = match, ids, np.diff(bounds)
@@ -80,8 +82,7 @@ class Benchmark:
         self.known, self.item, self.offset = grams[order], item[order], offset[order]
         self.seen = np.zeros(1 << 22, bool)
         self.seen[(grams & np.uint64(len(self.seen) - 1)).astype(np.int64)] = True
-        values, counts = np.unique(np.concatenate([np.unique(g) for g in self.grams] or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.weight = dict(zip(values.tolist(), (1 / counts).tolist()))
+        self.holders = holders
 
     def marks(self, grams: np.ndarray) -> np.ndarray:
         """Whether each shingle may be one of an item; no other one is missed."""
@@ -91,7 +92,9 @@ class Benchmark:
         """Weighted Jaccard similarity of a window's shingles and an item's, repeats included."""
         count = lambda g: dict(zip(*(x.tolist() for x in np.unique(g, return_counts=True))))
         a, b = count(self.grams[item]), count(grams)
-        total = [(self.weight.get(g, 1.0), a.get(g, 0), b.get(g, 0)) for g in a.keys() | b.keys()]
+        weight = {g: 1 / self.holders.get(g, 1) for g in a}
+        usual = sum(weight[g] * n for g, n in a.items()) / sum(a.values())
+        total = [(weight.get(g, usual), a.get(g, 0), b.get(g, 0)) for g in a.keys() | b.keys()]
         return sum(w * min(x, y) for w, x, y in total) / sum(w * max(x, y) for w, x, y in total)
 
     def windows(self, grams: np.ndarray, n_words: int) -> set[tuple[int, int]]:
@@ -117,6 +120,24 @@ class Benchmark:
         return [(self.ids[i], *hit) for i, hit in sorted(best.items())]
 
 
+def _with_holders(benchmark: DataFrame, match: Matching) -> DataFrame:
+    """The items that have a text, with those of their shingles that several different items hold, and how many do."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slices(batch.column(1)):
+                part = batch.slice(first, last - first)
+                grams, ends = shingles(*word_hashes(part.column(1)), match.words)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(grams.view(np.int64)))], ["item_id", "text", "grams"])
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text").filter("text is not null").mapInArrow(cut, "item_id long, text string, grams array<long>")
+    items = stored(items.withColumn("key", F.xxhash64("grams")))
+    held = items.select("key", F.explode(F.array_distinct("grams")).alias("gram")).distinct()
+    several = held.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    holders = held.join(several, "gram").groupBy("key").agg(F.collect_list(F.struct("gram", "n")).alias("h"))
+    return items.join(holders, "key", "left").select("item_id", "text", F.col("h.gram").alias("grams"), F.col("h.n").alias("holders"))
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, match: Matching = Matching(), text: str = "text", name: str = "passages") -> DataFrame:
     """Add ``name``: an array of (item_id, similarity, first_word, last_word), empty for clean documents.
 
@@ -126,19 +147,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, match: Matching = Match
     replaced.
     """
     found = F.array().cast(PASSAGES)
-    items = benchmark.select("item_id", "text").filter("text is not null").toLocalIterator()
-    while block := [(i["item_id"], i["text"]) for i in islice(items, match.items)]:
-        found = F.concat(found, _search(docs, block, match)(F.coalesce(F.col(text), F.lit(""))))
+    items = _with_holders(benchmark, match).toLocalIterator()
+    while block := list(islice(items, match.items)):
+        holders = {g % 2**64: n for i in block for g, n in zip(i["grams"] or (), i["holders"] or ())}
+        found = F.concat(found, _search(docs, [(i["item_id"], i["text"]) for i in block], holders, match)(F.coalesce(F.col(text), F.lit(""))))
     return docs.withColumn(name, found)
 
 
-def _search(docs: DataFrame, block: list[tuple[int, str]], match: Matching) -> Callable[[Column], Column]:
-    sent = docs.sparkSession.sparkContext.broadcast(block)
+def _search(docs: DataFrame, block: list[tuple[int, str]], holders: dict[int, int], match: Matching) -> Callable[[Column], Column]:
+    sent = docs.sparkSession.sparkContext.broadcast((block, holders))
     fields = ("item_id", "similarity", "first_word", "last_word")
 
     @F.arrow_udf(PASSAGES)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = Benchmark([i for i, _ in sent.value], [t for _, t in sent.value], match)
+        items, holders = sent.value
+        known = Benchmark([i for i, _ in items], [t for _, t in items], holders, match)
         for texts in batches:
             hits: list[list[dict]] = [[] for _ in range(len(texts))]
             for first, last in slices(texts):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.chat_format import render_conversations
 from contrail.llm.components import connected_components
-from contrail.llm.decontaminate import BlockIndex, find_passages
+from contrail.llm.decontaminate import BlockIndex, Matching, find_passages
 from contrail.llm.jaccard_join import Similarity, similar_documents
 from contrail.llm.text_hashes import shingles, word_hashes
 
@@ -143,6 +143,16 @@ def test_passages_equal_brute_force(spark):
     assert find_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark.limit(0)).filter("size(passages) > 0").count() == 0
 
 
+def test_repeated_and_templated_items_are_found_in_any_block(spark):
+    item = [f"r{k}" for k in range(20)]
+    form = lambda i: [f"t{k}" for k in range(12)] + [f"name{i}"] + [f"t{k}" for k in range(13, 24)]
+    items = [(i, " ".join(item)) for i in range(3)] + [(i, " ".join(form(i))) for i in range(10, 20)]
+    docs = spark.createDataFrame([(0, " ".join(["before", *item[:-1], "edited", "after"])), (1, " ".join([*form(12)[:-1], "edited"]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    hits = [sorted(map(tuple, find_passages(docs, benchmark, Matching(items=n)).select("doc_id", F.explode("passages").alias("p")).select("doc_id", "p.*").collect())) for n in (4, 20_000)]
+    assert hits[0] == hits[1] and [h[:2] for h in hits[0]] == [(0, 0), (0, 1), (0, 2), (1, 12)]
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     # Invented chat turns.
     turn = lambda i: (("user", "assistant")[i % 2], f"turn {i}")
