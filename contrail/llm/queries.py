@@ -21,8 +21,10 @@ from contrail.llm.quality_classifier import fit_quality, score_quality
 from contrail.llm.quality_rules import apply_quality_rules
 from contrail.llm.secrets import find_secrets
 from contrail.llm.spans import spans_text
+from contrail.llm.target_sampling import Draw, draw_like
+from contrail.llm.token_counts import count_tokens
 from contrail.llm.token_files import new_folder, read_token_files, write_token_files
-from contrail.session import checkpoint_dir
+from contrail.session import Warehouse, checkpoint_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +107,15 @@ def byte_token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     coded = decode_ids(encode_texts(read(spark, sf_dir, "documents").select("doc_id", "text"), path), path)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size and number of tokens of every document, and whether it exceeds the context; counts stay cached for the folder."""
+    cache = Warehouse.for_dataset(spark, sf_dir).path("token_counts")
+    counted = count_tokens(read(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"), cache)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def benchmark_like_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weight and score of every document for a draw of a tenth that resembles the benchmark, and the ranks of those drawn."""
+    return draw_like(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"), Draw(words=1, least_words=20, percent=10, seed=2024))
