@@ -28,7 +28,8 @@ from contrail.llm.text_hashes import slices
 from contrail.sources.files import marked_folders
 
 CACHED = "digest binary, n_tokens long"
-KEPT_WORDS = 200_000
+#: Counts of words that a task remembers, and texts or words that the library gets in one call: its results take about 1 KB each.
+KEPT_WORDS, AT_ONCE = 200_000, 1_000
 #: Splitters whose pieces never hold white space: by kind, or by the pattern of the pieces that they keep.
 _SPACE_FREE_KINDS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 _SPACE_FREE_PIECES = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -61,7 +62,7 @@ def text_counter(path: str, tokenizer: bytes) -> Callable[[pa.Array], np.ndarray
     library.no_padding()
 
     def lengths(texts: list[str]) -> list[int]:
-        return list(map(len, library.encode_batch_fast(texts, add_special_tokens=False)))
+        return [len(ids) for k in range(0, len(texts), AT_ONCE) for ids in library.encode_batch_fast(texts[k : k + AT_ONCE], add_special_tokens=False)]
 
     if not drops_white_space(tokenizer):
         return lambda texts: np.array(lengths(texts.to_pylist()), np.int64)
