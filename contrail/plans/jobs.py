@@ -22,6 +22,7 @@ from contrail.sources.catalog import publish_table
 from contrail.sources.compaction import compact_landing
 from contrail.sources.files import files_version
 from contrail.streaming import audit, daily, decode, flows, ingest, publish
+from contrail.streaming.batch_log import BatchLog
 
 # ---------------------------------------------------------------- streaming ingest
 
@@ -41,20 +42,23 @@ def _topic(inp: Inputs) -> ingest.TopicSource:
     return ingest.TopicSource(inp.data_dir, "parquet", {"pathGlobFilter": "flight_messages.parquet"})
 
 
+def landing_log(inp: Inputs) -> str:
+    """Folder that records the batches of the landing stream."""
+    return f"{_stream_paths(inp, 'landing')[0].removesuffix('/data')}/batches"
+
+
 def stream_flight_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic's flights as Parquet (available messages, then stop); the landed rows.
 
-    Rows and seconds of every batch this run processed are appended to a
-    metrics table next to the landing folder.
+    Rows and seconds of every batch are recorded next to the landing folder
+    (``landing_log``) as it ends.
     """
     inp = Inputs(spark, data_dir)
     data, chk = _stream_paths(inp, "landing")
-    metrics_path = f"{data.removesuffix('/data')}/metrics"
-    q = ingest.land_stream(ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp))), data, chk)
-    progress = [p for p in ingest.run_to_end(q) if p.get("numInputRows", 0)]
-    if progress:
-        metrics = ingest.ingest_metrics(spark, progress).withColumn("run_id", F.lit(q.runId).cast("string"))
-        metrics.write.mode("append").parquet(metrics_path)
+    name = f"landing_{uuid.uuid4().hex}"
+    flights = ingest.ingest_frame(ingest.read_message_stream(spark, _topic(inp)))
+    with BatchLog(spark, landing_log(inp), name) as log:
+        log.follow(ingest.land_stream(flights, data, chk, name=name)).awaitTermination()
     return spark.read.parquet(data)
 
 

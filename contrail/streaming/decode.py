@@ -9,6 +9,8 @@ that field only, and an element that is no object gives a flight without values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,11 @@ def _without_misfits(value: Column, schema: T.StructType) -> Column:
     return F.regexp_replace(value, rf'"(?:{text})"(?=\s*+:\s*+[^"\s])|"(?:{other})"(?=\s*+:\s*+")', '"-"')
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parsed_elements(value: Column, kind: str) -> Column:
     """The elements of a JSON array, or a single JSON object, each read as ``kind``; NULL for any other text.
 
@@ -37,19 +44,23 @@ def parsed_elements(value: Column, kind: str) -> Column:
     complete value. So the value is parsed as the first of two elements of an
     outer array, which fails, or has other elements, if anything follows it.
     """
-    text = F.btrim(value, F.lit(_BLANKS))
-    single = text.startswith("{")
-    framed = F.concat(F.when(single, "[[").otherwise("["), text, F.when(single, "],[]]").otherwise(",[]]"))
 
-    def only(outer: Column) -> Column:
-        whole = (F.size(outer) == 2) & (F.size(F.get(outer, F.lit(1))) == 0) & (~single | (F.size(F.get(outer, F.lit(0))) == 1))
-        return F.when(whole, F.get(outer, F.lit(0)))
+    def parsed(text: Column, element: str) -> Column:
+        single = text.startswith("{")
+        framed = F.concat(F.when(single, "[[").otherwise("["), text, F.when(single, "],[]]").otherwise(",[]]"))
+
+        def only(outer: Column) -> Column:
+            whole = (F.size(outer) == 2) & (F.size(F.get(outer, F.lit(1))) == 0) & (~single | (F.size(F.get(outer, F.lit(0))) == 1))
+            return F.when(whole, F.get(outer, F.lit(0)))
+
+        return _bound(F.from_json(framed, f"array<array<{element}>>", _STRICT), only)
 
-    objects = only(F.from_json(framed, f"array<array<{kind}>>", _STRICT))
-    # An element that is no object fails the whole array; only then is each element parsed by itself.
-    elements = only(F.from_json(framed, "array<array<string>>", _STRICT))
-    each = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, kind, _STRICT)))
-    return F.when(single | text.startswith("["), F.coalesce(objects, each))
+    def elements(text: Column) -> Column:
+        # An element that is no object fails the whole array; only then is each element parsed by itself.
+        each = F.transform(parsed(text, "string"), lambda e: F.when(e.startswith("{"), F.from_json(e, kind, _STRICT)))
+        return F.when(text.startswith("{") | text.startswith("["), F.coalesce(parsed(text, kind), each))
+
+    return _bound(F.btrim(value, F.lit(_BLANKS)), elements)
 
 
 def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SCHEMA) -> Column:
@@ -59,10 +70,13 @@ def parsed_flights(value: Column | None = None, schema: T.StructType = FLIGHT_SC
 
 
 def decode_messages(messages: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:
-    """Add ``flights`` (array of flight structs) and ``flight_count`` to each message."""
-    return messages.withColumn("flights", parsed_flights(F.col("value"), schema)).withColumn(
-        "flight_count", F.coalesce(F.size("flights"), F.lit(0)).cast("long")
-    )
+    """Add ``flights`` (array of flight structs) and ``flight_count`` to each message.
+
+    The parsed value is exploded from an array of one, as filters on it would
+    otherwise move below the parser and repeat its work.
+    """
+    parsed = messages.select("*", F.explode(F.array(parsed_flights(F.col("value"), schema))).alias("flights"))
+    return parsed.withColumn("flight_count", F.coalesce(F.size("flights"), F.lit(0)).cast("long"))
 
 
 def rejection_reason() -> Column:

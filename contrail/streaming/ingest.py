@@ -58,14 +58,15 @@ def ingest_frame(messages: DataFrame) -> DataFrame:
     return flatten_messages(decoded)
 
 
-def land_stream(flights: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def land_stream(flights: DataFrame, path: str, checkpoint: str, trigger: str | None = None, name: str | None = None) -> StreamingQuery:
     """Append flights to a Parquet landing folder.
 
     ``trigger=None`` processes what is available and stops; a duration such
     as ``"5 seconds"`` keeps running on that schedule and resumes from the
-    checkpointed offsets after a restart.
+    checkpointed offsets after a restart. A ``BatchLog`` finds the query by its ``name``.
     """
     writer = flights.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.queryName(name) if name else writer
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start(path)
 
@@ -89,30 +90,35 @@ def run_to_end(query: StreamingQuery) -> list[dict]:
     return [reports[k] for k in sorted(reports)]
 
 
-def ingest_metrics(spark: SparkSession, progress: list[dict]) -> DataFrame:
-    """Rows and seconds per micro-batch, running flight total and non-empty batch count.
+BATCH_FIELDS = "messages long, flights long, rejected_messages long, seconds double"
 
-    ``progress`` holds one report per batch (a handful of numbers each), so
-    the table is small whatever the volume of data.
-    """
-    rows = []
-    for p in progress:
-        observed = (p.get("observedMetrics") or {}).get("ingest") or {}
-        rows.append(
-            (
-                int(p.get("batchId", 0)),
-                int(p.get("numInputRows", 0)),
-                int(observed.get("flights", 0) or 0),
-                int(observed.get("rejected_messages", 0) or 0),
-                float((p.get("durationMs") or {}).get("triggerExecution", 0)) / 1000.0,
-            )
-        )
-    df = spark.createDataFrame(
-        rows, "batch_id long, messages long, flights long, rejected_messages long, seconds double"
+
+def batch_figures(report: dict) -> tuple[int, int, int, int, float]:
+    """Number of a batch and its BATCH_FIELDS, from its progress report."""
+    observed = (report.get("observedMetrics") or {}).get("ingest") or {}
+    return (
+        int(report.get("batchId", 0)),
+        int(report.get("numInputRows", 0)),
+        int(observed.get("flights", 0) or 0),
+        int(observed.get("rejected_messages", 0) or 0),
+        float((report.get("durationMs") or {}).get("triggerExecution", 0)) / 1000.0,
     )
+
+
+def with_running_totals(batches: DataFrame) -> DataFrame:
+    """Add the flights and the non-empty batches up to each batch; the table has one row for each."""
     upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select(
+    return batches.select(
         "*",
         F.sum("flights").over(upto).alias("running_flights"),
         F.sum((F.col("flights") > 0).cast("long")).over(upto).alias("nonempty_batches"),
     )
+
+
+def ingest_metrics(spark: SparkSession, progress: list[dict]) -> DataFrame:
+    """Rows and seconds per micro-batch, running flight total and non-empty batch count.
+
+    ``progress`` holds one report per batch (a handful of numbers each), so
+    the table is small whatever the volume of data.
+    """
+    return with_running_totals(spark.createDataFrame([batch_figures(p) for p in progress], f"batch_id long, {BATCH_FIELDS}"))

@@ -1,13 +1,16 @@
 """Decoding, streaming ingest, restarts, de-duplication, running views and publishing."""
 
 import tempfile
+import time
 from collections import Counter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.schemas import FLIGHT_FIELDS, MESSAGE_SCHEMA
 from contrail.sources.files import read_landing, read_messages, table_path
 from contrail.streaming import decode, flows, ingest, publish
+from contrail.streaming.batch_log import BatchLog, read_batch_log
 
 
 def messages_of(spark, values):
@@ -165,7 +168,42 @@ def test_ingest_job_records_batch_metrics_once(spark, small_dir):
     landed = jobs.stream_flight_ingest(spark, small_dir).count()
     again = jobs.stream_flight_ingest(spark, small_dir).count()
     assert landed == again
-    wh = Inputs(spark, small_dir).warehouse
-    metrics = spark.read.parquet(wh.path("streams", jobs.STREAM_LAYOUT, "landing", "metrics")).collect()
+    metrics = read_batch_log(spark, jobs.landing_log(Inputs(spark, small_dir))).collect()
     assert sum(r["flights"] for r in metrics) == landed
     assert all(r["messages"] > 0 for r in metrics)
+
+
+def test_timed_stream_is_recorded_while_it_runs(spark):
+    root = tempfile.mkdtemp(prefix="timed-")
+    messages_of(spark, ['[{"DEP_DELAY":1},{"DEP_DELAY":2}]', "no json"] * 6).repartition(4, "offset").write.parquet(f"{root}/topic")
+
+    def land(seen):
+        source = ingest.TopicSource(f"{root}/topic", options={"maxFilesPerTrigger": "1"})
+        flights = ingest.ingest_frame(ingest.read_message_stream(spark, source))
+        with BatchLog(spark, f"{root}/log", "timed") as log:
+            query = log.follow(ingest.land_stream(flights, f"{root}/d", f"{root}/c", "100 milliseconds", name="timed"))
+            deadline = time.monotonic() + 60
+            while not seen() and time.monotonic() < deadline:
+                time.sleep(0.2)
+            assert query.isActive
+            query.stop()
+
+    def logged(messages):
+        try:
+            return read_batch_log(spark, f"{root}/log").agg(F.sum("messages")).first()[0] == messages
+        except AnalysisException:  # the first batch has not ended
+            return False
+
+    land(lambda: logged(12))
+    messages_of(spark, ['{"DEP_DELAY":1}'] * 3).write.mode("append").parquet(f"{root}/topic")
+    land(lambda: logged(15))
+    last = read_batch_log(spark, f"{root}/log").orderBy(F.desc("batch_id")).first()
+    assert last["running_flights"] == 15 == spark.read.parquet(f"{root}/d").count()
+    assert read_batch_log(spark, f"{root}/log").select("run_id").distinct().count() == 2
+
+
+def test_messages_are_parsed_once(spark, small_dir):
+    messages = read_messages(spark, table_path(small_dir, "flight_messages"))
+    for df in (decode.decoded_flights(messages), decode.rejected_messages(messages), decode.ingest_totals(messages), flows.hourly_flow(messages)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert 1 <= plan.count("from_json(") <= 3
