@@ -4,7 +4,7 @@ All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation and push through the optimiser like any other projection.
 """
 
-from contrail.functions.clock import hhmm_to_minutes, occupied_minutes, overnight_arrival
+from contrail.functions.clock import clock_change, hhmm_to_minutes, occupied_minutes, overnight_arrival, within_half_day
 from contrail.functions.crew import (
     duty_breach_hours,
     duty_breach_flag,
@@ -35,11 +35,11 @@ from contrail.functions.numbers import nan_to_null, parse_decimal_text, round2
 from contrail.functions.dates import parse_flight_date, utc_date
 
 __all__ = [
-    "clamp_delay", "delay_severity", "departure_time_bucket", "distance_band",
+    "clamp_delay", "clock_change", "delay_severity", "departure_time_bucket", "distance_band",
     "dominant_delay_reason", "duty_breach_flag", "duty_breach_hours", "duty_minutes",
     "duty_status", "estimated_duty_minutes", "estimated_flight_minutes", "fatigue_level",
     "fatigue_term", "health_index", "hhmm_to_minutes", "minutes_to_hours", "nan_to_null",
     "normalize_city", "occupied_minutes", "overnight_arrival", "parse_decimal_text",
     "parse_flight_date", "recommendation", "reliability_grade", "resource_id", "round2",
-    "total_delay", "utc_date",
+    "total_delay", "utc_date", "within_half_day",
 ]

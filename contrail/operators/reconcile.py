@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.streaming.decode import decode_messages
+from contrail.schemas import FLIGHT_FIELDS
+from contrail.streaming.decode import clean_flight_columns, decode_messages
 
 
 def send_reconciliation(sends: DataFrame, messages: DataFrame) -> DataFrame:
@@ -58,3 +59,15 @@ def run_reconciliation(spark: SparkSession, counts: dict[str, DataFrame]) -> Dat
         .otherwise("CHECK")
     )
     return joined.select("stage_no", "stage", "flights", status.alias("status"))
+
+
+def copies_difference(landed: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Flight records that the two tables hold a different number of times, with both numbers.
+
+    All 32 columns count; NULL equals NULL and NaN, and -0 equals 0. Copies are counted before the shuffle.
+    """
+    one, none = F.lit(1).alias, F.lit(0).alias
+    both = landed.select(*clean_flight_columns(), one("landed"), none("streamed")).unionByName(
+        streamed.select(*clean_flight_columns(), none("landed"), one("streamed")))
+    copies = both.groupBy(*FLIGHT_FIELDS).agg(F.sum("landed").alias("landed_copies"), F.sum("streamed").alias("streamed_copies"))
+    return copies.where("landed_copies <> streamed_copies")

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import (
-    crew, marts, propagation, quality, reconcile, risk, rotations, route_change, star, upsert, yearly,
+    airborne, clock_offsets, crew, delay_sketches, marts, propagation, quality, reconcile, risk, rotations, route_change, silver, star, turns,
+    upsert, yearly,
 )
 from contrail.plans import layers
 from contrail.plans.inputs import Inputs
-from contrail.sources.catalog import publish_table
+from contrail.sources.catalog import publish_table, store_once
 from contrail.sources.compaction import compact_landing
 from contrail.sources.files import files_version
-from contrail.streaming import audit, daily, decode, flows, ingest, publish
+from contrail.streaming import audit, board, daily, decode, flows, gaps, ingest, publish
 from contrail.streaming.batch_log import BatchLog
 
 # ---------------------------------------------------------------- streaming ingest
@@ -115,6 +116,43 @@ def stream_late_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(data)
 
 
+def stream_latest_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest version of each streamed flight, kept on a live board until the flight is closed."""
+    inp = Inputs(spark, data_dir)
+    folder = _stream_paths(inp, "flight_board")[0]
+    ingest.run_to_end(board.keep_board(board.flight_versions(ingest.read_message_stream(spark, _topic(inp))), folder))
+    return board.read_board(spark, folder)
+
+
+def stream_delay_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of late departures per origin, over the flights that de-duplication lands as a stream."""
+    inp = Inputs(spark, data_dir)
+    stream_resent_dedup(spark, data_dir)
+    flights = spark.readStream.schema(flows.BURST_COLUMNS).parquet(_stream_paths(inp, "dedup")[0])
+    data, chk = _stream_paths(inp, "delay_bursts")
+    ingest.run_to_end(flows.snapshot_stream(flows.delay_bursts(flights), data, chk))
+    return spark.read.parquet(data)
+
+
+def stream_send_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends whose message hasn't reached the topic within ten minutes, found while both logs stream in.
+
+    The recorded logs are complete, so both are ended once they are read, and the last sends are judged too.
+    """
+    inp = Inputs(spark, data_dir)
+    version = files_version(spark, inp.path("flight_messages"), inp.path("producer_sends"))
+    folder = inp.warehouse.path("streams", STREAM_LAYOUT, version, "send_gaps")
+
+    def log(table: DataFrame, name: str, time: str) -> DataFrame:
+        end = store_once(gaps.closing(spark, table, time), f"{folder}/ends/{name}").inputFiles()[0].rsplit("/", 1)[0]
+        recorded = spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet").parquet(inp.data_dir)
+        return recorded.unionByName(spark.readStream.schema(table.schema).parquet(end))
+
+    missing = gaps.undelivered_sends(log(inp.sends, "producer_sends", "sent_at"), log(inp.messages, "flight_messages", "timestamp"))
+    ingest.run_to_end(flows.append_stream(missing, f"{folder}/data", f"{folder}/checkpoint"))
+    return spark.read.schema(missing.schema).parquet(f"{folder}/data")
+
+
 def ingest_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how often streamed flights lack it, hold null or hold the wrong type."""
     return audit.field_audit(Inputs(spark, data_dir).messages)
@@ -150,6 +188,12 @@ def send_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.send_reconciliation(inp.sends, inp.messages)
 
 
+def landed_stream_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight records that the topic and the landing table don't hold equally often."""
+    inp = Inputs(spark, data_dir)
+    return reconcile.copies_difference(inp.landing, decode.decoded_flights(inp.messages))
+
+
 def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     tables = star.star_tables(inp.landing)
@@ -291,6 +335,32 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.export_layers(spark, wh)
 
 
+# ---------------------------------------------------------------- schedule, places and clocks
+
+
+def aircraft_turn_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scheduled arrival with the departure that its aircraft can fly next from that airport."""
+    return turns.aircraft_turn_links(silver.silver_flights(Inputs(spark, data_dir).base, carry=("CRS_ELAPSED_TIME",)))
+
+
+def airport_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each airport's clock is ahead of the others, derived from the schedule."""
+    return clock_offsets.airport_clock_offsets(silver.silver_flights(Inputs(spark, data_dir).base, carry=("CRS_ELAPSED_TIME",)))
+
+
+def airborne_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most flights each airline has in the air at once on each day."""
+    flights = silver.silver_flights(Inputs(spark, data_dir).base, carry=("CRS_ELAPSED_TIME", "TAXI_OUT", "AIR_TIME"))
+    return airborne.airborne_peaks(flights, clock_offsets.airport_clock_offsets(flights))
+
+
+def daily_delay_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay percentiles per airline and month, answered from daily summaries that are stored once."""
+    inp = Inputs(spark, data_dir)
+    folder = inp.warehouse.path("delay_sketches", files_version(spark, inp.path("flight_landing")))
+    return delay_sketches.period_delays(store_once(delay_sketches.daily_delay_sketches(inp.flights), folder))
+
+
 # ---------------------------------------------------------------- rotations and crew
 
 

@@ -71,6 +71,10 @@ def oracle_queries() -> dict[str, str]:
         "ingest_rejected_messages": stream_sql.INGEST_REJECTED_MESSAGES_SQL,
         "ingest_run_totals": stream_sql.INGEST_RUN_TOTALS_SQL,
         "send_reconciliation": stream_sql.SEND_RECONCILIATION_SQL,
+        "stream_send_gaps": stream_sql.STREAM_SEND_GAPS_SQL,
+        "stream_latest_flight": stream_sql.STREAM_LATEST_FLIGHT_SQL,
+        "stream_delay_bursts": stream_sql.STREAM_DELAY_BURSTS_SQL,
+        "landed_stream_difference": stream_sql.LANDED_STREAM_DIFFERENCE_SQL,
         "stream_flight_ingest": stream_sql.STREAM_FLIGHT_INGEST_SQL,
         "stream_origin_running_delay": stream_sql.STREAM_ORIGIN_RUNNING_DELAY_SQL,
         "stream_late_flights": stream_sql.STREAM_LATE_FLIGHTS_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from contrail.functions import nan_to_null, parse_flight_date, utc_date
+from contrail.functions import hhmm_to_minutes, nan_to_null, parse_flight_date, utc_date
 from contrail.streaming.decode import decode_messages, flatten_messages
 
 
@@ -89,6 +89,25 @@ def deduplicated_flights(messages: DataFrame) -> DataFrame:
     return flatten_messages(decode_messages(first_copies(messages))).select(*DEDUP_COLUMNS)
 
 
+BURST_COLUMNS = "ORIGIN string, FL_DATE string, CRS_DEP_TIME double, DEP_DELAY double"
+
+
+def delay_bursts(flights: DataFrame, late_from: float = 15.0, gap_minutes: int = 60) -> DataFrame:
+    """Runs of late departures from one origin, each less than ``gap_minutes`` after the one before.
+
+    Departures happen at their local time, read as UTC. State holds one row for
+    each burst and none expires, so a flight that comes late still counts and may join two bursts.
+    """
+    minutes = hhmm_to_minutes(F.col("CRS_DEP_TIME")) + F.col("DEP_DELAY")
+    left = F.timestamp_micros(((F.unix_date(parse_flight_date(F.col("FL_DATE"))) * 1440 + minutes) * 60_000_000).cast("long"))
+    late = flights.where((F.col("DEP_DELAY") >= late_from) & F.col("ORIGIN").isNotNull()).select("ORIGIN", "DEP_DELAY", left.alias("left_at"))
+    # A session also takes in what comes exactly at its end.
+    session = F.session_window("left_at", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("burst")
+    bursts = late.where("left_at IS NOT NULL").groupBy("ORIGIN", session).agg(
+        F.max("left_at").alias("burst_end"), F.count(F.lit(1)).alias("flights"), F.sum("DEP_DELAY").alias("total_dep_delay"))
+    return bursts.select("ORIGIN", F.col("burst.start").alias("burst_start"), "burst_end", "flights", "total_dep_delay")
+
+
 def snapshot_stream(view: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep a complete-mode aggregate as a Parquet snapshot replaced on every batch."""
 

@@ -118,3 +118,46 @@ DAILY_REFRESH_FROM_STREAM_SQL = (
     f"{', '.join(FLIGHT_FIELDS)} FROM flights), {SILVER_CTE.replace('FROM flight_landing', 'FROM all_flights')} "
     f"SELECT FL_DATE, AIRLINE_CODE, {MEASURES_SQL} FROM silver GROUP BY FL_DATE, AIRLINE_CODE"
 )
+
+STREAM_SEND_GAPS_SQL = (
+    "SELECT batch_id, timezone('UTC', sent_at) AS sent_at, status, rows_sent, partition, \"offset\" FROM producer_sends s WHERE NOT EXISTS "
+    "(SELECT 1 FROM flight_messages m WHERE m.partition = s.partition AND m.\"offset\" = s.\"offset\" "
+    "AND m.timestamp BETWEEN s.sent_at - INTERVAL 10 MINUTE AND s.sent_at + INTERVAL 10 MINUTE)"
+)
+
+STREAM_LATEST_FLIGHT_SQL = (
+    "WITH msgs AS (SELECT partition, \"offset\", timestamp, " + f"{_TEXT} AS t FROM flight_messages), "
+    "lists AS (SELECT partition, \"offset\", timestamp, CASE WHEN t IS NULL OR NOT json_valid(t) THEN CAST([] AS JSON[]) "
+    "WHEN json_type(t) = 'ARRAY' THEN json_extract(t, '$[*]') WHEN json_type(t) = 'OBJECT' THEN [CAST(t AS JSON)] "
+    "ELSE CAST([] AS JSON[]) END AS l FROM msgs), "
+    "elems AS (SELECT partition, \"offset\", timestamp, unnest(l) AS e, generate_subscripts(l, 1) AS place FROM lists), "
+    "flights AS (SELECT partition, \"offset\", timestamp, place, " + ", ".join(_field(f) for f in FLIGHT_FIELDS) + " FROM elems), "
+    f"dated AS (SELECT * REPLACE ({_FL_DATE} AS FL_DATE) FROM flights) "
+    "SELECT FL_DATE, AIRLINE_CODE, FL_NUMBER, ORIGIN, CRS_DEP_TIME, count(*) OVER w AS versions, timezone('UTC', timestamp) AS last_seen, "
+    "DEP_DELAY, ARR_DELAY, CANCELLED FROM dated WHERE CAST(timezone('UTC', timestamp) AS DATE) - FL_DATE <= 2 "
+    "WINDOW w AS (PARTITION BY FL_DATE, AIRLINE_CODE, FL_NUMBER, ORIGIN, CRS_DEP_TIME) QUALIFY row_number() OVER "
+    "(PARTITION BY FL_DATE, AIRLINE_CODE, FL_NUMBER, ORIGIN, CRS_DEP_TIME ORDER BY timestamp DESC, partition DESC, \"offset\" DESC, place DESC) = 1"
+)
+
+# A burst begins where no late departure came in the hour before.
+STREAM_DELAY_BURSTS_SQL = (
+    STREAM_RESENT_DEDUP_SQL.replace(" SELECT f.FL_DATE", ", firsts_only AS (SELECT f.FL_DATE", 1) + "), "
+    f"late AS (SELECT ORIGIN, DEP_DELAY, CAST({_FL_DATE} AS TIMESTAMP) + to_microseconds(CAST((floor(CRS_DEP_TIME / 100) * 60 "
+    "+ CRS_DEP_TIME % 100 + DEP_DELAY) * 60000000 AS BIGINT)) AS left_at FROM firsts_only WHERE DEP_DELAY >= 15 AND ORIGIN IS NOT NULL), "
+    "marked AS (SELECT *, coalesce(left_at - lag(left_at) OVER (PARTITION BY ORIGIN ORDER BY left_at) >= INTERVAL 1 HOUR, TRUE) AS opens FROM late WHERE left_at IS NOT NULL), "
+    "numbered AS (SELECT *, count_if(opens) OVER (PARTITION BY ORIGIN ORDER BY left_at ROWS UNBOUNDED PRECEDING) AS burst FROM marked) "
+    "SELECT ORIGIN, min(left_at) AS burst_start, max(left_at) AS burst_end, count(*) AS flights, sum(DEP_DELAY) AS total_dep_delay FROM numbered GROUP BY ORIGIN, burst"
+)
+
+
+def _plain(field: str) -> str:
+    """A field with NaN as NULL and -0 as 0."""
+    return field if field in _TEXT_FIELDS else f"CASE WHEN NOT isnan({field}) THEN {field} + 0.0 END AS {field}"
+
+
+LANDED_STREAM_DIFFERENCE_SQL = (
+    f"WITH {DECODED_CTE}, both_sides AS (SELECT {', '.join(map(_plain, FLIGHT_FIELDS))}, 1 AS landed, 0 AS streamed FROM flight_landing "
+    f"UNION ALL SELECT {', '.join(map(_plain, FLIGHT_FIELDS))}, 0, 1 FROM flights) "
+    f"SELECT {', '.join(FLIGHT_FIELDS)}, CAST(sum(landed) AS BIGINT) AS landed_copies, CAST(sum(streamed) AS BIGINT) AS streamed_copies "
+    f"FROM both_sides GROUP BY {', '.join(FLIGHT_FIELDS)} HAVING sum(landed) <> sum(streamed)"
+)
