@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
 from contrail.llm.spans import let
-from contrail.llm.stored import few
+from contrail.llm.stored import few, stored
 from contrail.session import checkpoint_dir
 
 SPACES = " \t\n\x0b\f\r"
@@ -124,9 +124,9 @@ def _copies(docs: DataFrame, held: DataFrame, text: str, host: str) -> DataFrame
 
 
 def boilerplate(docs: DataFrame, limits: LineLimits = LineLimits(), text: str = "text", host: str = "source") -> DataFrame:
-    """For each text that holds boilerplate: text_key, host, and the keys and words of those lines."""
+    """For each text that holds boilerplate: text_key, host, and the keys of those lines."""
     checkpoint_dir(docs.sparkSession)
-    rows = _line_rows(docs, text, host)
+    rows = stored(_line_rows(docs, text, host))
     limit = F.greatest(F.lit(limits.documents), F.ceil(F.col("host_docs") * limits.share))
     hosts = docs.groupBy(F.col(host).alias("host_")).agg(F.count(F.lit(1)).alias("host_docs")).select("host_", limit.alias("limit"))
     counted = rows.groupBy("line").agg(F.count(F.lit(1)).alias("n_docs"), F.first("host").alias("host")).filter(F.col("n_docs") > limits.documents)
@@ -135,7 +135,7 @@ def boilerplate(docs: DataFrame, limits: LineLimits = LineLimits(), text: str =
     copies = _copies(docs, held, text, host)
     distinct = held.join(copies, F.col("doc") == F.col("node"), "left").select("line", "limit", F.coalesce("component", "doc").alias("group")).distinct()
     common = distinct.groupBy("line", "limit").agg(F.count(F.lit(1)).alias("n_groups")).filter("n_groups > limit").select("line")
-    return held.join(common, "line").groupBy("text_key", "host").agg(F.collect_set(F.struct("line", "n")).alias("removed"))
+    return held.join(common, "line").groupBy("text_key", "host").agg(F.collect_set("line").alias("removed"))
 
 
 def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), text: str = "text", host: str = "source",
@@ -150,8 +150,10 @@ def apply_quality_rules(docs: DataFrame, limits: LineLimits = LineLimits(), text
     joined = measured.join(lines, (F.col("_key") == F.col("_text_key")) & F.col(host).eqNullSafe(F.col("_host")), "left")
     m = lambda c: F.col(f"{name}.{c}")
     failed = (m("n_words") < min_words) | (m("n_repeat_words") > max_repeated * m("n_words"))
-    gone = F.coalesce(F.aggregate("_removed", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]), F.lit(0).cast("bigint"))
-    keys = F.coalesce(F.col("_removed.line"), F.array().cast("array<bigint>"))
+    keys = F.coalesce("_removed", F.array().cast("array<bigint>"))
+    # All copies of a line are removed, so its words count as often as they occur.
+    left = F.size(words(cleaned(F.col(text), F.col("_removed"), F.col(host))))
+    gone = F.when(F.col("_removed").isNull(), F.lit(0)).otherwise(m("n_words") - left).cast("bigint")
     # One comparison over both sides of the join: a filter on it stays above the join, so texts are measured once.
     spare = F.when(failed, F.lit(-1.0)).otherwise(limits.depleted * m("n_words"))
     verdict = F.struct(f"{name}.*", failed.alias("base_failed"), keys.alias("removed"), gone.alias("n_removed_words"), (gone <= spare).alias("kept"))

@@ -53,9 +53,14 @@ def window_entropy(value: Column, window: int) -> Column:
 
     The state is the count of each symbol and the sum of c*log2(c); a step changes the counts of two symbols only.
     """
+    # Characters are told apart once: looking one up in the text would walk there from its start.
+    return let(F.transform(F.split(value, ""), lambda x: F.instr(F.lit(_SYMBOLS), x) - 1), lambda symbols: _highest_entropy(symbols, window))
+
+
+def _highest_entropy(symbols: Column, window: int) -> Column:
     weight = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(F.lit(0.0))
-    symbol = lambda at: F.instr(F.lit(_SYMBOLS), F.substring(value, at, F.lit(1))) - 1
-    size = F.least(F.length(value), F.lit(window))
+    symbol = lambda at: F.get(symbols, at - 1)
+    size = F.least(F.size(symbols), F.lit(window))
 
     def step(acc: Column, at: Column) -> Column:
         def move(io: Column) -> Column:
@@ -72,7 +77,7 @@ def window_entropy(value: Column, window: int) -> Column:
         return let(F.struct(symbol(at).alias("came"), left.alias("left")), move)
 
     start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("s"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(value), F.lit(1))), start, step, lambda acc: acc["best"])
+    return F.aggregate(F.sequence(F.lit(1), F.size(symbols)), start, step, lambda acc: acc["best"])
 
 
 def random_looking(value: Column, rule: EntropyRule) -> Column:
