@@ -35,18 +35,30 @@ _SPACE_FREE_KINDS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 _SPACE_FREE_PIECES = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
 
 
+def _first_split(spec: dict) -> dict:
+    first = spec.get("pre_tokenizer") or {}
+    return (first["pretokenizers"] or [{}])[0] if first.get("type") == "Sequence" else first
+
+
+def _steps(spec: dict) -> list[dict]:
+    return (spec.get("normalizer") or {}).get("normalizers", [spec.get("normalizer") or {}])
+
+
+def splits_lower_case_pieces(tokenizer: bytes) -> bool:
+    """Whether texts are lower-cased and cut into runs of letters, single digits and runs of other characters."""
+    spec = json.loads(tokenizer)
+    return drops_white_space(tokenizer) and "pattern" in _first_split(spec) and {"type": "Lowercase"} in _steps(spec)
+
+
 def drops_white_space(tokenizer: bytes) -> bool:
     """Whether the tokenizer of a ``tokenizer.json`` only uses white space to tell words apart, so that words can be encoded one by one.
 
     ``False`` where the file doesn't show it; texts are then taken as they are.
     """
     spec = json.loads(tokenizer)
-    first = spec.get("pre_tokenizer") or {}
-    if first.get("type") == "Sequence":
-        first = (first["pretokenizers"] or [{}])[0]
+    first, steps = _first_split(spec), _steps(spec)
     pieces = first.get("invert") and first.get("behavior") == "Removed" and first["pattern"].get("Regex") in _SPACE_FREE_PIECES
     exact = all(not t["lstrip"] and not t["rstrip"] and not t["single_word"] and not set(t["content"]) & set(" \t\n\v\f\r") for t in spec["added_tokens"])
-    steps = (spec.get("normalizer") or {}).get("normalizers", [spec.get("normalizer") or {}])
     local = all(s.get("type") in (None, "NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "Replace") for s in steps)
     replaced = all(s["pattern"] == {"Regex": r"\s+"} and s["content"] == " " for s in steps if s.get("type") == "Replace")
     return bool(exact and local and replaced and (pieces or first.get("type") in _SPACE_FREE_KINDS))

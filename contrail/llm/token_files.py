@@ -14,7 +14,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,13 @@ from tokenizers import Tokenizer
 
 from contrail.llm.byte_bpe import as_characters
 from contrail.llm.text_hashes import slices
+from contrail.llm.token_counts import drops_white_space, splits_lower_case_pieces
 from contrail.llm.word_pieces import WordEncoder, split_at_spaces
 
 MAGIC = b"TOKENS01"
 BLOCK = 1 << 14
+#: Parts of words whose ids a task remembers.
+KEPT_PARTS = 50_000
 _TRAILER = struct.Struct("<QQQI8s")
 
 #: Letters that have one lower-case form and don't combine, and punctuation without the apostrophe.
@@ -128,29 +131,42 @@ class TokenFile:
             first = last
 
 
-def word_encoder(tokenizer: Tokenizer) -> WordEncoder:
-    """Encodes words as ``tokenizer`` would in a text.
+def text_encoder(spec: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encodes texts as the library does for the ``tokenizer.json`` given as text; special strings are ordinary text.
 
-    Words of plain letters and marks, nearly all, go straight to its BPE model in the form that its
-    normaliser and splitter give them; all others take the full way.
+    Where the file drops white space, each distinct word is encoded once. If it
+    also lower-cases words and cuts them into letters and marks, words of plain
+    letters and marks, nearly all, go straight to its BPE model in that form. All else takes the full way.
     """
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.encode_special_tokens = True
+
+    def full(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(full([t.as_py()])[0], np.uint32) for t in texts]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
+
+    if not drops_white_space(spec.encode()):
+        return whole
     plain, parts = re.compile(f"[{_LETTERS}{_MARKS}]+"), re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
     model, known = tokenizer.model, {}
 
     def part(p: str) -> list[int]:
         if (ids := known.get(p)) is None:
-            if len(known) > 200_000:
+            if len(known) > KEPT_PARTS:
                 known.clear()
             ids = known[p] = [t.id for t in model.tokenize(as_characters(p.encode()))]
         return ids
 
     def encode(words: list[str]) -> list[list[int]]:
         out = [[i for p in parts.findall(w.lower()) for i in part(p)] if plain.fullmatch(w) else None for w in words]
-        hard = [w for w, ids in zip(words, out) if ids is None]
-        full = iter(tokenizer.encode_batch_fast(hard, add_special_tokens=False))
-        return [next(full).ids if ids is None else ids for ids in out]
+        hard = iter(full([w for w, ids in zip(words, out) if ids is None]))
+        return [next(hard) if ids is None else ids for ids in out]
 
-    return WordEncoder(encode)
+    by_words = WordEncoder(encode if splits_lower_case_pieces(spec.encode()) else full)
+    return lambda texts: by_words(split_at_spaces(texts))
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,20 +177,19 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     one for each range of documents, is the only thing that comes to the driver.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        sent = docs.sparkSession.sparkContext.broadcast(file.read())
+        spec = file.read()
+    sent = docs.sparkSession.sparkContext.broadcast(spec)
+    width = max(1, (Tokenizer.from_str(spec).get_vocab_size() - 1).bit_length())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(sent.value)
-        tokenizer.encode_special_tokens = True
-        encode, writer = word_encoder(tokenizer), None
-        width = max(1, (tokenizer.get_vocab_size() - 1).bit_length())
+        encode, writer = text_encoder(sent.value), None
         files, root = storage(folder)
         task = TaskContext.get()
         name = f"{root}/part-{task.partitionId():06d}"
         for batch in batches:
             texts = batch.column(1).fill_null("")
             for first, last in slices(texts):
-                ids, bounds = encode(split_at_spaces(texts.slice(first, last - first)))
+                ids, bounds = encode(texts.slice(first, last - first))
                 if writer is None:
                     files.create_dir(root, recursive=True)
                     writer = TokenWriter(files.open_output_stream(f"{name}.{task.taskAttemptId()}"), width)

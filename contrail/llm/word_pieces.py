@@ -7,13 +7,15 @@ distinct words of a batch; the tokenizer sees only those.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 200_000
+#: Words whose ids are remembered, the length from which they aren't, and words that are encoded in one call.
+KEPT_WORDS, LONGEST_KEPT, AT_ONCE = 200_000, 50, 1_000
 
 
 def flat_take(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,20 +31,23 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], keep: int = KEPT_WORDS) -> None:
         self.encode, self.keep, self.known = encode, keep, {}
 
+    def _packed(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of new words, four bytes each: lists of numbers would take several times the memory."""
+        lots = (words[k : k + AT_ONCE] for k in range(0, len(words), AT_ONCE))
+        return {w: array("I", ids).tobytes() for lot in lots for w, ids in zip(lot, self.encode(lot))}
+
     def __call__(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, given as lists of words, and where each text's ids begin, with the total last."""
         flat = words.flatten().dictionary_encode()
         distinct = flat.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        fresh = dict(zip(new, self.encode(new)))
+        fresh = self._packed([w for w in distinct if w not in self.known])
         ids = [fresh[w] if w in fresh else self.known[w] for w in distinct]
         if len(self.known) + len(fresh) > self.keep:
             self.known = {}
         if len(fresh) <= self.keep:
-            self.known |= fresh
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))])
-        values = np.fromiter((i for x in ids for i in x), np.uint32, bounds[-1])
-        tokens, ends = flat_take(values, bounds, flat.indices.to_numpy())
+            self.known |= {w: i for w, i in fresh.items() if len(w) < LONGEST_KEPT}
+        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])
+        tokens, ends = flat_take(np.frombuffer(b"".join(ids), np.uint32), bounds, flat.indices.to_numpy())
         return tokens, ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import json
 import os
 import zlib
 
@@ -65,8 +66,16 @@ def test_random_access():
     assert [(n, s, len(x)) for n, s, x in file.documents(at_once=50)] == [(5, 0, 40), (None, 40, 60), (6, 100, len(ids) - 100)]
 
 
-def test_files_hold_the_librarys_ids(spark, docs, tmp_path):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("kind", ["word_bpe_49k", "cased", "byte_bpe_50k"])
+def test_files_hold_the_librarys_ids(spark, docs, tmp_path, kind):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], f"{kind}.json")
+    if kind == "cased":
+        with open(path.replace(kind, "word_bpe_49k"), encoding="utf-8") as file:
+            spec = json.load(file)
+        spec["normalizer"]["normalizers"].pop()
+        path = f"{tmp_path}/cased.json"
+        with open(path, "w", encoding="utf-8") as file:
+            json.dump(spec, file)
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     files = write_token_files(spark.createDataFrame(docs[::-1], "doc_id long, text string").repartition(5), path, f"{tmp_path}/tokens", 1)
