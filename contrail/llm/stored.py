@@ -1,8 +1,10 @@
 """Intermediate results kept as Parquet in the shared checkpoint folder."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import checkpoint_dir
@@ -23,3 +25,15 @@ def few(keys: DataFrame) -> DataFrame:
     """``keys``, written once, and marked to be sent to all executors if they are few."""
     keys = keys.checkpoint()
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Jobs that start within pass rows to Python in batches of about ``size``; each is held several times on the way."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

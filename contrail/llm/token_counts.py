@@ -23,7 +23,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.stored import stored
+from contrail.llm.stored import small_batches, stored
 from contrail.llm.text_hashes import slices
 from contrail.sources.files import marked_folders
 
@@ -137,5 +137,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, keep: Sequenc
     texts = docs.select(digest.alias("digest"), content.alias("content")).groupBy("digest").agg(F.min("content").alias("content"))
     if (before := cached()) is not None:
         texts = texts.join(stored(rows.select("digest").distinct().join(before, "digest", "left_anti")), "digest", "left_semi")
-    texts.mapInArrow(encode, CACHED).write.parquet(f"{cache}/{version}/{uuid.uuid4().hex}")
+    with small_batches(spark):
+        texts.mapInArrow(encode, CACHED).write.parquet(f"{cache}/{version}/{uuid.uuid4().hex}")
     return rows.join(cached(), "digest").select("kept.*", "n_bytes", "n_tokens")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from contrail.llm.byte_bpe import as_characters
+from contrail.llm.stored import small_batches
 from contrail.llm.text_hashes import slices
 from contrail.llm.token_counts import drops_white_space, splits_lower_case_pieces
 from contrail.llm.word_pieces import WordEncoder, split_at_spaces
@@ -200,7 +201,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
             yield pa.RecordBatch.from_pydict({"part": [task.partitionId()], "path": [f"{folder}/part-{task.partitionId():06d}.tokens"], "n_docs": [len(writer.names)], "n_tokens": [writer.total]})
 
     placed = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).repartitionByRange(F.col("id").asc_nulls_first(), "text")
-    parts = sorted(placed.sortWithinPartitions(F.col("id").asc_nulls_first(), "text").mapInArrow(write, "part long, path string, n_docs long, n_tokens long").collect())
+    ordered = placed.sortWithinPartitions(F.col("id").asc_nulls_first(), "text")
+    with small_batches(docs.sparkSession):
+        parts = sorted(ordered.mapInArrow(write, "part long, path string, n_docs long, n_tokens long").collect())
     rows, start = [], 0
     for p in parts:
         rows.append((p["path"], p["n_docs"], p["n_tokens"], start))
