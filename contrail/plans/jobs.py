@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import (
-    airborne, clock_offsets, crew, delay_sketches, marts, propagation, quality, reconcile, risk, rotations, route_change, silver, star, turns,
-    upsert, yearly,
+    airborne, clock_offsets, connections, crew, delay_sketches, marts, propagation, quality, quarantine, reconcile, risk,
+    rotations, route_change, silver, star, turns, upsert, yearly,
 )
 from contrail.plans import layers
 from contrail.plans.inputs import Inputs
@@ -174,6 +174,13 @@ def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_landing(spark, inp.path("flight_landing"), inp.warehouse.path("compacted_landing"))
 
 
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that are set aside before they reach the star schema, with their reasons; sound ones get a table of their own."""
+    inp = Inputs(spark, data_dir)
+    _, aside = quarantine.quarantine(inp.landing, inp.warehouse.path("screened_landing"))
+    return aside.select("FL_DATE", "AIRLINE_CODE", "FL_NUMBER", "ORIGIN", "DEST", "CRS_DEP_TIME", "DEP_DELAY", "reasons")
+
+
 def message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the landed flights into messages, write them to the outbox folder, return them."""
     inp = Inputs(spark, data_dir)
@@ -354,6 +361,11 @@ def airborne_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return airborne.airborne_peaks(flights, clock_offsets.airport_clock_offsets(flights))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each one-stop connection of an airline breaks because of delays and cancellations."""
+    return connections.missed_connections(silver.silver_flights(Inputs(spark, data_dir).base, carry=("CRS_ELAPSED_TIME",)))
+
+
 def daily_delay_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay percentiles per airline and month, answered from daily summaries that are stored once."""
     inp = Inputs(spark, data_dir)

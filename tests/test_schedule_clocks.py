@@ -127,3 +127,21 @@ def test_airborne_peaks(spark, data):
         wanted.add((*key, len(spans), count, -minute))
     rows = jobs.airborne_peaks(spark, folder).collect()
     assert set(map(tuple, rows)) == wanted and len(rows) == len(wanted)
+
+
+def test_missed_connections(spark, data):
+    folder, flights = data
+    seconds, wanted = defaultdict(list), defaultdict(lambda: [0, 0])
+    firsts = [f for f in flights if known(f, "AIRLINE_CODE", "FL_DATE", "ORIGIN_AIRPORT_CODE", "DEST_AIRPORT_CODE", "CRS_DEP_TIME", "CRS_ARR_TIME", "CRS_ELAPSED_TIME")]
+    leaves = lambda f: f.FL_DATE.toordinal() * 1440 + minutes(f.CRS_DEP_TIME)
+    for f in firsts:
+        seconds[f.AIRLINE_CODE, f.ORIGIN_AIRPORT_CODE].append(f)
+    for f in firsts:
+        arrives = leaves(f) + f.CRS_ELAPSED_TIME + change(f)
+        for s in seconds[f.AIRLINE_CODE, f.DEST_AIRPORT_CODE]:
+            if 45 <= leaves(s) - arrives <= 180 and s.DEST_AIRPORT_CODE != f.ORIGIN_AIRPORT_CODE:
+                count = wanted[f.AIRLINE_CODE, f.ORIGIN_AIRPORT_CODE, f.DEST_AIRPORT_CODE, s.DEST_AIRPORT_CODE]
+                count[0] += 1
+                count[1] += 1 in (f.CANCELLED, s.CANCELLED, f.DIVERTED) or leaves(s) + (s.DEP_DELAY or 0) < arrives + (f.ARR_DELAY or 0)
+    got = {tuple(r)[:4]: [r.CONNECTIONS, r.BROKEN] for r in jobs.missed_connections(spark, folder).collect()}
+    assert got == wanted and (wanted or "odd" not in folder)
