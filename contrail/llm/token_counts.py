@@ -29,7 +29,7 @@ from contrail.sources.files import marked_folders
 
 CACHED = "digest binary, n_tokens long"
 #: Counts of words that a task remembers, and texts or words that the library gets in one call: its results take about 1 KB each.
-KEPT_WORDS, AT_ONCE = 200_000, 1_000
+KEPT_WORDS, AT_ONCE = 100_000, 1_000
 #: Splitters whose pieces never hold white space: by kind, or by the pattern of the pieces that they keep.
 _SPACE_FREE_KINDS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
 _SPACE_FREE_PIECES = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -122,9 +122,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, keep: Sequenc
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = text_counter(tokenizer_path, sent.value)
         for batch in batches:
-            for first, last in slices(batch.column(1)):
+            for first, last in slices(batch.column(1), 1 << 20):
                 part = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(count(part.column(1)), pa.int64())], ["digest", "n_tokens"])
+            # Workers outlive their tasks, and Arrow would keep the memory that its largest batch took.
+            pa.default_memory_pool().release_unused()
 
     def cached() -> DataFrame | None:
         batches = marked_folders(spark, f"{cache}/{version}/*/_SUCCESS")

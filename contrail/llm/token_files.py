@@ -195,6 +195,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
                     files.create_dir(root, recursive=True)
                     writer = TokenWriter(files.open_output_stream(f"{name}.{task.taskAttemptId()}"), width)
                 writer.add(batch.column(0).slice(first, last - first).to_pylist(), np.insert(ids, bounds[1:], end_id), bounds[1:] + np.arange(1, len(bounds)))
+            pa.default_memory_pool().release_unused()
         if writer:
             writer.close()
             files.move(f"{name}.{task.taskAttemptId()}", f"{name}.tokens")
