@@ -11,10 +11,13 @@ sketch has a bit for each range of hashes, set if an odd number of shingles fall
 as many shingles as their sketches do in bits.
 
 Documents with the same set form one class, of which one takes part. A large
-group of near copies would still meet in all of its pairs. So the documents of
-each prefix shingle are first compared with one of them only; what links forms
-components, and then only pairs between different components are left to
-compare. No link that joins components is missed.
+group of near copies would still meet in all of its pairs. So each set is first
+compared with one central set only, its home, and described by the shingles in
+which it differs from it. With ``d`` such shingles each, two sets of one home differ in at
+most ``d_a + d_b`` shingles. Where that is little enough, they link for certain; these
+links are counted by sorting, without forming pairs. Other sets of one home
+can only link if they share some of their differences, and meet on those. Sets with
+different homes meet on their prefixes. No link is missed.
 
 The order of shingles needs only rough frequencies: they are counted in a table
 of fixed size. Any order gives the same result.
@@ -30,11 +33,11 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.stored import few, stored
+from contrail.llm.stored import few, small_batches, stored
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
@@ -141,22 +144,83 @@ def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "key long, shingles array<long>")
 
 
-def _candidates(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The distinct ``pairs`` (a, b) of set keys that pass the suffix filter."""
+def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of set keys with the sizes of both and ``apart``, in how many shingles they differ at least."""
     of = lambda side: sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
     apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, x: acc + x)
-    near = (100 + like.percent) * apart <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").filter(near).select("a", "b").checkpoint()
+    return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", apart).drop("sketch_a", "sketch_b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """The ``pairs`` whose similarity reaches the threshold."""
+def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """``pairs`` (a, b) with the shingles of both sets, ``s_a`` and ``s_b``."""
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    full = _shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words).checkpoint()
+    full = stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)).dropDuplicates(["key"])
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """``key``, ``home``, ``slack`` and ``differs`` (shingles in one of both only) of sets near a central one, and of the central ones.
+
+    Two sets of one home link if their slacks and ``2 * (100 + percent)`` for each difference they share add up to 0 or more.
+    Each set takes the central set that most others could take, of those within half the distance of a link if there are any.
+    """
+    met = shared.filter("key <> centre").select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct()
+    reach = (100 + like.percent) * F.col("apart")
+    near = stored(_sketched(met, sets).filter(reach <= 2 * (100 - like.percent) * (F.col("n_a") + F.col("n_b"))))
+    taken = near.groupBy("b").agg(F.count(F.lit(1)).alias("taken"))
+    own = taken.select(F.col("b").alias("a"), F.col("taken").alias("own"))
+    rank = F.struct(reach <= (100 - like.percent) * F.col("n_a"), "taken", "b")
+    upward = F.struct("taken", "b") > F.struct(F.coalesce("own", F.lit(0)).alias("taken"), F.col("a").alias("b"))
+    chosen = near.join(taken, "b").join(own, "a", "left").filter(upward).groupBy("a").agg(F.max_by(F.struct("b", "n_a"), rank).alias("c")).select("a", "c.*")
+    chosen = stored(chosen)
+    roots = chosen.select(F.col("b").alias("key")).distinct()
+    pairs = chosen.join(roots, F.col("a") == F.col("key"), "left_anti")
+    differs = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a"))
+    members = _with_shingles(pairs, sets, docs, like).select(F.col("a").alias("key"), F.col("b").alias("home"), F.col("n_a").alias("n"), differs.alias("differs"))
+    centres = roots.join(sets, "key").select("key", F.col("key").alias("home"), "n", F.array().cast("array<long>").alias("differs"))
+    slack = (100 - like.percent) * F.col("n").cast("long") - (100 + like.percent) * F.size("differs")
+    return stored(members.union(centres).select("key", "home", slack.alias("slack"), "differs"))
+
+
+def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Links (a, b) within a home that sizes and distances from the centre leave open."""
+    rows = homes.select("home", "key", "slack", F.explode("differs").alias("shingle"))
+    held = rows.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("held"), F.min("slack").alias("least")).filter("held > 1 and least < 0").drop("held", "least")
+    rows = stored(rows.join(held, ["home", "shingle"]).join(sets.select("key", "n", *BRIEF), "key"))
+    x, y = rows.alias("x"), rows.alias("y")
+    open_ = (F.col("x.home") == F.col("y.home")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.slack") + F.col("y.slack") < 0)
+    met = x.join(y, open_ & _alike(like, "x", "y")).groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
+    both = met.agg(F.count(F.lit(1)).alias("both"), F.first(F.col("x.slack") + F.col("y.slack")).alias("slack"))
+    return both.filter(F.col("slack") + 2 * (100 + like.percent) * F.col("both") >= 0).select("a", "b")
+
+
+def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Links (a, b) between sets that don't have the same home."""
+    home = sets.select("key", *BRIEF).join(homes.select("key", "home"), "key", "left").withColumn("home", F.coalesce("home", "key"))
+    rows = shared.select("token", "key", "n", "pos").join(home, "key")
+    main = rows.groupBy("token", "home").count().groupBy("token").agg(
+        F.count(F.lit(1)).alias("homes"), F.max(F.struct("count", "home")).alias("main")).filter("homes > 1").select("token", F.col("main.home").alias("main"))
+    rows = stored(rows.join(main, "token"))
+    met = rows.filter("home <> main").alias("x").join(rows.alias("y"), "token").filter(
+        (F.col("x.home") != F.col("y.home")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.home") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
+    pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    near = (100 + like.percent) * F.col("apart") <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = stored(_sketched(pairs, sets).filter(near).select("a", "b"))
     same = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(
-        100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b").distinct().checkpoint()
+    return _with_shingles(pairs, sets, docs, like).filter(100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
+
+
+def _certain(homes: DataFrame, same: DataFrame) -> DataFrame:
+    """``key`` and ``certain``: the documents of its home, its own class included, whose slack and its own add up to 0 or more.
+
+    Sorts one row for each slack that occurs in a home, which the length of texts bounds, not their number.
+    """
+    held = homes.join(same, "key").groupBy("home", "slack").agg(F.sum("n_same").alias("w"))
+    asked = held.select("home", (-F.col("slack")).alias("at"), F.lit(0).cast("long").alias("w"), F.lit(True).alias("asks"))
+    order = Window.partitionBy("home").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, 0)
+    sums = held.select("home", F.col("slack").alias("at"), "w", F.lit(False).alias("asks")).union(asked).withColumn("certain", F.sum("w").over(order))
+    return homes.select("key", "home", "slack").join(sums.filter("asks").select("home", (-F.col("at")).alias("slack"), "certain"), ["home", "slack"]).select("key", "slack", "certain")
 
 
 def _possible(like: Similarity, a: str, b: str) -> Column:
@@ -173,39 +237,38 @@ def _alike(like: Similarity, a: str, b: str) -> Column:
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: ``id``, ``n_shingles``, ``component_id`` and ``n_same``.
+    """One row for each row of ``docs``: ``id``, ``n_shingles``, ``component_id``, ``n_same`` and ``n_links``.
 
     ``component_id`` is the smallest id reachable by links, the row's own included;
-    ``n_same`` counts the rows with the same set. NULL texts and texts without a
+    ``n_same`` counts the rows with the same set, and ``n_links`` the other rows that the row links with, those
+    of the same set included. NULL texts and texts without a
     word link with nothing. NULL ids take part, but are no component's name unless it has no other.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    signed = stored(_signatures(docs, like))
-    sets = stored(signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*"))
-
-    met = sets.select("key", "n", F.posexplode("prefix").alias("pos", "token"))
-    shared = stored(met.join(met.groupBy("token").count().filter("count > 1").select("token"), "token"))
-    first = shared.groupBy("token").agg(F.min(F.struct(F.col("key").bitwiseXOR(F.col("token")).alias("order"), "key", "n", "pos")).alias("p")).select("token", "p.*")
-    stars = shared.alias("m").join(first.alias("p"), "token").filter((F.col("m.key") != F.col("p.key")) & _possible(like, "m", "p"))
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    compared = _candidates(stars.select(*pair("m.key", "p.key")).distinct(), sets, like)
-    near = _verified(compared, sets, docs, like)
-    joined = connected_components(near)
-
-    named = sets.select("key", *BRIEF).join(joined.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    rows = shared.join(named, "key")
-    main = rows.groupBy("token", "component").count().groupBy("token").agg(
-        F.count(F.lit(1)).alias("components"), F.max(F.struct("count", "component")).alias("main")).filter("components > 1").select("token", F.col("main.component").alias("main"))
-    rows = stored(rows.join(main, "token"))
-    across = rows.filter("component <> main").alias("x").join(rows.alias("y"), "token").filter(
-        (F.col("x.component") != F.col("y.component")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.component") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
-    left = _candidates(across.select(*pair("x.key", "y.key")).distinct().join(compared, ["a", "b"], "left_anti"), sets, like)
-    components = connected_components(near.union(_verified(left, sets, docs, like)))
-
-    classes = signed.select("id", "key", "n").join(
-        components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")).checkpoint()
+    with small_batches(docs.sparkSession):
+        signed = stored(_signatures(docs, like))
+        sets = stored(signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*"))
+
+        # The set that holds a shingle first in its order has the fewest rare shingles of its own, so it is the most central.
+        holders = Window.partitionBy("token")
+        shared = stored(sets.select("key", "n", F.posexplode("prefix").alias("pos", "token")).select(
+            "*", F.count(F.lit(1)).over(holders).alias("held"), F.min(F.struct("pos", "key")).over(holders)["key"].alias("centre")).filter("held > 1").drop("held"))
+        homes = _homes(shared, sets, docs, like)
+        links = stored(_links_by_difference(homes, sets, like).union(_links_across(shared, homes, sets, docs, like)))
+
+    same = stored(signed.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n_same")))
+    certain = stored(_certain(homes, same))
+    centre = homes.filter("key = home").select("home", F.col("slack").alias("most"))
+    to_centre = homes.join(centre, "home").filter("slack + most >= 0 and key <> home").select(F.col("key").alias("a"), F.col("home").alias("b"))
+    components = connected_components(links.union(to_centre))
+
+    ends = links.union(links.select("b", "a")).toDF("key", "other").join(same.withColumnRenamed("key", "other"), "other").groupBy("key").agg(F.sum("n_same").alias("paired"))
+    others = F.coalesce("paired", F.lit(0)) + F.coalesce("certain", F.lit(0)) + F.when(F.coalesce("slack", F.lit(-1)) < 0, F.col("n_same")).otherwise(0) - 1
+    counts = same.join(ends, "key", "left").join(certain, "key", "left").select("key", "n_same", others.alias("n_links"))
+    classes = stored(signed.select("id", "key", "n").join(
+        components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
     names = classes.filter("component is not null").groupBy("component").agg(F.min("id").alias("name"))
-    same = classes.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n_same"))
-    return classes.join(names, "component", "left").join(same, "key", "left").select(
-        F.col("id").alias(id), F.col("n").cast("long").alias("n_shingles"), F.coalesce("name", "id").alias("component_id"), F.coalesce("n_same", F.lit(1)).alias("n_same"))
+    return classes.join(names, "component", "left").join(counts, "key", "left").select(
+        F.col("id").alias(id), F.col("n").cast("long").alias("n_shingles"), F.coalesce("name", "id").alias("component_id"),
+        F.coalesce("n_same", F.lit(1)).alias("n_same"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -24,9 +24,9 @@ def shingle_set(text, size):
 
 
 def components(rows, size, percent):
-    """Smallest id reachable for each row, comparing all pairs."""
+    """Size, smallest id reachable and number of links for each row, comparing all pairs."""
     sets = [shingle_set(t, size) for _, t in rows]
-    root = list(range(len(rows)))
+    root, links = list(range(len(rows))), [0] * len(rows)
 
     def find(i):
         while root[i] != i:
@@ -37,10 +37,12 @@ def components(rows, size, percent):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
                 root[find(i)] = find(j)
+                links[i] += 1
+                links[j] += 1
     least = {}
     for i, (d, _) in enumerate(rows):
         least[find(i)] = min(d, least.get(find(i), d))
-    return {(d, len(sets[i]), least[find(i)]) for i, (d, _) in enumerate(rows)}
+    return {(d, len(sets[i]), least[find(i)], links[i]) for i, (d, _) in enumerate(rows)}
 
 
 def corpus(seed):
@@ -67,20 +69,33 @@ def test_links_equal_brute_force(spark):
     for seed, like in ((1, Similarity(3, 90)), (2, Similarity(5, 80)), (3, Similarity(1, 50))):
         rows = corpus(seed)
         found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("clash")), like)
-        assert {tuple(r)[:3] for r in found.collect()} == components(rows, like.words, like.percent)
+        assert {tuple(r) for r in found.drop("n_same").collect()} == components(rows, like.words, like.percent)
 
 
 def test_large_group_of_near_copies(spark):
     base = [f"b{i}" for i in range(120)]
     rows = [(i, " ".join(base[:k] + [f"own{i}"] + base[k + 1 :])) for i in range(400) for k in [i % 120]]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(3, 90))
-    assert {r.component_id for r in found.collect()} == {0}
+    assert {tuple(r) for r in found.drop("n_same").collect()} == components(rows, 3, 90)
+
+
+def test_copies_with_several_edits_and_two_originals(spark):
+    rng, rows = random.Random(8), []
+    first = [f"b{i}" for i in range(150)]
+    second = first[:70] + ["x1", "x2", "x3", "x4"] + first[74:]
+    for i in range(400):
+        copy = list(rng.choice((first, second)))
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(150)] = f"own{rng.randrange(10**6)}"
+        rows.append((i, " ".join(copy)))
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(3, 90))
+    assert {tuple(r) for r in found.drop("n_same").collect()} == components(rows, 3, 90)
 
 
 def test_nulls_repeats_and_empty_table(spark):
     rows = [(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (None, None), (7, "other words here")]
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, 7, 3), (7, 1, 7, 3), (7, 1, 7, 3), (None, 0, None, 1), (7, 1, 7, 1)]))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 1, 7, 3, 2), (7, 1, 7, 3, 2), (7, 1, 7, 3, 2), (None, 0, None, 1, 0), (7, 1, 7, 1, 0)]))
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
