@@ -33,11 +33,12 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.stored import few, small_batches, stored
+from contrail.llm.stored import Scratch, few, small_batches, stored
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
@@ -96,11 +97,11 @@ _SIGNATURE = "key long, n int, prefix array<long>, sketch array<long>, b0 long,
 
 
 def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
-    """For each text: key of its set, size, rarest shingles and sketch."""
+    """For each text: a number of its own, key of its set, size, rarest shingles and sketch."""
     sent = docs.sparkSession.sparkContext.broadcast(_frequencies(docs.select("text"), like.words))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often = sent.value
+        often, row = sent.value, TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
             for hashes, bounds in _sets(batch.column(1), like.words):
@@ -118,14 +119,14 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
                 odd = odd.astype(np.uint8).reshape(rows, SKETCH_BITS)
                 brief = np.packbits(np.bitwise_xor.reduce(odd.reshape(rows, -1, 64 * len(BRIEF)), axis=1), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(at, rows), batch.column(2).slice(at, rows), pa.array(key.view(np.int64), mask=n == 0), pa.array(n.astype(np.int32)),
+                    pa.array(np.arange(row, row + rows)), batch.column(0).slice(at, rows), batch.column(2).slice(at, rows), pa.array(key.view(np.int64), mask=n == 0), pa.array(n.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[pick].view(np.int64))),
                     pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(np.packbits(odd).view(np.int64))), *[pa.array(np.ascontiguousarray(x)) for x in brief.T]],
-                    ["id", "text_key", "key", "n", "prefix", "sketch", *BRIEF])
-                at += rows
+                    ["row", "id", "text_key", "key", "n", "prefix", "sketch", *BRIEF])
+                at, row = at + rows, row + rows
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text", "text_key").mapInArrow(sign, f"id {kind}, text_key long, {_SIGNATURE}")
+    return docs.select("id", "text", "text_key").mapInArrow(sign, f"row long, id {kind}, text_key long, {_SIGNATURE}")
 
 
 def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
@@ -151,43 +152,48 @@ def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", apart).drop("sketch_a", "sketch_b")
 
 
-def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """``pairs`` (a, b) with the shingles of both sets, ``s_a`` and ``s_b``."""
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    full = stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)).dropDuplicates(["key"])
+    full = scratch.stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)).dropDuplicates(["key"])
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
-def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """``key``, ``home``, ``slack`` and ``differs`` (shingles in one of both only) of sets near a central one, and of the central ones.
 
     Two sets of one home link if their slacks and ``2 * (100 + percent)`` for each difference they share add up to 0 or more.
     Each set takes the central set that most others could take, of those within half the distance of a link if there are any.
     """
-    met = shared.filter("key <> centre").select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct()
+    total = F.col("n") + F.col("centre.n")
+    common = F.least(F.col("n") - F.col("pos"), F.col("centre.n") - F.col("centre.pos"))
+    met = shared.filter((F.col("key") != F.col("centre.key")) & (2 * (100 + like.percent) * common >= (3 * like.percent - 100) * total)).select(
+        F.col("key").alias("a"), F.col("centre.key").alias("b")).distinct()
     reach = (100 + like.percent) * F.col("apart")
-    near = stored(_sketched(met, sets).filter(reach <= 2 * (100 - like.percent) * (F.col("n_a") + F.col("n_b"))))
+    near = scratch.stored(_sketched(met, sets).filter(reach <= 2 * (100 - like.percent) * (F.col("n_a") + F.col("n_b"))))
     taken = near.groupBy("b").agg(F.count(F.lit(1)).alias("taken"))
     own = taken.select(F.col("b").alias("a"), F.col("taken").alias("own"))
     rank = F.struct(reach <= (100 - like.percent) * F.col("n_a"), "taken", "b")
     upward = F.struct("taken", "b") > F.struct(F.coalesce("own", F.lit(0)).alias("taken"), F.col("a").alias("b"))
     chosen = near.join(taken, "b").join(own, "a", "left").filter(upward).groupBy("a").agg(F.max_by(F.struct("b", "n_a"), rank).alias("c")).select("a", "c.*")
-    chosen = stored(chosen)
+    chosen = scratch.stored(chosen)
     roots = chosen.select(F.col("b").alias("key")).distinct()
     pairs = chosen.join(roots, F.col("a") == F.col("key"), "left_anti")
     differs = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a"))
-    members = _with_shingles(pairs, sets, docs, like).select(F.col("a").alias("key"), F.col("b").alias("home"), F.col("n_a").alias("n"), differs.alias("differs"))
+    members = _with_shingles(pairs, sets, docs, like, scratch).select(F.col("a").alias("key"), F.col("b").alias("home"), F.col("n_a").alias("n"), differs.alias("differs"))
     centres = roots.join(sets, "key").select("key", F.col("key").alias("home"), "n", F.array().cast("array<long>").alias("differs"))
     slack = (100 - like.percent) * F.col("n").cast("long") - (100 + like.percent) * F.size("differs")
-    return stored(members.union(centres).select("key", "home", slack.alias("slack"), "differs"))
+    return scratch.stored(members.union(centres).select("key", "home", slack.alias("slack"), "differs"))
 
 
-def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """Links (a, b) within a home that sizes and distances from the centre leave open."""
-    rows = homes.select("home", "key", "slack", F.explode("differs").alias("shingle"))
-    held = rows.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("held"), F.min("slack").alias("least")).filter("held > 1 and least < 0").drop("held", "least")
-    rows = stored(rows.join(held, ["home", "shingle"]).join(sets.select("key", "n", *BRIEF), "key"))
+    others = homes.filter("key <> home").groupBy("home").agg(F.count(F.lit(1)).alias("others"), F.min("slack").alias("least")).filter("others > 1")
+    open_sets = homes.join(others, "home").filter("slack + least < 0")
+    holders = Window.partitionBy("home", "shingle")
+    rows = open_sets.select("home", "key", "slack", F.explode("differs").alias("shingle")).withColumn("held", F.count(F.lit(1)).over(holders)).filter("held > 1").drop("held")
+    rows = scratch.stored(rows.join(few(sets.select("key", "n", *BRIEF).join(open_sets.select("key"), "key", "left_semi")), "key"))
     x, y = rows.alias("x"), rows.alias("y")
     open_ = (F.col("x.home") == F.col("y.home")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.slack") + F.col("y.slack") < 0)
     met = x.join(y, open_ & _alike(like, "x", "y")).groupBy(F.col("x.key").alias("a"), F.col("y.key").alias("b"))
@@ -195,20 +201,19 @@ def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) ->
     return both.filter(F.col("slack") + 2 * (100 + like.percent) * F.col("both") >= 0).select("a", "b")
 
 
-def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """Links (a, b) between sets that don't have the same home."""
-    home = sets.select("key", *BRIEF).join(homes.select("key", "home"), "key", "left").withColumn("home", F.coalesce("home", "key"))
-    rows = shared.select("token", "key", "n", "pos").join(home, "key")
-    main = rows.groupBy("token", "home").count().groupBy("token").agg(
-        F.count(F.lit(1)).alias("homes"), F.max(F.struct("count", "home")).alias("main")).filter("homes > 1").select("token", F.col("main.home").alias("main"))
-    rows = stored(rows.join(main, "token"))
+    holders = Window.partitionBy("token")
+    rows = shared.select("token", "key", "n", "pos").join(few(homes.select("key", "home")), "key", "left").withColumn("home", F.coalesce("home", "key")).select(
+        "*", F.min(F.struct("pos", "key", "home")).over(holders)["home"].alias("main"), F.min("home").over(holders).alias("low"), F.max("home").over(holders).alias("high"))
+    rows = rows.filter("low <> high").drop("low", "high").join(few(sets.select("key", *BRIEF)), "key")
     met = rows.filter("home <> main").alias("x").join(rows.alias("y"), "token").filter(
         (F.col("x.home") != F.col("y.home")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.home") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
     pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     near = (100 + like.percent) * F.col("apart") <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
-    pairs = stored(_sketched(pairs, sets).filter(near).select("a", "b"))
+    pairs = scratch.stored(_sketched(pairs, sets).filter(near).select("a", "b"))
     same = F.size(F.array_intersect("s_a", "s_b"))
-    return _with_shingles(pairs, sets, docs, like).filter(100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
+    return _with_shingles(pairs, sets, docs, like, scratch).filter(100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
 
 
 def _certain(homes: DataFrame, same: DataFrame) -> DataFrame:
@@ -246,19 +251,21 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
+    scratch = Scratch(docs.sparkSession)
     with small_batches(docs.sparkSession):
-        signed = stored(_signatures(docs, like))
-        sets = stored(signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*"))
+        signed = scratch.stored(_signatures(docs, like))
+        one = few(signed.filter("key is not null").groupBy("key").agg(F.min(F.struct("id", "text_key", "row")).alias("s")).select("s.row"))
+        sets = signed.join(one, "row").drop("row")
 
         # The set that holds a shingle first in its order has the fewest rare shingles of its own, so it is the most central.
         holders = Window.partitionBy("token")
-        shared = stored(sets.select("key", "n", F.posexplode("prefix").alias("pos", "token")).select(
-            "*", F.count(F.lit(1)).over(holders).alias("held"), F.min(F.struct("pos", "key")).over(holders)["key"].alias("centre")).filter("held > 1").drop("held"))
-        homes = _homes(shared, sets, docs, like)
-        links = stored(_links_by_difference(homes, sets, like).union(_links_across(shared, homes, sets, docs, like)))
+        shared = scratch.stored(sets.select("key", "n", F.posexplode("prefix").alias("pos", "token")).select(
+            "*", F.count(F.lit(1)).over(holders).alias("held"), F.min(F.struct("pos", "key", "n")).over(holders).alias("centre")).filter("held > 1").drop("held"))
+        homes = _homes(shared, sets, docs, like, scratch)
+        links = scratch.stored(_links_by_difference(homes, sets, like, scratch).union(_links_across(shared, homes, sets, docs, like, scratch)))
 
-    same = stored(signed.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n_same")))
-    certain = stored(_certain(homes, same))
+    same = scratch.stored(signed.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n_same")))
+    certain = scratch.stored(_certain(homes, same))
     centre = homes.filter("key = home").select("home", F.col("slack").alias("most"))
     to_centre = homes.join(centre, "home").filter("slack + most >= 0 and key <> home").select(F.col("key").alias("a"), F.col("home").alias("b"))
     components = connected_components(links.union(to_centre))
@@ -266,9 +273,11 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     ends = links.union(links.select("b", "a")).toDF("key", "other").join(same.withColumnRenamed("key", "other"), "other").groupBy("key").agg(F.sum("n_same").alias("paired"))
     others = F.coalesce("paired", F.lit(0)) + F.coalesce("certain", F.lit(0)) + F.when(F.coalesce("slack", F.lit(-1)) < 0, F.col("n_same")).otherwise(0) - 1
     counts = same.join(ends, "key", "left").join(certain, "key", "left").select("key", "n_same", others.alias("n_links"))
-    classes = stored(signed.select("id", "key", "n").join(
+    classes = scratch.stored(signed.select("id", "key", "n").join(
         components.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key")))
     names = classes.filter("component is not null").groupBy("component").agg(F.min("id").alias("name"))
-    return classes.join(names, "component", "left").join(counts, "key", "left").select(
+    found = stored(classes.join(names, "component", "left").join(counts, "key", "left").select(
         F.col("id").alias(id), F.col("n").cast("long").alias("n_shingles"), F.coalesce("name", "id").alias("component_id"),
-        F.coalesce("n_same", F.lit(1)).alias("n_same"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_same", F.lit(1)).alias("n_same"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+    scratch.remove()
+    return found
