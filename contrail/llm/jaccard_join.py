@@ -130,19 +130,20 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """``key`` and ``shingles`` of the sets in ``keys`` (key, id, text_key), each from one document."""
+    """``key``, ``shingles`` and a row number for the sets in ``keys`` (key, id, text_key); a repeated document gives several rows."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             at = 0
             for hashes, bounds in _sets(batch.column(1), words):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(bounds) - 1), pa.ListArray.from_arrays(
-                    pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))], ["key", "shingles"])
-                at += len(bounds) - 1
+                    pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64))), pa.array(np.arange(row, row + len(bounds) - 1))], ["key", "shingles", "row"])
+                at, row = at + len(bounds) - 1, row + len(bounds) - 1
 
     keys = few(keys.withColumnsRenamed({"id": "id_", "text_key": "text_key_"}))
     texts = docs.join(keys, (F.col("text_key") == F.col("text_key_")) & F.col("id").eqNullSafe(F.col("id_"))).select("key", "text")
-    return texts.mapInArrow(collect, "key long, shingles array<long>")
+    return texts.mapInArrow(collect, "key long, shingles array<long>, row long")
 
 
 def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -155,9 +156,10 @@ def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """``pairs`` (a, b) with the shingles of both sets, ``s_a`` and ``s_b``."""
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    full = scratch.stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)).dropDuplicates(["key"])
+    full = scratch.stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words))
+    full = full.join(few(full.groupBy("key").agg(F.min("row").alias("row")).select("row")), "row")
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+    return side("a").join(few(pairs), "a").join(side("b"), "b")
 
 
 def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
@@ -170,6 +172,8 @@ def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity
     common = F.least(F.col("n") - F.col("pos"), F.col("centre.n") - F.col("centre.pos"))
     met = shared.filter((F.col("key") != F.col("centre.key")) & (2 * (100 + like.percent) * common >= (3 * like.percent - 100) * total)).select(
         F.col("key").alias("a"), F.col("centre.key").alias("b")).distinct()
+    brief = few(sets.select("key", "n", *BRIEF))
+    met = met.join(brief.alias("x"), F.col("a") == F.col("x.key")).join(brief.alias("y"), F.col("b") == F.col("y.key")).filter(_alike(like, "x", "y", 2)).select("a", "b")
     reach = (100 + like.percent) * F.col("apart")
     near = scratch.stored(_sketched(met, sets).filter(reach <= 2 * (100 - like.percent) * (F.col("n_a") + F.col("n_b"))))
     taken = near.groupBy("b").agg(F.count(F.lit(1)).alias("taken"))
@@ -190,7 +194,7 @@ def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity
 def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """Links (a, b) within a home that sizes and distances from the centre leave open."""
     others = homes.filter("key <> home").groupBy("home").agg(F.count(F.lit(1)).alias("others"), F.min("slack").alias("least")).filter("others > 1")
-    open_sets = homes.join(others, "home").filter("slack + least < 0")
+    open_sets = homes.join(few(others), "home").filter("slack + least < 0")
     holders = Window.partitionBy("home", "shingle")
     rows = open_sets.select("home", "key", "slack", F.explode("differs").alias("shingle")).withColumn("held", F.count(F.lit(1)).over(holders)).filter("held > 1").drop("held")
     rows = scratch.stored(rows.join(few(sets.select("key", "n", *BRIEF).join(open_sets.select("key"), "key", "left_semi")), "key"))
@@ -235,10 +239,10 @@ def _possible(like: Similarity, a: str, b: str) -> Column:
     return length & ((100 + like.percent) * F.least(n_a - p_a, n_b - p_b) >= like.percent * (n_a + n_b))
 
 
-def _alike(like: Similarity, a: str, b: str) -> Column:
-    """The suffix filter on the coarser sketches."""
+def _alike(like: Similarity, a: str, b: str, times: int = 1) -> Column:
+    """The suffix filter on the coarser sketches, for sets within ``times`` the distance of a link."""
     apart = reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BRIEF))
-    return (100 + like.percent) * apart <= (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return (100 + like.percent) * apart <= times * (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
