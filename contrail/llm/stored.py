@@ -21,23 +21,6 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-class Scratch:
-    """Stored results that only later steps of one job read; the job removes them when its own result is stored."""
-
-    def __init__(self, spark: SparkSession):
-        self._spark, self._folder, self._parts = spark, f"{checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}", 0
-
-    def stored(self, df: DataFrame) -> DataFrame:
-        self._parts += 1
-        path = f"{self._folder}/{self._parts}"
-        df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
-
-    def remove(self) -> None:
-        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def few(keys: DataFrame) -> DataFrame:
     """``keys``, written once, and marked to be sent to all executors if they are few."""
     keys = keys.checkpoint()
