@@ -14,6 +14,7 @@ from contrail.streaming.decode import decoded_flights
 JOBS = (
     "stream_flight_ingest",
     "stream_send_gaps",
+    "stream_hourly_flow",
 )
 
 
