@@ -15,6 +15,7 @@ JOBS = (
     "stream_flight_ingest",
     "stream_send_gaps",
     "stream_hourly_flow",
+    "stream_delay_bursts",
 )
 
 
