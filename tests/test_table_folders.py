@@ -16,6 +16,7 @@ JOBS = (
     "stream_send_gaps",
     "stream_hourly_flow",
     "stream_delay_bursts",
+    "stream_late_flights",
 )
 
 
