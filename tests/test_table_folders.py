@@ -17,6 +17,7 @@ JOBS = (
     "stream_hourly_flow",
     "stream_delay_bursts",
     "stream_late_flights",
+    "stream_latest_flight",
 )
 
 
