@@ -18,6 +18,7 @@ JOBS = (
     "stream_delay_bursts",
     "stream_late_flights",
     "stream_latest_flight",
+    "stream_origin_running_delay",
 )
 
 
