@@ -19,6 +19,7 @@ JOBS = (
     "stream_late_flights",
     "stream_latest_flight",
     "stream_origin_running_delay",
+    "stream_resent_dedup",
 )
 
 
