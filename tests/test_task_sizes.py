@@ -5,7 +5,10 @@ from collections import Counter
 
 from contrail.operators.ordering import ROWS_PER_TASK
 from contrail.operators.silver import silver_base
+from contrail.plans import layers
 from contrail.schemas import FLIGHT_SCHEMA
+from contrail.session import Warehouse
+from contrail.sources.catalog import publish_table
 
 
 def test_equal_flights_meet_whatever_the_number_of_tasks(spark):
@@ -15,3 +18,15 @@ def test_equal_flights_meet_whatever_the_number_of_tasks(spark):
     base = silver_base(landing, 5 * ROWS_PER_TASK)
     assert base.rdd.getNumPartitions() == 6
     assert Counter(r["DEP_DELAY"] for r in base.collect()) == Counter([0.0, None, None, 5.0])
+
+
+def test_an_export_can_be_read_after_the_next_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "EXPORT_TABLES", [("gold", "numbers")])
+    wh = Warehouse(f"{tmp_path}/tables", "export_test_")
+    publish_table(spark, spark.range(3), wh, "gold", "numbers")
+    first = layers.export_layers(spark, wh, f"{tmp_path}/export")
+    layers.export_layers(spark, wh, f"{tmp_path}/export")
+    assert [tuple(r) for r in first.collect()] == [("gold", "numbers", 3)]
+    layers.export_layers(spark, wh)
+    layers.export_layers(spark, wh)
+    assert spark.read.option("recursiveFileLookup", True).parquet(wh.path("export")).count() == 6
