@@ -2,8 +2,10 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
 
-from contrail.operators.ordering import ROWS_PER_TASK
+from contrail.operators import rotations
+from contrail.operators.ordering import ROWS_PER_TASK, spread
 from contrail.operators.silver import silver_base
 from contrail.plans import layers
 from contrail.schemas import FLIGHT_SCHEMA
@@ -30,3 +32,11 @@ def test_an_export_can_be_read_after_the_next_one(spark, tmp_path, monkeypatch):
     layers.export_layers(spark, wh)
     layers.export_layers(spark, wh)
     assert spark.read.option("recursiveFileLookup", True).parquet(wh.path("export")).count() == 6
+
+
+def test_an_airline_day_stays_in_one_task(spark):
+    # Made-up legs of ten airline days.
+    legs = spark.range(1000).select((F.col("id") % 10).cast("string").alias("AIRLINE_CODE"), F.lit("2022-01-01").alias("FL_DATE"))
+    dealt = spread(legs, 3 * ROWS_PER_TASK, *rotations.GROUP_KEYS)
+    assert dealt.rdd.getNumPartitions() == 4
+    assert dealt.withColumn("task", F.spark_partition_id()).distinct().count() == 10
