@@ -40,3 +40,16 @@ def test_an_airline_day_stays_in_one_task(spark):
     dealt = spread(legs, 3 * ROWS_PER_TASK, *rotations.GROUP_KEYS)
     assert dealt.rdd.getNumPartitions() == 4
     assert dealt.withColumn("task", F.spark_partition_id()).distinct().count() == 10
+
+
+def test_legs_get_the_same_aircraft_when_fewer_columns_are_kept(spark):
+    # Made-up legs of two airline days.
+    legs = spark.range(40).select(
+        F.col("id").alias("flight_id"), F.date_add(F.lit("2022-01-01").cast("date"), (F.col("id") % 2).cast("int")).alias("FL_DATE"), F.lit("AA").alias("AIRLINE_CODE"),
+        (F.col("id") * 30).cast("int").alias("CRS_DEP_MINUTES"), (F.col("id") * 30 + 90.0).alias("CRS_ARR_MINUTES"), F.lit(1.0).alias("FL_NUMBER"),
+        *[F.lit("JFK").alias(f"{end}_AIRPORT_CODE") for end in ("ORIGIN", "DEST")], F.lit(0.0).alias("TOTAL_DELAY"), F.lit(100.0).alias("DISTANCE"),
+        F.lit(135.0).alias("AIRCRAFT_OCCUPIED_MIN"))
+    kept = ("FL_DATE", "AIRLINE_CODE", "flight_id")
+    narrow = rotations.assign_aircraft(legs, keep=kept)
+    assert narrow.columns[:4] == [*kept, "AIRCRAFT_NO"]
+    assert Counter(narrow.collect()) == Counter(rotations.assign_aircraft(legs).select(*narrow.columns).collect())
