@@ -1,5 +1,6 @@
 """Steps over many flights run in tasks of bounded size and give the rows that they give in any other number of tasks."""
 
+import json
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from contrail.plans import layers
 from contrail.schemas import FLIGHT_SCHEMA
 from contrail.session import Warehouse
 from contrail.sources.catalog import publish_table
+from contrail.streaming.publish import pack_messages
 
 
 def test_equal_flights_meet_whatever_the_number_of_tasks(spark):
@@ -53,3 +55,17 @@ def test_legs_get_the_same_aircraft_when_fewer_columns_are_kept(spark):
     narrow = rotations.assign_aircraft(legs, keep=kept)
     assert narrow.columns[:4] == [*kept, "AIRCRAFT_NO"]
     assert Counter(narrow.collect()) == Counter(rotations.assign_aircraft(legs).select(*narrow.columns).collect())
+
+
+def test_messages_are_joined_across_batches_without_grouping(spark):
+    # Made-up flights, read in batches that end inside messages.
+    landing = spark.range(25).select(*[F.col("id").cast(f.dataType).alias(f.name) if f.name == "CRS_DEP_TIME" else F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in FLIGHT_SCHEMA])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        packed = pack_messages(landing.repartition(3), size=10)
+        got = [(r["message_no"], r["flight_count"], [f["CRS_DEP_TIME"] for f in json.loads(r["value"])]) for r in packed.orderBy("message_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(0, 10, [*range(10)]), (1, 10, [*range(10, 20)]), (2, 5, [*range(20, 25)])]
+    assert "collect_list" not in packed._jdf.queryExecution().toString()
