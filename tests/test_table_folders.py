@@ -20,6 +20,7 @@ JOBS = (
     "stream_latest_flight",
     "stream_origin_running_delay",
     "stream_resent_dedup",
+    "full_refresh_run",
 )
 
 
