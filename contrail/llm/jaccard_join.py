@@ -144,6 +144,12 @@ def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "key long, shingles array<long>")
 
 
+def _one_each(rows: DataFrame, *order: str) -> DataFrame:
+    """The first of the stored ``rows`` of each ``key``, picked by their number ``row`` so that long rows needn't be shuffled."""
+    first = rows.groupBy("key").agg(F.min(F.struct(*order, "row"))["row"].alias("row"))
+    return rows.join(few(first.select("row")), "row").drop("row")
+
+
 def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) of set keys with the sizes of both and ``apart``, in how many shingles they differ at least."""
     of = lambda side: sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
@@ -154,9 +160,10 @@ def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """``pairs`` (a, b) with the shingles of both sets, ``s_a`` and ``s_b``."""
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    full = stored(_shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)).dropDuplicates(["key"])
+    found = _shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)
+    full = _one_each(stored(found.withColumn("row", F.monotonically_increasing_id())))
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+    return side("a").join(few(pairs), "a").join(side("b"), "b")
 
 
 def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
@@ -185,7 +192,8 @@ def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity
 
 def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """Links (a, b) within a home that sizes and distances from the centre leave open."""
-    rows = homes.select("home", "key", "slack", F.explode("differs").alias("shingle"))
+    others = homes.filter("key <> home").groupBy("home").agg(F.count(F.lit(1)).alias("others"), F.min("slack").alias("lowest")).filter("others > 1")
+    rows = homes.join(few(others), "home").filter("slack + lowest < 0").select("home", "key", "slack", F.explode("differs").alias("shingle"))
     held = rows.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("held"), F.min("slack").alias("least")).filter("held > 1 and least < 0").drop("held", "least")
     rows = stored(rows.join(held, ["home", "shingle"]).join(sets.select("key", "n", *BRIEF), "key"))
     x, y = rows.alias("x"), rows.alias("y")
@@ -247,8 +255,8 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     with small_batches(docs.sparkSession):
-        signed = stored(_signatures(docs, like))
-        sets = stored(signed.filter("key is not null").groupBy("key").agg(F.min_by(F.struct("id", "text_key", "n", "prefix", "sketch", *BRIEF), F.struct("id", "text_key")).alias("s")).select("key", "s.*"))
+        signed = stored(_signatures(docs, like).withColumn("row", F.monotonically_increasing_id()))
+        sets = _one_each(signed.filter("key is not null"), "id", "text_key")
 
         # The set that holds a shingle first in its order has the fewest rare shingles of its own, so it is the most central.
         holders = Window.partitionBy("token")

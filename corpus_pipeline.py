@@ -18,6 +18,7 @@ from contrail.llm.jaccard_join import Similarity, similar_documents
 from contrail.llm.quality_rules import apply_quality_rules, cleaned
 from contrail.llm.queries import read, tokenizer_file
 from contrail.llm.secrets import redact_secrets
+from contrail.llm.stored import few
 from contrail.session import checkpoint_dir
 
 
@@ -31,8 +32,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def ngram_jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
     named = docs.withColumn("_id", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    kept = similar_documents(named, Similarity(words=5, percent=80), id="_id").filter("_id = component_id").select("_id").distinct()
-    return named.join(kept, "_id").dropDuplicates(["_id"]).select(docs.columns)
+    found = similar_documents(named, Similarity(words=5, percent=80), id="_id").filter("_id = component_id")
+    kept = named.join(few(found.groupBy("_id").agg(F.count(F.lit(1)).alias("_copies"))), "_id")
+    # Only texts that are repeated exactly have to meet; shuffling all of them would take more disk than the documents do.
+    return kept.filter("_copies = 1").union(kept.filter("_copies > 1").dropDuplicates(["_id"])).select(docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,3 +20,17 @@ def test_stages_take_effect(spark, odd_dir):
 def test_run_returns_ids(spark, small_dir):
     coded = corpus_pipeline.run(spark, small_dir)
     assert coded.filter("n_tokens > 0 and n_tokens = size(ids)").count() == coded.count() > 100
+
+
+def test_near_copies_are_dropped_without_shuffling_all_texts(spark, tmp_path):
+    words = [" ".join(f"{name}{k}" for k in range(60)) for name in "abc"]
+    rows = [(1, words[0]), (2, words[0] + " more"), (3, words[1]), (3, words[1]), (4, words[2]), (5, None), (5, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corpus_pipeline.ngram_jaccard_join(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
