@@ -23,6 +23,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.plain_words import by_parts, use_one_thread
 from contrail.llm.stored import small_batches, stored
 from contrail.llm.text_hashes import slices
 from contrail.sources.files import marked_folders
@@ -69,12 +70,19 @@ def text_counter(path: str, tokenizer: bytes) -> Callable[[pa.Array], np.ndarray
     if path.endswith(".model"):
         model = sentencepiece.SentencePieceProcessor(model_proto=tokenizer)
         return lambda texts: np.array([len(ids) for ids in model.encode(texts.to_pylist(), num_threads=1)], np.int64)
+    use_one_thread()
     library = tokenizers.Tokenizer.from_buffer(tokenizer)
     library.no_truncation()
     library.no_padding()
 
+    def full(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    added = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+    encode = by_parts(library, full, added) if splits_lower_case_pieces(tokenizer) else full
+
     def lengths(texts: list[str]) -> list[int]:
-        return [len(ids) for k in range(0, len(texts), AT_ONCE) for ids in library.encode_batch_fast(texts[k : k + AT_ONCE], add_special_tokens=False)]
+        return [len(ids) for k in range(0, len(texts), AT_ONCE) for ids in encode(texts[k : k + AT_ONCE])]
 
     if not drops_white_space(tokenizer):
         return lambda texts: np.array(lengths(texts.to_pylist()), np.int64)

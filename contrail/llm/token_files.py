@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contrail.llm.byte_bpe import as_characters
+from contrail.llm.plain_words import by_parts, use_one_thread
 from contrail.llm.stored import small_batches
 from contrail.llm.text_hashes import slices
 from contrail.llm.token_counts import drops_white_space, splits_lower_case_pieces
@@ -32,13 +32,8 @@ from contrail.llm.word_pieces import WordEncoder, split_at_spaces
 
 MAGIC = b"TOKENS01"
 BLOCK = 1 << 14
-#: Parts of words whose ids a task remembers.
-KEPT_PARTS = 50_000
 _TRAILER = struct.Struct("<QQQI8s")
 
-#: Letters that have one lower-case form and don't combine, and punctuation without the apostrophe.
-_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
-
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """Ids as a stream of ``width`` bits each, lowest bit first, filled up to a whole byte."""
@@ -139,6 +134,7 @@ def text_encoder(spec: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
     also lower-cases words and cuts them into letters and marks, words of plain
     letters and marks, nearly all, go straight to its BPE model in that form. All else takes the full way.
     """
+    use_one_thread()
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.encode_special_tokens = True
 
@@ -151,22 +147,7 @@ def text_encoder(spec: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray
 
     if not drops_white_space(spec.encode()):
         return whole
-    plain, parts = re.compile(f"[{_LETTERS}{_MARKS}]+"), re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
-    model, known = tokenizer.model, {}
-
-    def part(p: str) -> list[int]:
-        if (ids := known.get(p)) is None:
-            if len(known) > KEPT_PARTS:
-                known.clear()
-            ids = known[p] = [t.id for t in model.tokenize(as_characters(p.encode()))]
-        return ids
-
-    def encode(words: list[str]) -> list[list[int]]:
-        out = [[i for p in parts.findall(w.lower()) for i in part(p)] if plain.fullmatch(w) else None for w in words]
-        hard = iter(full([w for w, ids in zip(words, out) if ids is None]))
-        return [next(hard) if ids is None else ids for ids in out]
-
-    by_words = WordEncoder(encode if splits_lower_case_pieces(spec.encode()) else full)
+    by_words = WordEncoder(by_parts(tokenizer, full) if splits_lower_case_pieces(spec.encode()) else full)
     return lambda texts: by_words(split_at_spaces(texts))
 
 
