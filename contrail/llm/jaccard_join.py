@@ -8,7 +8,7 @@ filter), with too few shingles left after the one they share (positional
 filter) or with too unlike sketches of the rest of their sets (suffix filter)
 can't reach the threshold and are dropped; the rest is verified once a pair. A
 sketch has a bit for each range of hashes, set if an odd number of shingles falls there; two sets differ in at least
-as many shingles as their sketches do in bits.
+as many shingles as their sketches do in bits. Larger sets have longer sketches, which fold to the length of shorter ones.
 
 Documents with the same set form one class, of which one takes part. A large
 group of near copies would still meet in all of its pairs. So each set is first
@@ -26,7 +26,7 @@ of fixed size. Any order gives the same result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -41,6 +41,7 @@ from contrail.llm.stored import few, small_batches, stored
 from contrail.llm.text_hashes import mix, shingles, slices, word_hashes
 from contrail.session import checkpoint_dir
 
+#: Bits of a sketch, a power of two; sets of more shingles have the next power of two from their size.
 SKETCH_BITS = 2048
 #: A coarser sketch, small enough to travel with every shingle: the parity of every 256th range together.
 BRIEF = ("b0", "b1", "b2", "b3")
@@ -114,13 +115,15 @@ def _signatures(docs: DataFrame, like: Similarity) -> DataFrame:
                 size = np.where(n >= like.least_size, n - -(-like.percent * n // 100) + 1, 0)
                 ends = np.concatenate([[0], np.cumsum(size)])
                 pick = order[np.repeat(bounds[:-1] - ends[:-1], size) + np.arange(ends[-1])]
-                odd = np.bincount(owner * SKETCH_BITS + ((hashes >> np.uint64(32)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=rows * SKETCH_BITS) & 1
-                odd = odd.astype(np.uint8).reshape(rows, SKETCH_BITS)
-                brief = np.packbits(np.bitwise_xor.reduce(odd.reshape(rows, -1, 64 * len(BRIEF)), axis=1), axis=1).view(np.int64)
+                bits = 1 << np.ceil(np.log2(np.maximum(n, SKETCH_BITS))).astype(np.int64)
+                edges = np.concatenate([[0], np.cumsum(bits)])
+                odd = np.bincount(edges[owner] + ((hashes >> np.uint64(32)).astype(np.int64) & (bits[owner] - 1)), minlength=edges[-1]) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                brief = np.bitwise_xor.reduceat(sketch.reshape(-1, len(BRIEF)), edges[:-1] // (64 * len(BRIEF)), axis=0)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(at, rows), batch.column(2).slice(at, rows), pa.array(key.view(np.int64), mask=n == 0), pa.array(n.astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[pick].view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * (SKETCH_BITS // 64), pa.int32()), pa.array(np.packbits(odd).view(np.int64))), *[pa.array(np.ascontiguousarray(x)) for x in brief.T]],
+                    pa.ListArray.from_arrays(pa.array(edges // 64, pa.int32()), pa.array(sketch)), *[pa.array(np.ascontiguousarray(x)) for x in brief.T]],
                     ["id", "text_key", "key", "n", "prefix", "sketch", *BRIEF])
                 at += rows
 
@@ -144,17 +147,41 @@ def _shingle_sets(docs: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "key long, shingles array<long>")
 
 
-def _one_each(rows: DataFrame, *order: str) -> DataFrame:
+def _one_each(rows: DataFrame) -> DataFrame:
     """The first of the stored ``rows`` of each ``key``, picked by their number ``row`` so that long rows needn't be shuffled."""
-    first = rows.groupBy("key").agg(F.min(F.struct(*order, "row"))["row"].alias("row"))
-    return rows.join(few(first.select("row")), "row").drop("row")
+    return rows.join(few(rows.groupBy("key").agg(F.min("row").alias("row")).select("row")), "row").drop("row")
 
 
-def _sketched(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of set keys with the sizes of both and ``apart``, in how many shingles they differ at least."""
-    of = lambda side: sets.select(F.col("key").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda acc, x: acc + x)
-    return pairs.join(of("a"), "a").join(of("b"), "b").withColumn("apart", apart).drop("sketch_a", "sketch_b")
+def _may_link(like: Similarity, apart: Column, bits: Column, n: Column) -> Column:
+    """False only for pairs that certainly don't link: sketches ``apart`` in so many of their ``bits``, ``n`` shingles in both sets."""
+    return (100 + like.percent) * apart <= (100 - like.percent) * n
+
+
+def _near(like: Similarity, apart: Column, bits: Column, n: Column) -> Column:
+    """Whether two sets are probably within twice the distance of a link.
+
+    Shingles that fall on the same bit hide each other, so this takes the number that leaves ``apart`` bits set on average.
+    """
+    likely = -bits / 2 * F.ln(1 - 2 * apart / bits)
+    return (100 + like.percent) * likely <= 2 * (100 - like.percent) * n
+
+
+def _sketched(pairs: DataFrame, sets: DataFrame, like: Similarity, test: Callable[[Similarity, Column, Column, Column], Column]) -> DataFrame:
+    """``pairs`` (a, b) of set keys that pass ``test``, with the sizes of both and ``apart``, in how many shingles they differ at least.
+
+    Most fail by their coarser sketches, so few whole ones are moved.
+    """
+    brief = lambda side: sets.select(F.col("key").alias(side), F.struct("n", *BRIEF).alias(f"x_{side}"))
+    met = pairs.join(brief("a"), "a").join(brief("b"), "b")
+    met = few(met.filter(test(like, _apart("x_a", "x_b"), F.lit(64 * len(BRIEF)), F.col("x_a.n") + F.col("x_b.n"))).select("a", "b", F.col("x_a.n").alias("n_a"), F.col("x_b.n").alias("n_b")))
+    whole = lambda side: sets.select(F.col("key").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    both = whole("a").join(met, "a").join(whole("b").join(met.select("b"), "b", "left_semi"), "b")
+    wide = F.size("sketch_a") > F.size("sketch_b")
+    both = both.withColumns({"short": F.when(wide, F.col("sketch_b")).otherwise(F.col("sketch_a")), "long": F.when(wide, F.col("sketch_a")).otherwise(F.col("sketch_b"))})
+    folded = lambda x, i: F.aggregate(F.sequence(i, F.size("long") - 1, F.size("short")), x, lambda acc, j: acc.bitwiseXOR(F.get("long", j)))
+    apart = F.aggregate(F.transform("short", lambda x, i: F.bit_count(folded(x, i))), F.lit(0), lambda acc, x: acc + x)
+    found = both.select("a", "b", "n_a", "n_b", apart.alias("apart"), (64 * F.size("short")).alias("bits"))
+    return found.filter(test(like, F.col("apart"), F.col("bits"), F.col("n_a") + F.col("n_b"))).drop("bits")
 
 
 def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
@@ -163,7 +190,8 @@ def _with_shingles(pairs: DataFrame, sets: DataFrame, docs: DataFrame, like: Sim
     found = _shingle_sets(docs, ends.join(sets, "key").select("key", "id", "text_key"), like.words)
     full = _one_each(stored(found.withColumn("row", F.monotonically_increasing_id())))
     side = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"s_{name}"))
-    return side("a").join(few(pairs), "a").join(side("b"), "b")
+    pairs = few(pairs)
+    return side("a").join(pairs, "a").join(side("b").join(pairs.select("b"), "b", "left_semi"), "b")
 
 
 def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
@@ -171,20 +199,21 @@ def _homes(shared: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity
 
     Two sets of one home link if their slacks and ``2 * (100 + percent)`` for each difference they share add up to 0 or more.
     Each set takes the central set that most others could take, of those within half the distance of a link if there are any.
+    Sets further from it than twice that distance have no home: they would be described by nearly all of their shingles.
     """
     met = shared.filter("key <> centre").select(F.col("key").alias("a"), F.col("centre").alias("b")).distinct()
-    reach = (100 + like.percent) * F.col("apart")
-    near = stored(_sketched(met, sets).filter(reach <= 2 * (100 - like.percent) * (F.col("n_a") + F.col("n_b"))))
+    near = stored(_sketched(met, sets, like, _near))
     taken = near.groupBy("b").agg(F.count(F.lit(1)).alias("taken"))
     own = taken.select(F.col("b").alias("a"), F.col("taken").alias("own"))
-    rank = F.struct(reach <= (100 - like.percent) * F.col("n_a"), "taken", "b")
+    rank = F.struct((100 + like.percent) * F.col("apart") <= (100 - like.percent) * F.col("n_a"), "taken", "b")
     upward = F.struct("taken", "b") > F.struct(F.coalesce("own", F.lit(0)).alias("taken"), F.col("a").alias("b"))
     chosen = near.join(taken, "b").join(own, "a", "left").filter(upward).groupBy("a").agg(F.max_by(F.struct("b", "n_a"), rank).alias("c")).select("a", "c.*")
     chosen = stored(chosen)
     roots = chosen.select(F.col("b").alias("key")).distinct()
     pairs = chosen.join(roots, F.col("a") == F.col("key"), "left_anti")
     differs = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a"))
-    members = _with_shingles(pairs, sets, docs, like).select(F.col("a").alias("key"), F.col("b").alias("home"), F.col("n_a").alias("n"), differs.alias("differs"))
+    known = _with_shingles(pairs, sets, docs, like).withColumn("differs", differs)
+    members = known.filter((100 + like.percent) * F.size("differs") <= 2 * (100 - like.percent) * (F.size("s_a") + F.size("s_b"))).select(F.col("a").alias("key"), F.col("b").alias("home"), F.col("n_a").alias("n"), "differs")
     centres = roots.join(sets, "key").select("key", F.col("key").alias("home"), "n", F.array().cast("array<long>").alias("differs"))
     slack = (100 - like.percent) * F.col("n").cast("long") - (100 + like.percent) * F.size("differs")
     return stored(members.union(centres).select("key", "home", slack.alias("slack"), "differs"))
@@ -206,15 +235,14 @@ def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) ->
 def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
     """Links (a, b) between sets that don't have the same home."""
     home = sets.select("key", *BRIEF).join(homes.select("key", "home"), "key", "left").withColumn("home", F.coalesce("home", "key"))
-    rows = shared.select("token", "key", "n", "pos").join(home, "key")
-    main = rows.groupBy("token", "home").count().groupBy("token").agg(
-        F.count(F.lit(1)).alias("homes"), F.max(F.struct("count", "home")).alias("main")).filter("homes > 1").select("token", F.col("main.home").alias("main"))
-    rows = stored(rows.join(main, "token"))
+    token, same_home = Window.partitionBy("token"), Window.partitionBy("token", "home")
+    rows = shared.select("token", "key", "n", "pos").join(home, "key").withColumn("mixed", F.min("home").over(token) < F.max("home").over(token)).filter("mixed")
+    held = rows.withColumn("held", F.count(F.lit(1)).over(same_home))
+    rows = stored(held.withColumn("main", F.max(F.struct("held", "home")).over(token)["home"]).drop("held", "mixed"))
     met = rows.filter("home <> main").alias("x").join(rows.alias("y"), "token").filter(
         (F.col("x.home") != F.col("y.home")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.home") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
     pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    near = (100 + like.percent) * F.col("apart") <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
-    pairs = stored(_sketched(pairs, sets).filter(near).select("a", "b"))
+    pairs = stored(_sketched(pairs, sets, like, _may_link).select("a", "b"))
     same = F.size(F.array_intersect("s_a", "s_b"))
     return _with_shingles(pairs, sets, docs, like).filter(100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
 
@@ -238,10 +266,14 @@ def _possible(like: Similarity, a: str, b: str) -> Column:
     return length & ((100 + like.percent) * F.least(n_a - p_a, n_b - p_b) >= like.percent * (n_a + n_b))
 
 
+def _apart(a: str, b: str) -> Column:
+    """Bits in which the coarser sketches of two rows differ."""
+    return reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BRIEF))
+
+
 def _alike(like: Similarity, a: str, b: str) -> Column:
     """The suffix filter on the coarser sketches."""
-    apart = reduce(add, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BRIEF))
-    return (100 + like.percent) * apart <= (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return _may_link(like, _apart(a, b), F.lit(64 * len(BRIEF)), F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -256,7 +288,10 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
     docs = docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     with small_batches(docs.sparkSession):
         signed = stored(_signatures(docs, like).withColumn("row", F.monotonically_increasing_id()))
-        sets = _one_each(signed.filter("key is not null"), "id", "text_key")
+        # From here on, the number of a set's first row is its key: it takes less room than a hash.
+        same = stored(signed.filter("key is not null").groupBy(F.col("key").alias("hash")).agg(
+            F.min(F.struct("id", "text_key", "row"))["row"].alias("key"), F.count(F.lit(1)).alias("n_same")))
+        sets = signed.drop("key").withColumnRenamed("row", "key").join(few(same.select("key")), "key")
 
         # The set that holds a shingle first in its order has the fewest rare shingles of its own, so it is the most central.
         holders = Window.partitionBy("token")
@@ -265,7 +300,7 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
         homes = _homes(shared, sets, docs, like)
         links = stored(_links_by_difference(homes, sets, like).union(_links_across(shared, homes, sets, docs, like)))
 
-    same = stored(signed.filter("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n_same")))
+    signed, same = signed.withColumnRenamed("key", "hash").drop("row").join(same.select("hash", "key"), "hash", "left"), same.drop("hash")
     certain = stored(_certain(homes, same))
     centre = homes.filter("key = home").select("home", F.col("slack").alias("most"))
     to_centre = homes.join(centre, "home").filter("slack + most >= 0 and key <> home").select(F.col("key").alias("a"), F.col("home").alias("b"))

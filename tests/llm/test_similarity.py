@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from contrail.llm import jaccard_join
 from contrail.llm.chat_format import render_conversations
 from contrail.llm.components import connected_components
 from contrail.llm.decontaminate import BlockIndex, Matching, find_passages
 from contrail.llm.jaccard_join import Similarity, similar_documents
+from contrail.llm.stored import stored
 from contrail.llm.text_hashes import shingles, word_hashes
 
 
@@ -92,6 +94,26 @@ def test_copies_with_several_edits_and_two_originals(spark):
     assert {tuple(r) for r in found.drop("n_same").collect()} == components(rows, 3, 90)
 
 
+def test_long_texts_that_only_share_a_passage_have_no_common_home(spark, monkeypatch):
+    # Made-up texts, long enough to fill a sketch of the least length, with one near copy.
+    text = lambda i: [f"t{i}w{k}" for k in range(6000)]
+    rows = [(i, " ".join(["some", "rare", "shared", "words", *text(i)])) for i in range(6)] + [(6, " ".join(["some", "rare", "shared", "words", *text(0)[:-9]]))]
+    seen, homes = [], jaccard_join._homes
+    monkeypatch.setattr(jaccard_join, "_homes", lambda *a: seen.append(homes(*a)) or seen[-1])
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), Similarity(3, 80))
+    assert {tuple(r) for r in found.drop("n_same").collect()} == components(rows, 3, 80)
+    assert [len(r.differs) for r in seen[0].filter("key <> home").collect()] == [9]
+
+
+def test_shuffle_files_go_when_a_result_is_stored(spark, tmp_path):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    held = tracker.shuffleStatuses().size()
+    assert stored(spark.range(1000).repartition(3, "id")).count() == 1000
+    assert tracker.shuffleStatuses().size() <= held + 1 and spark.conf.get(name) == before
+
+
 def test_nulls_repeats_and_empty_table(spark):
     rows = [(None, "a b c d e"), (7, "a b c d e"), (7, "a b c d e"), (None, None), (7, "other words here")]
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
