@@ -17,7 +17,9 @@ which it differs from it. With ``d`` such shingles each, two sets of one home di
 most ``d_a + d_b`` shingles. Where that is little enough, they link for certain; these
 links are counted by sorting, without forming pairs. Other sets of one home
 can only link if they share some of their differences, and meet on those. Sets with
-different homes meet on their prefixes. No link is missed.
+different homes meet on their prefixes. Shingles that the same sets hold count as one there, and two sets
+that have just met on a shingle don't meet on the next ones again, so edited copies of a long text meet a few times
+instead of once for each shingle they share. No link is missed.
 
 The order of shingles needs only rough frequencies: they are counted in a table
 of fixed size. Any order gives the same result.
@@ -45,6 +47,10 @@ from contrail.session import checkpoint_dir
 SKETCH_BITS = 2048
 #: A coarser sketch, small enough to travel with every shingle: the parity of every 256th range together.
 BRIEF = ("b0", "b1", "b2", "b3")
+#: Numbers in the sketches that travel with the shingles on which sets of different homes meet.
+WIDE = 16
+#: Two sets don't meet on a shingle if one of so many before it was common to both.
+_BEFORE = 4
 _BUCKET_BITS = 20
 
 
@@ -232,17 +238,38 @@ def _links_by_difference(homes: DataFrame, sets: DataFrame, like: Similarity) ->
     return both.filter(F.col("slack") + 2 * (100 + like.percent) * F.col("both") >= 0).select("a", "b")
 
 
-def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
-    """Links (a, b) between sets that don't have the same home."""
-    home = sets.select("key", *BRIEF).join(homes.select("key", "home"), "key", "left").withColumn("home", F.coalesce("home", "key"))
+def _meeting_points(shared: DataFrame) -> DataFrame:
+    """``key``, ``n``, ``pos``, ``token`` and the tokens ``before`` it: the first of the shingles that are held by the same sets.
+
+    All sets have their shingles in one order, so each set picks the same one.
+    """
+    each = shared.select("key", "n", "pos", "token", "holders").repartition("key")
+    first = each.groupBy("key", "holders").agg(F.first("n").alias("n"), F.min(F.struct("pos", "token")).alias("first")).select("key", "n", "first.*")
+    return first.withColumn("before", F.collect_list("token").over(Window.partitionBy("key").orderBy("pos").rowsBetween(-_BEFORE, -1)))
+
+
+def _met_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs (a, b) of sets without a common home that may link, most of them once.
+
+    Two sets always meet on the first shingle they share, as none before it is common to both.
+    """
+    wide = F.transform(F.sequence(F.lit(0), F.lit(WIDE - 1)), lambda i: F.aggregate(
+        F.sequence(i, F.size("sketch") - 1, F.lit(WIDE)), F.lit(0).cast("long"), lambda acc, j: acc.bitwiseXOR(F.get("sketch", j))))
+    home = sets.select("key", *BRIEF, wide.alias("wide")).join(homes.select("key", "home"), "key", "left").withColumn("home", F.coalesce("home", "key"))
     token, same_home = Window.partitionBy("token"), Window.partitionBy("token", "home")
-    rows = shared.select("token", "key", "n", "pos").join(home, "key").withColumn("mixed", F.min("home").over(token) < F.max("home").over(token)).filter("mixed")
+    rows = _meeting_points(shared).join(home, "key").withColumn("mixed", F.min("home").over(token) < F.max("home").over(token)).filter("mixed")
     held = rows.withColumn("held", F.count(F.lit(1)).over(same_home))
     rows = stored(held.withColumn("main", F.max(F.struct("held", "home")).over(token)["home"]).drop("held", "mixed"))
+    apart = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda acc, x: acc + x)
     met = rows.filter("home <> main").alias("x").join(rows.alias("y"), "token").filter(
-        (F.col("x.home") != F.col("y.home")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.home") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y"))
-    pairs = met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    pairs = stored(_sketched(pairs, sets, like, _may_link).select("a", "b"))
+        (F.col("x.home") != F.col("y.home")) & ((F.col("x.key") < F.col("y.key")) | (F.col("y.home") == F.col("y.main"))) & _possible(like, "x", "y") & _alike(like, "x", "y")
+        & ~F.arrays_overlap("x.before", "y.before") & _may_link(like, apart, F.lit(64 * WIDE), F.col("x.n") + F.col("y.n")))
+    return met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
+
+
+def _links_across(shared: DataFrame, homes: DataFrame, sets: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
+    """Links (a, b) between sets that don't have the same home."""
+    pairs = stored(_sketched(_met_across(shared, homes, sets, like).distinct(), sets, like, _may_link).select("a", "b"))
     same = F.size(F.array_intersect("s_a", "s_b"))
     return _with_shingles(pairs, sets, docs, like).filter(100 * same >= like.percent * (F.size("s_a") + F.size("s_b") - same)).select("a", "b")
 
@@ -296,7 +323,8 @@ def similar_documents(docs: DataFrame, like: Similarity = Similarity(), id: str
         # The set that holds a shingle first in its order has the fewest rare shingles of its own, so it is the most central.
         holders = Window.partitionBy("token")
         shared = stored(sets.select("key", "n", F.posexplode("prefix").alias("pos", "token")).select(
-            "*", F.count(F.lit(1)).over(holders).alias("held"), F.min(F.struct("pos", "key")).over(holders)["key"].alias("centre")).filter("held > 1").drop("held"))
+            "*", F.count(F.lit(1)).over(holders).alias("held"), F.min(F.struct("pos", "key")).over(holders)["key"].alias("centre"),
+            F.xxhash64(F.min("key").over(holders), F.bit_xor(F.xxhash64("key")).over(holders)).alias("holders")).filter("held > 1").drop("held"))
         homes = _homes(shared, sets, docs, like)
         links = stored(_links_by_difference(homes, sets, like).union(_links_across(shared, homes, sets, docs, like)))
 

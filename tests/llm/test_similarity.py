@@ -105,6 +105,22 @@ def test_long_texts_that_only_share_a_passage_have_no_common_home(spark, monkeyp
     assert [len(r.differs) for r in seen[0].filter("key <> home").collect()] == [9]
 
 
+def test_long_texts_meet_once_for_all_that_they_share(spark):
+    # Made-up sets of 900 shingles: 300 held by all, of which each lacks three others, and shingles of their own. None has a home.
+    rows, rng = [], random.Random(3)
+    for key in range(12):
+        lacks = set(rng.sample(range(300), 3))
+        kept = [t for t in range(300) if t not in lacks]
+        rows += [(key, 900, pos, t) for pos, t in enumerate(kept)]
+    holders = {t: str(sorted(k for k, _, _, x in rows if x == t)) for t in range(300)}
+    shared = spark.createDataFrame([(*r, hash(holders[r[3]])) for r in rows], "key long, n int, pos int, token long, holders long")
+    sets = spark.createDataFrame([(k, 900, 0, 0, 0, 0, [0] * 32) for k in range(12)], "key long, n int, b0 long, b1 long, b2 long, b3 long, sketch array<long>")
+    jaccard_join.checkpoint_dir(spark)
+    met = jaccard_join._met_across(shared, spark.createDataFrame([], "key long, home long"), sets, Similarity(3, 50)).collect()
+    assert {tuple(r) for r in met} == {(a, b) for b in range(12) for a in range(b)}
+    assert len(met) < 2 * 66
+
+
 def test_shuffle_files_go_when_a_result_is_stored(spark, tmp_path):
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name)
