@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from contrail.llm.byte_bpe import as_characters
 
 #: Parts of words whose ids a task remembers.
-KEPT_PARTS = 50_000
+KEPT_PARTS = 200_000
 
 #: Letters that have one lower-case form and don't combine, and punctuation without the apostrophe.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", r"!-&(-/:-@\[-`{-~"
@@ -25,9 +25,9 @@ def use_one_thread() -> None:
 def by_parts(tokenizer: Tokenizer, full: Callable[[list[str]], list[list[int]]], special: Sequence[str] = ()) -> Callable[[list[str]], list[list[int]]]:
     """Encodes words for a tokenizer that lower-cases them and cuts them into letters and marks.
 
-    Words with other characters, and those that hold a ``special`` string in any case, are left to ``full``.
+    Line ends within words only part them. Words with other characters, and those that hold a ``special`` string in any case, are left to ``full``.
     """
-    plain, parts = re.compile(f"[{_LETTERS}{_MARKS}]+"), re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
+    plain, parts = re.compile(f"[{_LETTERS}{_MARKS}\n]+"), re.compile(f"[{_LETTERS}]+|[{_MARKS}]+")
     held = re.compile("|".join(re.escape(s.lower()) for s in special) or r"(?!)")
     model, known = tokenizer.model, {}
 
@@ -35,11 +35,22 @@ def by_parts(tokenizer: Tokenizer, full: Callable[[list[str]], list[list[int]]],
         if (ids := known.get(p)) is None:
             if len(known) > KEPT_PARTS:
                 known.clear()
-            ids = known[p] = [t.id for t in model.tokenize(as_characters(p.encode()))]
+            # Plain ASCII characters stand for themselves in the vocabulary.
+            ids = known[p] = [t.id for t in model.tokenize(p if p.isascii() else as_characters(p.encode()))]
         return ids
 
+    def ids_of(w: str) -> list[int] | None:
+        if special and held.search(w.lower()):
+            return None
+        if w.isascii() and w.isalpha():
+            return part(w.lower())
+        if not plain.fullmatch(w):
+            return None
+        first, *rest = parts.findall(w.lower()) or [""]
+        return sum(map(part, rest), part(first)) if first else []
+
     def encode(words: list[str]) -> list[list[int]]:
-        out = [[i for p in parts.findall(w.lower()) for i in part(p)] if plain.fullmatch(w) and not (special and held.search(w.lower())) else None for w in words]
+        out = [ids_of(w) for w in words]
         hard = iter(full([w for w, ids in zip(words, out) if ids is None]))
         return [next(hard) if ids is None else ids for ids in out]
 

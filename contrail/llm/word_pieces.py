@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids are remembered, the length from which they aren't, and words that are encoded in one call.
-KEPT_WORDS, LONGEST_KEPT, AT_ONCE = 200_000, 50, 1_000
+KEPT_WORDS, LONGEST_KEPT, AT_ONCE = 400_000, 50, 1_000
 
 
 def flat_take(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +43,8 @@ class WordEncoder:
         fresh = self._packed([w for w in distinct if w not in self.known])
         ids = [fresh[w] if w in fresh else self.known[w] for w in distinct]
         if len(self.known) + len(fresh) > self.keep:
-            self.known = {}
+            # Words of this batch are the likeliest to come again.
+            self.known = {w: i for w, i in zip(distinct, ids) if w in self.known} if len(distinct) <= self.keep else {}
         if len(fresh) <= self.keep:
             self.known |= {w: i for w, i in fresh.items() if len(w) < LONGEST_KEPT}
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)])

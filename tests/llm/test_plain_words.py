@@ -5,6 +5,7 @@ import json
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from contrail.llm.plain_words import by_parts
 from contrail.llm.queries import tokenizer_file
 from contrail.llm.token_counts import text_counter
 
@@ -29,3 +30,12 @@ def test_plain_words_do_not_take_the_full_way(monkeypatch):
         count = text_counter("x.json", file.read())
     assert count(pa.array(["plain words, nothing else", "it's"])).sum() > 0
     assert asked == ["it's"]
+
+
+def test_line_ends_within_words_only_part_them():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        library = Tokenizer.from_str(file.read())
+    words, asked = ["end.\nNext", "\n", "\n\nÜber,\n", "one\ntwo", "Plain"], []
+    encode = by_parts(library, lambda hard: asked.extend(hard) or [[] for _ in hard])
+    assert encode(words) == [library.encode(w, add_special_tokens=False).ids for w in words]
+    assert asked == []
